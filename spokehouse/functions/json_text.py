@@ -23,17 +23,21 @@ from spokehouse.functions.csv_text import DAY, MINUTE, SECOND, is_spelt
 MILLISECOND_TIME = rf"{DAY}T{SECOND}\.[0-9]{{3}}Z"
 MINUTE_TIME = f"{DAY}T{MINUTE}"
 
+DOCUMENT = "$[0]"
 
-def parse_document(text: Column) -> Column:
-    """The text as a VARIANT; null unless all of it is one standard JSON value.
+
+def parse_sealed(text: Column) -> Column:
+    """A VARIANT that holds the text's value at ``DOCUMENT``; null if the text does not parse.
 
     Spark stops reading after the first value. To notice what trails it, the text is parsed inside
     a list whose second element is the text's own hash, which the text cannot supply itself.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == seal
-    return F.try_variant_get(wrapped, F.when(is_whole, "$[0]"), "variant")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def seal_holds(sealed: Column, text: Column) -> Column:
+    """Whether all of the text is one standard JSON value."""
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
 def typed_value(document: Column, path: str, data_type: DataType, time_spelling: str) -> Column:

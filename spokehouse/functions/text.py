@@ -43,7 +43,9 @@ def folder_label(value: Column) -> Column:
     A folder name cannot tell null from empty text, nor hold every character. So partition by this
     label, and keep the value itself in the files.
     """
-    return F.substring(F.url_encode(value.cast("string")), 1, _FOLDER_LABEL_LENGTH)
+    # Without leading underscores, no label can equal the name that Spark gives the folder of nulls.
+    encoded = F.regexp_replace(F.url_encode(value.cast("string")), "^_+", "")
+    return F.substring(encoded, 1, _FOLDER_LABEL_LENGTH)
 
 
 def matches_wildcards(text: Column, pattern: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.plans.materialize import cached, work_folder
 from spokehouse.plans.parallel import together
-from spokehouse.sources.feeds import CSV_LAYOUTS, feed_records
+from spokehouse.sources.feeds import CSV_LAYOUTS
 from spokehouse.sources.landing import LandingZone, archived_files, restore_zone
 from spokehouse.sources.ledger import FileLedger
 from spokehouse.sources.raw_text_sql import csv_feed
@@ -33,9 +33,9 @@ class BulkLoader:
     def load(self, arrivals: DataFrame, batch: str, abort_on_error: bool = False) -> None:
         """Load the given files as one named batch. The history is written last and marks it as done."""
         spark = self.zone.spark
-        parsed = together(spark, *(partial(self._records, arrivals, feed) for feed in self.tables))
+        parsed = together(spark, *(partial(self.zone.records, feed, arrivals) for feed in self.tables))
         with ExitStack() as stack:
-            records = [stack.enter_context(cached(feed)) for feed in parsed]
+            records = [stack.enter_context(cached(with_problems(feed))) for feed in parsed]
             origin = ("file_path", "feed", "line_no")
             verdicts = reduce(DataFrame.union, (feed.select(*origin, "raw_text", "problem") for feed in records))
             rejected = unusable(verdicts, *origin)
@@ -48,9 +48,6 @@ class BulkLoader:
             together(spark, *appends, partial(self.quarantine.append, rejected.hint("rebalance"), batch))
             self.history.append(_file_outcomes(arrivals, verdicts), batch)
 
-    def _records(self, arrivals: DataFrame, feed: str) -> DataFrame:
-        return with_problems(feed_records(self.zone.read(arrivals.where(F.col("feed") == feed)), feed))
-
 
 def _file_outcomes(arrivals: DataFrame, verdicts: DataFrame) -> DataFrame:
     counts = verdicts.groupBy("file_path").agg(

@@ -78,14 +78,24 @@ TIERS = (
 )
 TABLES = [table for tier in TIERS for table in tier]
 
-ORDER_REVENUE_VIEW = """
-    CREATE OR REPLACE VIEW sales.order_revenue AS
-    SELECT order_id, order_date, store_id, customer_id, net_revenue
-    FROM sales.orders JOIN (
-        SELECT order_id, sum(quantity * list_price * (1 - discount)) AS net_revenue
-        FROM sales.order_items GROUP BY order_id
-    ) USING (order_id)
-"""
+VIEWS = {
+    "sales.order_revenue": """
+        SELECT order_id, order_date, store_id, customer_id, net_revenue
+        FROM sales.orders JOIN (
+            SELECT order_id, sum(quantity * list_price * (1 - discount)) AS net_revenue
+            FROM sales.order_items GROUP BY order_id
+        ) USING (order_id)
+    """,
+    # The catalogue has the names folded in. These two serve queries that join them by id.
+    "production.brands": """
+        SELECT brand_id, max(brand_name) AS brand_name
+        FROM production.products WHERE brand_id IS NOT NULL GROUP BY brand_id
+    """,
+    "production.categories": """
+        SELECT category_id, max(category_name) AS category_name
+        FROM production.products WHERE category_id IS NOT NULL GROUP BY category_id
+    """,
+}
 
 
 def load_retail_warehouse(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
@@ -107,7 +117,8 @@ def load_retail_warehouse(spark: SparkSession, source_dir: str, warehouse: str)
     counts = []
     for tier in TIERS:
         counts += together(spark, *(partial(_load_table, table, sources, warehouse) for table in tier))
-    spark.sql(ORDER_REVENUE_VIEW)
+    for name, query in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     report = StoredTable(spark, f"{warehouse}/load_report")
     report.replace(values_table(spark, counts, "table_name string, offered bigint, loaded bigint, rejected bigint"))

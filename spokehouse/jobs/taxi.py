@@ -11,7 +11,7 @@ from spokehouse.sources.feeds import CSV_LAYOUTS, csv_field_names
 from spokehouse.sources.landing import LandingZone, archived_files, restore_zone
 from spokehouse.sources.ledger import FileLedger
 from spokehouse.sources.raw_text_sql import csv_feed
-from spokehouse.sources.records import csv_records, parse_csv, unusable, usable, with_problems
+from spokehouse.sources.records import parse_csv, unusable, usable, with_problems
 from spokehouse.sources.stored import StoredTable
 
 FEED = "taxi_trips"
@@ -29,9 +29,9 @@ class TripLayers:
         self.silver = StoredTable(spark, f"{warehouse}/silver", partition_by="trip_date")
         self.gold = StoredTable(spark, f"{warehouse}/gold", partition_by="trip_date", tiny_partitions=True)
 
-    def build_bronze(self, files: DataFrame, run: str) -> None:
+    def build_bronze(self, records: DataFrame, run: str) -> None:
         """Every record as raw text, with its file, line and landing time."""
-        self.bronze.append(csv_records(files.drop("feed")), run)
+        self.bronze.append(records.drop("feed"), run)
 
     def build_silver(self, run: str) -> None:
         """Each valid trip once, typed, with the number of ``copies`` of it that have come in."""
@@ -87,7 +87,7 @@ def refine_trips(zone: LandingZone, warehouse: str) -> DataFrame:
     """Take new trip files through all layers, first finishing any run that was stopped. Returns gold."""
     layers = TripLayers(zone.spark, warehouse)
     for run, arrivals in layers.ledger.open_runs(zone.arrivals(FEED), last_table=layers.gold):
-        layers.build_bronze(zone.read(arrivals), run)
+        layers.build_bronze(zone.raw_csv_records(arrivals), run)
         layers.build_silver(run)
         layers.reconcile()
         layers.build_gold(run)

@@ -10,7 +10,7 @@ from spokehouse.functions.money import mean
 from spokehouse.operators.dedupe import latest_per_key
 from spokehouse.plans.materialize import cached, work_folder
 from spokehouse.plans.parallel import together
-from spokehouse.sources.feeds import FILE_ORDER, feed_records
+from spokehouse.sources.feeds import FILE_ORDER
 from spokehouse.sources.landing import LandingZone, archived_files, landing_date, restore_zone
 from spokehouse.sources.raw_text_sql import FORECASTS_SQL
 from spokehouse.sources.records import unusable, usable, with_problems
@@ -32,7 +32,7 @@ def load_weather(zone: LandingZone, warehouse: str, landing_dates: Sequence[date
     arrivals = zone.arrivals("weather")
     if landing_dates:
         arrivals = arrivals.where(landing_date().isin(*landing_dates))
-    with cached(with_problems(feed_records(zone.read(arrivals), "weather"))) as forecasts:
+    with cached(with_problems(zone.records("weather", arrivals))) as forecasts:
         set_aside = unusable(forecasts, "file_path").withColumn("landing_date", landing_date())
         days, _ = together(
             spark,

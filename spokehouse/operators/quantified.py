@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import join_groups
 
-_COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
+_ORDERINGS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
 
 
 def compare_with_rivals(
@@ -18,28 +18,43 @@ def compare_with_rivals(
 
     A row's rivals are those with equal, non-null ``keys``; without keys, all of them. The answers
     follow SQL: null where they hang on a null value, and false and true where there are no rivals.
-    Only the rivals' extremes matter, so no pairs are formed. For ``= ANY`` and ``<> ALL``, see
-    ``with_match`` and ``without_match``.
+    So ``any`` of '=' is ``IN``, and ``all`` of '<>' is ``NOT IN``. The rivals are reduced to their
+    extremes or their distinct values first, so no pairs are formed.
     """
-    compare = _COMPARISONS[comparison]
-    easiest, hardest = (F.min, F.max) if comparison.startswith(">") else (F.max, F.min)
-    extremes = F.struct(
-        easiest(value).alias("easiest"),
-        hardest(value).alias("hardest"),
-        F.count("*").alias("rows"),
-        F.count(value).alias("values"),
-    ).alias("_rivals")
     if keys:
-        summaries = rivals.dropna(subset=list(keys)).groupBy(*keys).agg(extremes)
-        rows = join_groups(rows, summaries, keys, "left")
+        rivals = rivals.dropna(subset=list(keys))
+    joined = _with_summary(rows, rivals, keys, value)
+    own, found = F.col(value), F.col("_rivals")
+
+    if comparison in _ORDERINGS:
+        with_low, with_high = (_ORDERINGS[comparison](own, found[end]) for end in ("low", "high"))
+        some, each = with_low | with_high, with_low & with_high
+    elif comparison in ("=", "<>"):
+        values = rivals.select(*keys, value, F.lit(True).alias("_is_shared")).distinct()
+        joined = join_groups(joined, values, [*keys, value], "left")
+        some = F.when(own.isNotNull(), F.col("_is_shared").isNotNull())
+        each = (own == found["low"]) & (own == found["high"])
+        if comparison == "<>":
+            some, each = ~each, ~some
     else:
-        rows = rows.withColumn("_rivals", rivals.agg(extremes).scalar())
+        raise ValueError(f"Unknown comparison {comparison!r}")
 
-    own, found = F.col(value), F.col("_rivals")
     has_rivals = F.zeroifnull(found["rows"]) > 0
     all_known = found["rows"] == found["values"]
-    answers = {
-        "any": has_rivals & (compare(own, found["easiest"]) | F.when(all_known, False)),
-        "all": ~has_rivals | (compare(own, found["hardest"]) & F.when(all_known, True)),
-    }
-    return rows.withColumns(answers).drop("_rivals")
+    return joined.select(
+        *rows.columns,
+        (has_rivals & (some | F.when(all_known, False))).alias("any"),
+        (~has_rivals | (each & F.when(all_known, True))).alias("all"),
+    )
+
+
+def _with_summary(rows: DataFrame, rivals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    summary = F.struct(
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.count("*").alias("rows"),
+        F.count(value).alias("values"),
+    ).alias("_rivals")
+    if keys:
+        return join_groups(rows, rivals.groupBy(*keys).agg(summary), keys, "left")
+    return rows.withColumn("_rivals", rivals.agg(summary).scalar())

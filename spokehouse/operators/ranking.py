@@ -1,8 +1,8 @@
 """The leading rows of each group, ties included.
 
-Only distinct values are ranked, and each task drops all but a group's leading ones before the
-shuffle. The rows are then joined to the ranked values, so neither a large group nor a large tie
-ends up in one task. Rows with a null value are not ranked.
+Each task sends on only ``n`` values per group, and those few are ranked. The rows are then joined to
+the ranked values, so neither a large group nor a large tie ends up in one task, as it would under a
+``rank`` window. Rows with a null value are not ranked.
 """
 
 from collections.abc import Sequence
@@ -15,20 +15,16 @@ from spokehouse.operators.joins import join_groups
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], value: str, n: int, rank: str) -> DataFrame:
     """The rows whose ``rank``, 1 plus the number of greater rows in their group, is at most ``n``."""
-    greater = Window.partitionBy(*keys).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (
-        _leading_values(rows, keys, value, n)
-        .select(*keys, value, (F.zeroifnull(F.sum("_ties").over(greater)) + 1).alias(rank))
-        .where(F.col(rank) <= n)
-        .withColumn(rank, F.col(rank).cast("int"))
-    )
-    return _rows_of(rows, ranks, keys, value)
+    valued = rows.where(F.col(value).isNotNull())
+    ranks = _leading(valued, keys, value, n, rank).groupBy(*keys, value).agg(F.min(rank).alias(rank))
+    return join_groups(valued, ranks, [*keys, value])
 
 
 def nth_per_group(rows: DataFrame, keys: Sequence[str], value: str, n: int, rank: str) -> DataFrame:
     """The rows that hold the ``n``-th greatest distinct value of their group."""
-    nth = _leading_values(rows, keys, value, n).where(F.col("_place") == n)
-    return _rows_of(rows, nth.select(*keys, value, F.col("_place").alias(rank)), keys, value)
+    valued = rows.where(F.col(value).isNotNull())
+    ranks = _leading(valued.select(*keys, value).distinct(), keys, value, n, rank)
+    return join_groups(valued, ranks.where(F.col(rank) == n), [*keys, value])
 
 
 def nth_highest(rows: DataFrame, value: str, n: int) -> DataFrame:
@@ -37,11 +33,6 @@ def nth_highest(rows: DataFrame, value: str, n: int) -> DataFrame:
     return leading.agg(F.when(F.count("*") == n, F.min(value)).alias(value))
 
 
-def _leading_values(rows: DataFrame, keys: Sequence[str], value: str, n: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(value)))
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    return counted.withColumn("_place", place).where(F.col("_place") <= n)
-
-
-def _rows_of(rows: DataFrame, ranks: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return join_groups(rows.where(F.col(value).isNotNull()), ranks, [*keys, value])
+def _leading(rows: DataFrame, keys: Sequence[str], value: str, n: int, place: str) -> DataFrame:
+    from_the_top = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    return rows.select(*keys, value, from_the_top.alias(place)).where(F.col(place) <= n)

@@ -13,6 +13,7 @@ SLICE = "_slice"
 
 MIN_ROWS_SETTING = "spark.spokehouse.slice.minRows"
 DEFAULT_MIN_ROWS = 20_000
+BUCKETS_PER_SLICE = 8
 SAMPLES_PER_SLICE = 32
 
 
@@ -24,10 +25,13 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     about two per shuffle partition however many rows there are.
     """
     spark = rows.sparkSession
-    row_count = rows.count()
+    slices = 2 * shuffle_partitions(spark)
+    # No key has more rows than its hash bucket, and counting buckets shuffles next to nothing.
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SLICE * slices))).count()
+    bucket_rows = [count for _, count in buckets.collect()]
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    slice_rows = max(min_rows, row_count // (2 * shuffle_partitions(spark)))
-    if row_count <= slice_rows:
+    slice_rows = max(min_rows, sum(bucket_rows) // slices)
+    if max(bucket_rows, default=0) <= slice_rows:
         return None
 
     samples = min(SAMPLES_PER_SLICE, slice_rows)

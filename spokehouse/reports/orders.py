@@ -126,6 +126,18 @@ OPEN_ORDERS_VIEW_SQL = """
 """
 
 
+def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of orders under each customer id, most first."""
+    counts = read_table(spark, data_dir, "retail_orders").groupBy("customer_id").agg(F.count("*").alias("order_count"))
+    return counts.orderBy(F.desc("order_count"), "customer_id")
+
+
+CUSTOMER_ORDER_COUNTS_SQL = """
+    SELECT customer_id, count(*) AS order_count FROM retail_orders GROUP BY ALL
+    ORDER BY order_count DESC, customer_id NULLS FIRST
+"""
+
+
 def frequent_customers(
     spark: SparkSession, data_dir: str, more_than: int = 5, year: int = 2017, in_year_at_least: int = 2
 ) -> DataFrame:

@@ -300,17 +300,24 @@ SECOND_PRICIEST_PER_CATEGORY_SQL = """
 """
 
 
-def next_lower_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product beside the next lower price in its category, by category and falling price."""
-    products = read_table(spark, data_dir, "products")
-    prices = products.select("category_id", "list_price").dropna(subset=["list_price"]).distinct()
-    ladder = KeyOrder.of(prices, ["category_id"], ["list_price"]).with_columns(
-        next_lower_price=previous_value("list_price")
-    )
-    listed = products.select("product_id", "category_id", "product_name", "list_price")
-    return join_groups(listed, ladder.rows, ["category_id", "list_price"], "left").orderBy(
-        "category_id", F.desc("list_price"), "product_id"
-    )
+def next_lower_price(spark: SparkSession, data_dir: str, skip_equal: bool = True) -> DataFrame:
+    """Each product beside the next lower price in its category, by category and falling price.
+
+    Without ``skip_equal`` it is simply the price in the next row, which may be the product's own.
+    """
+    products = read_table(spark, data_dir, "products").select("product_id", "category_id", "product_name", "list_price")
+
+    def with_lower_price(rows: DataFrame, *rising: str) -> DataFrame:
+        ladder = KeyOrder.of(rows, ["category_id"], rising)
+        return ladder.with_columns(next_lower_price=previous_value("list_price")).rows
+
+    if skip_equal:
+        prices = with_lower_price(products.select("category_id", "list_price").distinct(), "list_price")
+        compared = join_groups(products, prices, ["category_id", "list_price"])
+    else:
+        reversible = products.withColumn("reverse_id", F.bitwise_not("product_id"))
+        compared = with_lower_price(reversible, "list_price", "reverse_id").drop("reverse_id")
+    return compared.orderBy("category_id", F.desc("list_price"), "product_id")
 
 
 NEXT_LOWER_PRICE_SQL = """

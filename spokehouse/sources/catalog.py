@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from spokehouse.sources.folders import Folder
+from spokehouse.sources.literals import as_struct
 from spokehouse.sources.stored import StoredTable
 
 
@@ -25,6 +26,10 @@ def _table(name: str) -> str:
     return identifier(*name.split("."))
 
 
+def _columns(schema: StructType | str) -> str:
+    return ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in as_struct(schema))
+
+
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {_literal(location)}")
 
@@ -47,9 +52,7 @@ def create_table(
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Declare a typed table over a folder, in place of any external table of that name."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in fields)
-    statement = f"CREATE TABLE {_table(name)} ({columns}) USING {identifier(file_format)}"
+    statement = f"CREATE TABLE {_table(name)} ({_columns(schema)}) USING {identifier(file_format)}"
     if options:
         statement += f" OPTIONS ({', '.join(f'{_literal(k)} = {_literal(v)}' for k, v in options.items())})"
     if partition_by:
@@ -69,7 +72,7 @@ def register(table: StoredTable, name: str) -> None:
     folders = table.folders()
     if column is None:
         if len(folders) > 1:
-            raise ValueError(f"{table.path} lies in several folders; replace it by its own rows first")
+            raise ValueError(f"{table.path} lies in several folders; compact it first")
         create_table(spark, name, table.schema, folders[0] if folders else f"{table.path}/empty")
         return
     create_table(spark, name, table.schema, f"{table.path}/empty", partition_by=[column])
@@ -83,8 +86,7 @@ def register(table: StoredTable, name: str) -> None:
 
 def add_columns(spark: SparkSession, name: str, columns: str) -> None:
     """Add nullable columns. No file is rewritten; the existing rows read as null there."""
-    added = (f"{identifier(f.name)} {f.dataType.simpleString()}" for f in StructType.fromDDL(columns))
-    spark.sql(f"ALTER TABLE {_table(name)} ADD COLUMNS ({', '.join(added)})")
+    spark.sql(f"ALTER TABLE {_table(name)} ADD COLUMNS ({_columns(columns)})")
 
 
 def reshape_table(

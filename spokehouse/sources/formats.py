@@ -26,15 +26,16 @@ _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # Naming the line end stops the parser from rewriting carriage returns inside quoted text.
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
-# A null is written as an empty field and empty text as "". The reader keeps the two apart only if
-# its null marker is something else, so it gets one that no file holds.
-_UNUSED_MARKER = uuid.uuid4().hex
+# Text that no file holds, for reader options that cannot be switched off.
+UNUSED_MARKER = uuid.uuid4().hex
 
 PARQUET = FileFormat("parquet")
 JSON = FileFormat("json", read_options={"mode": "FAILFAST"}, write_options=_MICROSECONDS)
+# A null is written as an empty field and empty text as "". The reader keeps the two apart only if
+# its null marker is neither.
 CSV = FileFormat(
     "csv",
-    read_options={**_CSV_DIALECT, "multiLine": True, "nullValue": _UNUSED_MARKER, "mode": "FAILFAST"},
+    read_options={**_CSV_DIALECT, "multiLine": True, "nullValue": UNUSED_MARKER, "mode": "FAILFAST"},
     write_options={
         **_CSV_DIALECT,
         **_MICROSECONDS,

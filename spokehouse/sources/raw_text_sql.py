@@ -23,7 +23,8 @@ def csv_fields(line: str) -> str:
 
 
 def csv_value(text: str, type_name: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{_CSV_SPELLINGS[type_name]}') THEN try_cast({text} AS {type_name}) END"
+    spelling = _CSV_SPELLINGS[type_name]
+    return f"CASE WHEN regexp_full_match({text}, '{spelling}') THEN try_cast({text} AS {type_name}) END"
 
 
 def csv_feed(feed: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from spokehouse.functions.csv_text import LINE_END, split_fields, typed_field
-from spokehouse.functions.json_text import MILLISECOND_TIME, parse_document, typed_value
+from spokehouse.functions.json_text import DOCUMENT, MILLISECOND_TIME, parse_sealed, seal_holds, typed_value
 from spokehouse.plans.materialize import with_computed
 
 
@@ -38,9 +38,11 @@ def parse_csv(records: DataFrame, layout: str) -> DataFrame:
 
 def parse_json(rows: DataFrame, text: str, layout: str, time_spelling: str = MILLISECOND_TIME) -> DataFrame:
     """Add ``is_json``, whether the column ``text`` is well-formed, and its typed content as ``document``."""
-    parsed = with_computed(rows, _json=parse_document(F.col(text)))
-    document = typed_value(F.col("_json"), "$", DataType.fromDDL(layout), time_spelling)
-    return with_computed(parsed, is_json=F.col("_json").isNotNull(), document=document).drop("_json")
+    sealed = F.col("_sealed")
+    parsed = with_computed(rows, _sealed=parse_sealed(F.col(text)))
+    parsed = parsed.withColumn("_sealed", F.when(seal_holds(sealed, F.col(text)), sealed))
+    document = typed_value(sealed, DOCUMENT, DataType.fromDDL(layout), time_spelling)
+    return with_computed(parsed, is_json=sealed.isNotNull(), document=document).drop("_sealed")
 
 
 def with_problems(records: DataFrame, /, **conditions: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.sources.folders import Folder
@@ -167,6 +168,11 @@ class StoredTable:
         self.replace_partitions(touched, combine(rows), batch)
         return touched
 
+    def compact(self) -> None:
+        """Rewrite the many small files of an appended table. Do so only between finished runs of its job."""
+        rows = self.read()
+        self.replace(rows if self.partition_by else rows.hint("rebalance"))
+
     def truncate(self) -> None:
         """Remove all rows and keep the schema and properties."""
         self._add_version(folders=[])
@@ -201,7 +207,8 @@ class StoredTable:
             return write, [write]
         columns = [column for column in (self.partition_by, self.then_by) if column]
         if self.tiny_partitions:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *columns)
+            # By a hash, or Spark would reuse, and then coalesce, an earlier shuffle on these columns.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, F.xxhash64(*columns))
         else:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *columns)

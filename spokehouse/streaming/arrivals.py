@@ -79,10 +79,12 @@ def _add_up(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def react_to_arrivals(zone: LandingZone, warehouse: str, namespace: str = "lake", every: str | None = None) -> DataFrame:
+def react_to_arrivals(
+    zone: LandingZone, warehouse: str, namespace: str = "lake", every: str | None = None
+) -> DataFrame:
     """Handle the new events in the zone's arrival log, and return the activity per feed and day."""
     job = EventDrivenWarehouse(zone, warehouse, namespace)
-    run_batches(zone.stream_arrivals(), job.apply, f"{warehouse}/checkpoint", every)
+    run_batches(zone.stream_log(), job.apply, f"{warehouse}/checkpoint", every)
     return job.activity.read()
 
 

@@ -7,6 +7,7 @@ from spokehouse.operators.dedupe import latest_per_key
 from spokehouse.plans.materialize import cached, work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.feeds import CSV_LAYOUTS, FILE_ORDER, csv_field_names, feed_records
+from spokehouse.sources.files import stream_whole_files
 from spokehouse.sources.landing import LandingZone, archived_files
 from spokehouse.sources.literals import no_rows
 from spokehouse.sources.raw_text_sql import csv_feed
@@ -30,10 +31,9 @@ class PriceFiles:
         self.quarantine = StoredTable(zone.spark, f"{warehouse}/quarantine")
         self.run_log = StoredTable(zone.spark, f"{warehouse}/run_log")
 
-    def apply(self, files: DataFrame, batch: str) -> None:
-        files = self.zone.with_logged_times(files).select(*FILE_ORDER, "body")
+    def apply(self, arrivals: DataFrame, batch: str) -> None:
         records = with_problems(
-            feed_records(files, FEED),
+            self.zone.records(FEED, arrivals),
             missing_symbol=F.col("symbol").isNull(),
             missing_date=F.col("trade_date").isNull(),
         )
@@ -42,7 +42,7 @@ class PriceFiles:
                 self.zone.spark,
                 lambda: self.prices.upsert(usable(records).select(*PRICE_FIELDS, *FILE_ORDER), _latest_prices, batch),
                 lambda: self.quarantine.append(unusable(records, "file_path", "line_no"), batch),
-                lambda: self.run_log.append(_handled(files, records).withColumn("batch", F.lit(batch)), batch),
+                lambda: self.run_log.append(_handled(arrivals, records).withColumn("batch", F.lit(batch)), batch),
             )
 
     def result(self) -> DataFrame:
@@ -55,15 +55,15 @@ def _latest_prices(prices: DataFrame) -> DataFrame:
     return latest_per_key(prices, ["symbol", "trade_date"], FILE_ORDER)
 
 
-def _handled(files: DataFrame, records: DataFrame) -> DataFrame:
+def _handled(arrivals: DataFrame, records: DataFrame) -> DataFrame:
     counts = records.groupBy("file_path").agg(F.count("*").alias("records"), F.count("problem").alias("unusable"))
-    return files.select("file_path").join(counts, "file_path", "left").fillna(0)
+    return arrivals.select("file_path").join(counts, "file_path", "left").fillna(0)
 
 
 def ingest_price_files(zone: LandingZone, warehouse: str, every: str | None = None) -> DataFrame:
     """Load each price file that has not been loaded yet, and return the table of daily prices."""
     job = PriceFiles(zone, warehouse)
-    run_batches(zone.stream_feed(FEED), job.apply, f"{warehouse}/checkpoint", every)
+    run_batches(zone.stream_arrivals(FEED), job.apply, f"{warehouse}/checkpoint", every)
     return job.result()
 
 
@@ -92,9 +92,11 @@ def price_messages(files: DataFrame, partitions: int) -> DataFrame:
     )
 
 
-def publish_prices(zone: LandingZone, target: str, checkpoint: str, partitions: int = 12, every: str | None = None) -> None:
+def publish_prices(
+    zone: LandingZone, target: str, checkpoint: str, partitions: int = 12, every: str | None = None
+) -> None:
     """Publish the records of new price files: exactly once to a folder, at least once to ``kafka://<servers>``."""
-    messages = price_messages(zone.stream_feed(FEED), partitions)
+    messages = price_messages(stream_whole_files(zone.spark, zone.feed_folder(FEED)), partitions)
     if target.startswith(KAFKA_SCHEME):
         writer = kafka_writer(messages, target.removeprefix(KAFKA_SCHEME))
     else:

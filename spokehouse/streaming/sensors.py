@@ -113,11 +113,15 @@ class HourlyCounts(TopicConsumer):
             lambda: self._count(messages.where(~late), self._latest_arrival(records), batch),
         )
 
+    def consume(self, source: str, every: str | None = None) -> DataFrame:
+        if self._ending() in self.closed_hours.batches:
+            # The last call of ``finish`` may have been stopped between its two writes.
+            self.finish()
+        return super().consume(source, every)
+
     def finish(self) -> None:
         """Close the hours that are still open, because the stream has ended."""
-        batch = f"end-after-{self.journal.batches[-1]}"
-        still_open = self.open_hours.read()
-        self.closed_hours.append(still_open, batch)
+        self.closed_hours.append(self.open_hours.read(), self._ending())
         self.open_hours.truncate()
 
     def result(self) -> DataFrame:
@@ -130,6 +134,9 @@ class HourlyCounts(TopicConsumer):
             .agg(F.zeroifnull(F.sum("on_time")).alias("on_time"), F.count("too_late").alias("too_late"))
         )
 
+    def _ending(self) -> str:
+        return f"end-after-{len(self.journal.batches)}-batches"
+
     def _latest_arrival(self, records: DataFrame) -> int | None:
         before = F.lit(self.open_hours.properties.get("latest_arrival")).cast("bigint")
         return records.agg(F.greatest(F.max(F.unix_micros("arrived_at")), before)).first()[0]
@@ -202,3 +209,10 @@ def stream_district_counts(spark: SparkSession, data_dir: str, waves: int = WAVE
     warehouse = work_folder(spark, "districts")
     recorded = SENSORS.recorded(spark, data_dir)
     return replay(recorded, lambda inbox: count_district_messages(spark, inbox, warehouse), waves)
+
+
+# The closed hours if the whole topic comes in one wave, so that no message is dropped.
+CLOSED_DISTRICT_HOURS_SQL = f"""
+    SELECT district, date_trunc('hour', ts) AS window_start, count(*) AS messages {_MESSAGES_SQL}
+    GROUP BY district, window_start QUALIFY window_start + INTERVAL 2 HOUR <= max(max(ts)) OVER ()
+"""
