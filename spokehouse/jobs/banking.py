@@ -23,7 +23,7 @@ from spokehouse.operators.postings import CURRENT_POSTINGS_SQL, current_postings
 from spokehouse.plans.materialize import cached, work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.literals import values_table
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 from spokehouse.sources.tables import CUSTOMER_ATTRIBUTES, read_table, read_tables
 
 VALID_TRANSACTION = (
@@ -145,7 +145,7 @@ BANKING_MARTS_SQL = f"""
 
 
 def _totals_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, partition_by="transaction_date", tiny_partitions=True)
+    return StoredTable(spark, path, partition_by="transaction_date", spread=Spread.BY_PARTITION)
 
 
 def _daily_totals(postings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from spokehouse.sources.landing import LandingZone, archived_files, restore_zone
 from spokehouse.sources.ledger import FileLedger
 from spokehouse.sources.raw_text_sql import csv_feed
 from spokehouse.sources.records import parse_csv, unusable, usable, with_problems
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 
 FEED = "taxi_trips"
 TRIP_FIELDS = csv_field_names(FEED)
@@ -27,7 +27,7 @@ class TripLayers:
         self.bronze = StoredTable(spark, f"{warehouse}/bronze")
         self.quarantine = StoredTable(spark, f"{warehouse}/quarantine")
         self.silver = StoredTable(spark, f"{warehouse}/silver", partition_by="trip_date")
-        self.gold = StoredTable(spark, f"{warehouse}/gold", partition_by="trip_date", tiny_partitions=True)
+        self.gold = StoredTable(spark, f"{warehouse}/gold", partition_by="trip_date", spread=Spread.BY_PARTITION)
 
     def build_bronze(self, records: DataFrame, run: str) -> None:
         """Every record as raw text, with its file, line and landing time."""

@@ -1,68 +1,75 @@
-"""Running a caller's own pandas code on the executors.
+"""Running a caller's own Python code on the executors.
 
-A step is a function from one pandas DataFrame to another, and declares the schema of its output.
-A step defined at the top of a module needs that module on the executors; one defined inside a
-function travels with the job.
+A step is a function from one Arrow batch to another, and declares the schema of its output. A step
+defined at the top of a module needs that module on the executors; one defined inside a function
+travels with the job.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_GROUPS_PER_BATCH = 256
+
 
 @dataclass(frozen=True)
 class Step:
-    function: Callable[[pd.DataFrame], pd.DataFrame]
+    function: Callable[[pa.RecordBatch], pa.RecordBatch]
     schema: str
 
 
-def per_batch(rows: DataFrame, step: Step) -> DataFrame:
-    """Run a step on batches of any size, without a shuffle.
+def pandas_step(function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> Step:
+    """A step written in pandas. Its columns are backed by Arrow, so decimals stay exact and vectorized."""
+    output = to_arrow_schema(StructType.fromDDL(schema))
 
-    The columns are backed by Arrow, so arithmetic on decimals is both exact and vectorized.
-    """
-    function = step.function
-    output = to_arrow_schema(StructType.fromDDL(step.schema))
+    def on_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        result = function(batch.to_pandas(types_mapper=pd.ArrowDtype))
+        return pa.RecordBatch.from_pandas(result, output, preserve_index=False)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            result = function(batch.to_pandas(types_mapper=pd.ArrowDtype))
-            yield from pa.Table.from_pandas(result, output, preserve_index=False).to_batches()
+    return Step(on_batch, schema)
 
-    return rows.mapInArrow(run, step.schema)
+
+def per_batch(rows: DataFrame, step: Step) -> DataFrame:
+    """Run a step on batches of any size, without a shuffle."""
+    function = step.function
+    return rows.mapInArrow(lambda batches: map(function, batches), step.schema)
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], step: Step, order: Sequence[str] = ()) -> DataFrame:
     """Run a step once on all rows of each group, sorted by ``order``.
 
-    Aggregate first, so that a group's size is bounded. ``applyInPandas`` would send each group to
+    Aggregate first, so that a group's size is bounded. ``applyInArrow`` would send each group to
     Python and back on its own, which for small groups costs more than the step. Here sorted
     batches of many groups make the trip, and are cut apart on the other side.
     """
     function = step.function
 
-    def run_on_groups(frame: pd.DataFrame) -> pd.DataFrame:
-        starts = [*frame.pop("_starts_group").to_numpy().nonzero()[0], len(frame)]
-        groups = (frame.iloc[start:end].reset_index(drop=True) for start, end in pairwise(starts))
-        return pd.concat(map(function, groups), ignore_index=True)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
-        for batch in batches:
-            frame = pd.concat([unfinished, batch], ignore_index=True)
-            last_start = frame["_starts_group"].to_numpy().nonzero()[0][-1]
-            unfinished = frame.iloc[last_start:]
-            if last_start:
-                yield run_on_groups(frame.iloc[:last_start])
-        if unfinished is not None:
-            yield run_on_groups(unfinished)
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = []
+        for marked in batches:
+            batch = marked.drop_columns("_starts_group")
+            cuts = [*pc.indices_nonzero(marked["_starts_group"]).to_pylist(), batch.num_rows]
+            if cuts[0]:
+                pieces.append(batch[: cuts[0]])
+            for start, end in pairwise(cuts):
+                if pieces:
+                    yield pa.concat_batches(pieces)
+                pieces = [batch[start:end]]
+        if pieces:
+            yield pa.concat_batches(pieces)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = map(function, groups(batches))
+        while finished := list(islice(results, _GROUPS_PER_BATCH)):
+            yield pa.concat_batches(finished)
 
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*(order or keys)))
-    return rows.withColumn("_starts_group", place == 1).mapInPandas(run, step.schema)
+    return rows.withColumn("_starts_group", place == 1).mapInArrow(run, step.schema)

@@ -176,8 +176,12 @@ def next_value(column: str) -> Running:
 def moving_mean(column: str, rows: int) -> Running:
     """The mean of a column without nulls over the last ``rows`` rows, or fewer at the start."""
 
+    def in_slice(window: WindowSpec) -> Column:
+        lagged = F.array(column, *(F.lag(column, back).over(window) for back in range(1, rows)))
+        return F.slice(lagged, 1, F.row_number().over(window))
+
     def newest(values: Column) -> Column:
-        return F.slice(F.array_compact(values), 1, rows)
+        return F.slice(values, 1, rows)
 
     def mean(values: Column) -> Column:
         slots = [F.get(values, slot) for slot in range(rows)]
@@ -186,7 +190,7 @@ def moving_mean(column: str, rows: int) -> Running:
 
     # The values travel as an array, newest first.
     return Running(
-        own=lambda window: F.array(column, *(F.lag(column, back).over(window) for back in range(1, rows))),
+        own=in_slice,
         summary=lambda own, position: F.max_by(own, position),
         inherited=lambda tails, slices: newest(
             F.flatten(F.reverse(F.collect_list(tails).over(slices.rowsBetween(-rows, -1))))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.macros import register_sales_macros
@@ -94,8 +94,8 @@ def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "order_items")
 
-    def distinct(column: str):
-        return lines.agg(F.count_distinct(column)).scalar()
+    def distinct(column: str) -> Column:
+        return lines.select(column).distinct().agg(F.count(column)).scalar()
 
     totals = lines.agg(
         F.count("*").alias("lines"),

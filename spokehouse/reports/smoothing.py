@@ -1,4 +1,4 @@
-"""Each product's daily revenue, passed through a caller's own pandas steps."""
+"""Each product's daily revenue, passed through a caller's own Python steps."""
 
 from itertools import accumulate
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.money import REVENUE
-from spokehouse.operators.python_steps import Step, per_batch, per_group
+from spokehouse.operators.python_steps import Step, pandas_step, per_batch, per_group
 from spokehouse.operators.sales import SOLD_LINES_SQL, sold_lines
 from spokehouse.sources.tables import read_tables
 
@@ -32,16 +32,16 @@ def line_amounts() -> Step:
         gross = quantity * lines["list_price"]
         return lines[["product_id", "order_date"]].assign(amount=gross - gross * lines["discount"])
 
-    return Step(add_amount, "product_id bigint, order_date date, amount decimal(27,4)")
+    return pandas_step(add_amount, "product_id bigint, order_date date, amount decimal(27,4)")
 
 
 def exponential_smoothing(weight: float) -> Step:
     """The step that blends each day's revenue, at ``weight``, with the smoothed value of the day before."""
 
-    def smooth(days: pd.DataFrame) -> pd.DataFrame:
-        revenue = map(float, days["revenue"].to_numpy())
-        days["smoothed"] = list(accumulate(revenue, lambda before, today: weight * today + (1 - weight) * before))
-        return days
+    def smooth(days: pa.RecordBatch) -> pa.RecordBatch:
+        revenue = days["revenue"].cast(pa.float64()).to_numpy().tolist()
+        smoothed = accumulate(revenue, lambda before, today: weight * today + (1 - weight) * before)
+        return days.append_column("smoothed", pa.array(smoothed, pa.float64()))
 
     return Step(smooth, "product_id bigint, order_date date, revenue decimal(38,4), smoothed double")
 

@@ -16,9 +16,10 @@ from spokehouse.operators.changes import (
 from spokehouse.operators.constraints import Unique, require
 from spokehouse.operators.dedupe import latest_per_key
 from spokehouse.operators.joins import join_groups
+from spokehouse.plans.materialize import cached
 from spokehouse.plans.parallel import together
 from spokehouse.sources.keyed import KeyedTable
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 
 
 class CurrentDimension:
@@ -71,8 +72,9 @@ class HistoryDimension:
     def repair(self, batch: str) -> None:
         """Bring the versions up to date with a batch in the log."""
         changed = self.log.read_batch(batch).select(self.key).distinct()
-        their_changes = join_groups(self.log.read(), changed, [self.key], "semi")
-        self.table.replace_groups(changed, build_history(their_changes, self.key, self.tracked), batch)
+        log = self.log.read().select(self.key, *self.tracked, "change_seq", "changed_at", "op")
+        with cached(join_groups(log, changed, [self.key], "semi")) as their_changes:
+            self.table.replace_groups(changed, build_history(their_changes, self.key, self.tracked), batch)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         self.record(changes, batch)
@@ -93,7 +95,7 @@ class SnapshotDimension:
 
     def __init__(self, spark: SparkSession, path: str, key: str, tracked: Sequence[str]):
         self.key, self.tracked = key, tracked
-        self.table = StoredTable(spark, path, partition_by="valid_to")
+        self.table = StoredTable(spark, path, partition_by="valid_to", spread=Spread.AS_IS)
 
     def apply(self, extract: DataFrame, taken_on: date) -> None:
         """Take in one extract. One of a date seen before changes nothing; any other old one is refused."""

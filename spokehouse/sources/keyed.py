@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import join_groups
 from spokehouse.sources.folders import Folder
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 
 LAYER = "layer"
 BASE, RECENT = "base", "recent"
@@ -22,7 +22,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_at: float = 0.25):
-        self.stored = StoredTable(spark, path, partition_by=LAYER)
+        self.stored = StoredTable(spark, path, partition_by=LAYER, spread=Spread.AS_IS)
         self.keys = list(keys)
         self.fold_at = fold_at
 

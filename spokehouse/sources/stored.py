@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from enum import Enum, auto
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,17 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+class Spread(Enum):
+    """How the rows of a partitioned write are divided among tasks."""
+
+    # One file for a small partition, and many tasks for a large one.
+    BY_SIZE = auto()
+    # Whole partitions over all cores: for tables of many partitions with a few rows each.
+    BY_PARTITION = auto()
+    # No shuffle: for tables of which each write touches only a few partitions.
+    AS_IS = auto()
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -55,9 +67,6 @@ class StoredTable:
     A write may be given a ``batch`` name. The table remembers it and ignores any later write of
     that name, which is what makes retries, resumed runs and replayed micro-batches harmless.
     ``properties`` are JSON values that are published together with the rows.
-
-    Set ``tiny_partitions`` for a table with only a few rows in each of many partitions. Its files
-    are then written by many tasks, although so few bytes would otherwise be left to one.
     """
 
     def __init__(
@@ -67,14 +76,14 @@ class StoredTable:
         partition_by: str | None = None,
         then_by: str | None = None,
         file_format: FileFormat = PARQUET,
-        tiny_partitions: bool = False,
+        spread: Spread = Spread.BY_SIZE,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.then_by = then_by
         self.file_format = file_format
-        self.tiny_partitions = tiny_partitions
+        self.spread = spread
         self._data = Folder(spark, Folder(spark, f"{path}/data").qualified_path)
         self._versions = Folder(spark, f"{path}/versions")
         self._seen = _Version()
@@ -206,11 +215,10 @@ class StoredTable:
             self.file_format.writer(rows).save(target)
             return write, [write]
         columns = [column for column in (self.partition_by, self.then_by) if column]
-        if self.tiny_partitions:
+        if self.spread is Spread.BY_PARTITION:
             # By a hash, or Spark would reuse, and then coalesce, an earlier shuffle on these columns.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, F.xxhash64(*columns))
-        else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        elif self.spread is Spread.BY_SIZE:
             rows = rows.hint("rebalance", *columns)
         self.file_format.writer(rows).partitionBy(*columns).save(target)
         return write, [f"{write}/{partition}" for partition in self._data.names(write)]

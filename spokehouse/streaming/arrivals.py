@@ -26,8 +26,8 @@ class EventDrivenWarehouse:
     def __init__(self, zone: LandingZone, warehouse: str, namespace: str):
         self.zone, self.spark, self.namespace = zone, zone.spark, namespace
         self.loader = BulkLoader(zone, warehouse, FEEDS)
-        self.sectors = StoredTable(self.spark, f"{warehouse}/sector_summary", "trade_date", tiny_partitions=True)
-        self.activity = StoredTable(self.spark, f"{warehouse}/feed_activity", "landing_date", tiny_partitions=True)
+        self.sectors = StoredTable(self.spark, f"{warehouse}/sector_summary", partition_by="trade_date")
+        self.activity = StoredTable(self.spark, f"{warehouse}/feed_activity", partition_by="landing_date")
         self.outbox = StoredTable(self.spark, f"{warehouse}/notices")
         create_namespace(self.spark, namespace, warehouse)
 

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 from spokehouse.sources.topics import POSITION, Topic
 from spokehouse.streaming.runner import read_topic, run_batches
 
@@ -23,7 +23,7 @@ class TopicConsumer(ABC):
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.warehouse = warehouse
-        self.journal = StoredTable(spark, f"{warehouse}/journal", partition_by="arrival_date")
+        self.journal = StoredTable(spark, f"{warehouse}/journal", partition_by="arrival_date", spread=Spread.AS_IS)
 
     @abstractmethod
     def process(self, records: DataFrame, batch: str) -> None:

@@ -12,7 +12,7 @@ from spokehouse.plans.materialize import work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.raw_text_sql import EVENTS_SQL
 from spokehouse.sources.records import unusable, usable
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 from spokehouse.sources.topics import ALLOWED_LATENESS_MINUTES, POSITION, READINGS, SENSORS, is_late
 from spokehouse.streaming.consumer import TopicConsumer
 from spokehouse.streaming.runner import WAVES, read_topic, replay, run
@@ -36,7 +36,7 @@ class SensorStatistics(TopicConsumer):
         self.width, self.slide = width, slide
         self.readings = StoredTable(spark, f"{warehouse}/readings", partition_by="day", then_by="kind_folder")
         self.unusable = StoredTable(spark, f"{warehouse}/unusable_messages")
-        self.statistics = StoredTable(spark, f"{warehouse}/statistics", partition_by="day")
+        self.statistics = StoredTable(spark, f"{warehouse}/statistics", partition_by="day", spread=Spread.AS_IS)
 
     def process(self, records: DataFrame, batch: str) -> None:
         readings = usable(records).drop("topic", "record_key")

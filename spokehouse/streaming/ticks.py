@@ -7,7 +7,7 @@ from spokehouse.plans.materialize import work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.raw_text_sql import EVENTS_SQL
 from spokehouse.sources.records import unusable, usable
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 from spokehouse.sources.topics import POSITION, TICKS
 from spokehouse.streaming.consumer import TopicConsumer
 from spokehouse.streaming.runner import WAVES, replay
@@ -22,7 +22,7 @@ class TickTable(TopicConsumer):
 
     def __init__(self, spark: SparkSession, warehouse: str):
         super().__init__(spark, warehouse)
-        self.ticks = StoredTable(spark, f"{warehouse}/ticks", partition_by="event_date")
+        self.ticks = StoredTable(spark, f"{warehouse}/ticks", partition_by="event_date", spread=Spread.AS_IS)
         self.dead_letters = StoredTable(spark, f"{warehouse}/dead_letters")
 
     def process(self, records: DataFrame, batch: str) -> None:
@@ -65,7 +65,7 @@ class PriceBars(TopicConsumer):
     def __init__(self, spark: SparkSession, warehouse: str, width: str = "5 minutes"):
         super().__init__(spark, warehouse)
         self.width = width
-        self.bars = StoredTable(spark, f"{warehouse}/bars", partition_by="day")
+        self.bars = StoredTable(spark, f"{warehouse}/bars", partition_by="day", spread=Spread.AS_IS)
 
     def process(self, records: DataFrame, batch: str) -> None:
         tick = F.struct("ts", "topic_partition", "record_offset", "price")

@@ -20,7 +20,7 @@ from spokehouse.operators.dedupe import later_copies
 from spokehouse.operators.hierarchy import paths_from_roots, subtree_totals
 from spokehouse.operators.modify import delete_rows, merge_rows, update_rows
 from spokehouse.operators.ordering import TOP_K_ROWS, paginate, top_percent, with_position
-from spokehouse.operators.python_steps import Step, per_batch, per_group
+from spokehouse.operators.python_steps import pandas_step, per_batch, per_group
 from spokehouse.operators.quantified import compare_with_rivals
 from spokehouse.operators.ranking import nth_highest, nth_per_group, top_per_group
 from spokehouse.plans.slices import SLICE, slice_hot_keys
@@ -217,7 +217,8 @@ def test_python_steps_see_whole_groups_at_any_batch_size(spark, skewed, batch_ro
 
     schema = "key int, place int, value bigint"
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        summaries = bag(per_group(per_batch(skewed, Step(double, schema)), ["key"], Step(summarize, schema), ["place"]))
+        doubled = per_batch(skewed, pandas_step(double, schema))
+        summaries = bag(per_group(doubled, ["key"], pandas_step(summarize, schema), ["place"]))
     assert summaries == bag(skewed.groupBy("key").agg(F.min("place"), F.sum("value") * 2))
 
 

@@ -27,7 +27,8 @@ def test_estimated_quartiles_are_values_near_the_right_rank(spark, data_dir):
         values = groups.pop((row.store_id, row.year))
         assert row.order_count == len(values) and row.q1 <= row.median <= row.q3
         for share, estimate in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
-            first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), len(values) / 200 + 1
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            slack = 0.005 * len(values) + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
     assert not groups
 
