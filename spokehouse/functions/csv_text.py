@@ -15,7 +15,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 WHOLE_NUMBER = r"-?[0-9]+"
 NUMBER = r"-?[0-9]+(\.[0-9]+)?"
-DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 SECOND = rf"{MINUTE}:[0-5][0-9]"
 

@@ -5,21 +5,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.plans.layout import write_sorted_copy
+from spokehouse.plans.layout import SortedCopy
 from spokehouse.plans.materialize import work_folder
-from spokehouse.sources.stored import StoredTable
 from spokehouse.sources.tables import read_table
 
+# Brands share a fixed number of folders, however many brands there are.
+BRAND_FOLDERS = 16
+
+
+def _by_brand(spark: SparkSession, path: str) -> SortedCopy:
+    return SortedCopy(spark, path, "brand_group")
+
+
+def _by_date(spark: SparkSession, path: str) -> SortedCopy:
+    return SortedCopy(spark, path, "order_year")
+
 
 def arrange_by_brand(products: DataFrame, copy: str) -> None:
     """Store the columns that a lookup by brand needs, in order of brand."""
     narrow = products.select("brand_id", "product_id", "product_name", "list_price")
-    write_sorted_copy(narrow, copy, ["brand_id", "product_id"])
+    group = F.pmod("brand_id", F.lit(BRAND_FOLDERS))
+    _by_brand(products.sparkSession, copy).write(narrow, group, ["brand_id", "product_id"])
 
 
 def look_up_brand(spark: SparkSession, copy: str, brand_id: int) -> DataFrame:
     """The products of one brand, from the copy by brand."""
-    return StoredTable(spark, copy).read().where(F.col("brand_id") == brand_id).drop("brand_id")
+    return _by_brand(spark, copy).find([brand_id % BRAND_FOLDERS], F.col("brand_id") == brand_id).drop("brand_id")
 
 
 def brand_lookup_layout(spark: SparkSession, data_dir: str, brand_id: int = 3) -> DataFrame:
@@ -34,12 +45,13 @@ BRAND_LOOKUP_LAYOUT_SQL = "SELECT product_id, product_name, list_price FROM prod
 
 def arrange_by_date(orders: DataFrame, copy: str) -> None:
     """Store all orders in order of date and customer."""
-    write_sorted_copy(orders, copy, ["order_date", "customer_id", "order_id"])
+    _by_date(orders.sparkSession, copy).write(orders, F.year("order_date"), ["order_date", "customer_id", "order_id"])
 
 
 def look_up_dates(spark: SparkSession, copy: str, first_date: date, last_date: date) -> DataFrame:
     """The orders of a range of dates, from the copy by date."""
-    orders = StoredTable(spark, copy).read().where(F.col("order_date").between(first_date, last_date))
+    years = range(first_date.year, last_date.year + 1)
+    orders = _by_date(spark, copy).find(years, F.col("order_date").between(first_date, last_date))
     return orders.select("order_id", "customer_id", "order_date")
 
 
@@ -60,12 +72,13 @@ ORDER_DATE_LAYOUT_SQL = """
 
 def arrange_unshipped(orders: DataFrame, copy: str) -> None:
     """Store only the unshipped orders, in order of date."""
-    write_sorted_copy(orders.where(F.col("shipped_date").isNull()), copy, ["order_date", "order_id"])
+    unshipped = orders.where(F.col("shipped_date").isNull())
+    _by_date(orders.sparkSession, copy).write(unshipped, F.year("order_date"), ["order_date", "order_id"])
 
 
 def look_up_backlog(spark: SparkSession, copy: str, ordered_before: date) -> DataFrame:
     """The orders from before a date that are still unshipped, from the copy of those alone."""
-    backlog = StoredTable(spark, copy).read().where(F.col("order_date") < ordered_before)
+    backlog = _by_date(spark, copy).find(range(ordered_before.year + 1), F.col("order_date") < ordered_before)
     return backlog.select("order_id", "store_id", "order_status", "order_date")
 
 

@@ -1,22 +1,32 @@
 """Copies of a table arranged so that a scan can skip most of it: what an index is to a database.
 
-Each file of a sorted copy covers one narrow range of the sort keys, and Parquet records the range of
-every row group and page. A filter on the leading key therefore reads only the parts that can match.
+A copy is cut into a few coarse folders, of which a lookup lists only those it needs. Inside them
+the rows are sorted, and Parquet records the range of every row group and page, so a filter on the
+leading sort key reads only the parts that can match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import Spread, StoredTable
 
 
-def write_sorted_copy(rows: DataFrame, path: str, keys: Sequence[str]) -> StoredTable:
-    """Store the rows sorted by ``keys``.
+class SortedCopy:
+    def __init__(self, spark: SparkSession, path: str, folder_column: str):
+        self._folder_column = folder_column
+        self._table = StoredTable(spark, path, partition_by=folder_column, spread=Spread.AS_IS)
 
-    End the keys with a unique column. The ranges can then cut through a hot value of the leading
-    key, which a folder or bucket per value would leave to a single task.
-    """
-    copy = StoredTable(rows.sparkSession, path)
-    copy.replace(rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
-    return copy
+    def write(self, rows: DataFrame, folder: Column, keys: Sequence[str]) -> None:
+        """Store the rows in folders by the value of ``folder``, sorted by ``keys``.
+
+        End the keys with a unique column. The sort can then cut through a hot value of the leading
+        key, which a bucket per value would leave to a single task.
+        """
+        order = [self._folder_column, *keys]
+        filed = rows.withColumn(self._folder_column, folder)
+        self._table.replace(filed.repartitionByRange(*order).sortWithinPartitions(*order))
+
+    def find(self, folders: Iterable, condition: Column) -> DataFrame:
+        """The rows in the given folders that meet the condition."""
+        return self._table.read_partitions(folders).where(condition).drop(self._folder_column)

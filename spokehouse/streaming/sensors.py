@@ -181,16 +181,24 @@ STREAM_LATE_READINGS_SQL = f"""
 
 
 def count_district_messages(
-    spark: SparkSession, source: str, warehouse: str, delay: str = "1 hour", every: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    delay: str = "1 hour",
+    state_partitions: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Count messages per district and hour in Spark's own state, and return the hours closed so far.
 
     This is the cheap counterpart of ``HourlyCounts``, for dashboards. An hour is written once the
     newest event time has passed it by ``delay``. What comes for it after that is dropped, and only
-    the number of such messages is logged.
+    the number of such messages is logged. The first run fixes ``state_partitions``, one per core
+    by default, for good.
     """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
     counts = (
-        usable(SENSORS.decode(read_topic(spark, source, SENSORS.name)))
+        usable(SENSORS.decode(read_topic(session, source, SENSORS.name)))
         .withWatermark("ts", delay)
         .dropDuplicates([*POSITION, "ts"])
         .groupBy("district", F.window("ts", "1 hour"))

@@ -261,7 +261,17 @@ def test_a_date_range_can_skip_most_files_of_the_sorted_copy(spark, sample_dir,
     first, last = date(2018, 1, 1), date(2018, 3, 31)
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000}):
         layouts.arrange_by_date(read_table(spark, sample_dir, "retail_orders"), folder)
-        assert "GreaterThanOrEqual(order_date" in final_plan(layouts.look_up_dates(spark, folder, first, last))
+        found = layouts.look_up_dates(spark, folder, first, last)
+        assert "GreaterThanOrEqual(order_date" in final_plan(found)
+    assert all("/order_year=2018/" in path for path in found.inputFiles())
     dates = [pq.read_table(file)["order_date"].to_pylist() for file in Path(folder).rglob("*.parquet")]
-    assert len(dates) == 8 and all(in_file == sorted(in_file) for in_file in dates)
+    assert len(dates) >= 8 and all(in_file == sorted(in_file) for in_file in dates)
     assert sum(in_file[0] <= last and in_file[-1] >= first for in_file in dates) <= 2
+
+
+def test_a_brand_lookup_opens_one_folder(spark, sample_dir, folder):
+    products = read_table(spark, sample_dir, "products")
+    layouts.arrange_by_brand(products, folder)
+    copy = StoredTable(spark, folder)
+    assert copy.read().count() == products.count() and len(copy.folders()) > 10
+    assert len({path.rpartition("/")[0] for path in layouts.look_up_brand(spark, folder, 3).inputFiles()}) == 1
