@@ -40,8 +40,8 @@ from spokehouse.registry import queries_in
 from spokehouse.session import build_session
 from spokehouse.sources.database import Database
 from spokehouse.sources.formats import FORMATS
+from spokehouse.sources.keyed import read_rows
 from spokehouse.sources.landing import LandingZone
-from spokehouse.sources.stored import StoredTable
 from spokehouse.streaming import arrivals, change_capture, prices, sensors, ticks
 
 JOBS = (
@@ -57,6 +57,7 @@ JOBS = (
     layouts.arrange_unshipped,
     layouts.look_up_backlog,
     maintenance.store_table,
+    maintenance.compact_table,
     maintenance.mark_down_products,
     maintenance.purge_orders,
     maintenance.truncate_orders,
@@ -97,14 +98,8 @@ JOBS = (
     arrivals.react_to_arrivals,
 )
 
-
-def _read_rows(spark: SparkSession, path: str) -> DataFrame:
-    stored = StoredTable(spark, path)
-    return stored.read() if stored.exists() else spark.read.parquet(path)
-
-
 # Parameters that are given by address and opened once there is a session.
-_OPENERS = {DataFrame: _read_rows, LandingZone: LandingZone, Database: Database}
+_OPENERS = {DataFrame: read_rows, LandingZone: LandingZone, Database: Database}
 _HINTS = {
     DataFrame: "a Parquet path or a stored table",
     LandingZone: "the root folder of a landing zone",

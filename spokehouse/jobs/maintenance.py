@@ -10,7 +10,7 @@ from spokehouse.functions.dates import days_between, in_month
 from spokehouse.operators.constraints import Check, ConstraintViolation, failed, passed, with_broken_rule
 from spokehouse.operators.dedupe import earliest_per_key
 from spokehouse.operators.modify import delete_rows, merge_rows, update_rows
-from spokehouse.operators.sales import SOLD_LINES_SQL, units_sold
+from spokehouse.operators.sales import SOLD_LINES_SQL, lines_in_span, units_sold
 from spokehouse.plans.materialize import cached, work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.catalog import add_columns, create_table, reshape_table
@@ -26,6 +26,13 @@ def store_table(rows: DataFrame, table: str) -> None:
     StoredTable(rows.sparkSession, table).replace(rows)
 
 
+def compact_table(spark: SparkSession, table: str) -> list[str]:
+    """Merge the small files of a stored table, and return the folders that it no longer uses."""
+    stored = StoredTable(spark, table)
+    stored.compact()
+    return stored.unused_folders()
+
+
 def _working_copy(rows: DataFrame, label: str) -> str:
     table = work_folder(rows.sparkSession, label)
     store_table(rows, table)
@@ -113,7 +120,8 @@ def merge_month_of_sales(orders: DataFrame, lines: DataFrame, table: str, month:
     stocks = StoredTable(orders.sparkSession, table)
     target = stocks.read().select("store_id", "product_id", F.col("quantity").cast("bigint"))
     left = F.col("target.quantity") - F.col("source.units")
-    with cached(units_sold(orders.where(in_month("order_date", month)), lines)) as sold:
+    orders = orders.where(in_month("order_date", month))
+    with cached(units_sold(orders, lines_in_span(orders, lines))) as sold:
         merged = merge_rows(
             target,
             sold,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_of
 from spokehouse.functions.money import net_revenue
-from spokehouse.operators.sales import SOLD_LINES_SQL, sold_lines
+from spokehouse.operators.sales import SOLD_LINES_SQL, lines_in_span, sold_lines
 from spokehouse.plans.materialize import work_folder
 from spokehouse.sources.catalog import register
 from spokehouse.sources.stored import StoredTable
@@ -27,37 +27,32 @@ def refresh_revenue_summary(
     their order, so they are read only for the months that have changed.
     """
     summary = summary_table(orders.sparkSession, table)
-    digest = F.bit_xor(F.xxhash64("order_id", "store_id", "order_date"))
-    months = (
-        orders.groupBy(month_of("order_date").alias("month"))
-        .agg(
-            F.concat_ws(":", F.count("*"), digest).alias("fingerprint"),
-            F.min("order_id").alias("first_order"),
-            F.max("order_id").alias("last_order"),
-        )
-        .collect()
-    )
-    fingerprints = {str(row.month): row.fingerprint for row in months}
-    known = summary.properties.get("fingerprints", {})
-    stale = sorted(date.fromisoformat(m) for m in fingerprints | known if fingerprints.get(m) != known.get(m))
-
-    if stale or not summary.exists():
-        # Order ids mostly rise with time, so their range lets both scans skip the other months.
-        changed = [row for row in months if row.month in stale]
-        in_id_range = F.col("order_id").between(
-            min((row.first_order for row in changed), default=None),
-            max((row.last_order for row in changed), default=None),
-        )
-        rows = (
-            sold_lines(orders.where(month_of("order_date").isin(stale)), lines.where(in_id_range))
-            .groupBy(month_of("order_date").alias("month"), "store_id", "product_id")
-            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), net_revenue().alias("net_revenue"))
-        )
+    fingerprints, known = _fingerprints(orders), summary.properties.get("fingerprints", {})
+    months = sorted(fingerprints | known)
+    stale = [date.fromisoformat(month) for month in months if fingerprints.get(month) != known.get(month)]
+    if not summary.exists():
+        summary.replace(_summarize(orders, lines), properties={"fingerprints": fingerprints})
+    elif stale:
+        concerned = orders.where((F.col("order_date") >= stale[0]) & month_of("order_date").isin(stale))
+        rows = _summarize(concerned, lines_in_span(concerned, lines))
         summary.replace_partitions(stale, rows, properties={"fingerprints": fingerprints})
     register(summary, name)
     return stale
 
 
+def _fingerprints(orders: DataFrame) -> dict[str, str]:
+    digest = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("order_id", "store_id", "order_date")))
+    return dict(orders.groupBy(month_of("order_date").cast("string")).agg(digest).collect())
+
+
+def _summarize(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return (
+        sold_lines(orders, lines)
+        .groupBy(month_of("order_date").alias("month"), "store_id", "product_id")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), net_revenue().alias("net_revenue"))
+    )
+
+
 def revenue_summary_refresh(
     spark: SparkSession, data_dir: str, first_built_before: date = date(2019, 12, 15)
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.dedupe import latest_per_key
-from spokehouse.operators.joins import side_by_side
+from spokehouse.operators.joins import join_groups, side_by_side
 from spokehouse.operators.running import KeyOrder, next_value, previous_value, running_sum
 
 
@@ -19,14 +19,8 @@ def is_delete() -> Column:
     return F.col("op") == "D"
 
 
-def as_first_changes(table: DataFrame) -> DataFrame:
-    """A table's rows as inserts that come before every real change: their sequence and time are null."""
-    return table.select(
-        "*",
-        F.lit(None).cast("bigint").alias("change_seq"),
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit("I").alias("op"),
-    )
+def _null(type_name: str) -> Column:
+    return F.lit(None).cast(type_name)
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -45,62 +39,94 @@ def as_current_rows(changes: DataFrame, key: str, attributes: Sequence[str]) ->
     return changes.select(key, *values, is_delete().alias("is_deleted"), F.col("change_seq").alias("last_seq"))
 
 
-def build_history(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """The type 2 versions that follow from all changes of some keys.
+def first_current_rows(table: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The type 1 rows of a table that has not changed yet. A null ``last_seq`` loses to every change."""
+    return table.select(key, *attributes, F.lit(False).alias("is_deleted"), _null("bigint").alias("last_seq"))
 
-    A change counts only if it alters the tracked columns or the row's presence, so repeats do not.
-    Returns ``version_no``, the tracked columns, ``valid_from``, ``valid_to`` and ``is_current``.
+
+def first_versions(table: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The type 2 history of a table that has not changed yet: one open version per row, valid since ever.
+
+    ``opened_seq`` and ``closed_seq`` name the changes between which a version holds.
     """
-    states = changes.select(
+    return table.select(
         key,
-        "change_seq",
-        "changed_at",
-        F.when(~is_delete(), F.struct(*tracked)).alias("_state"),
-        (~is_delete()).cast("bigint").alias("_opens"),
+        F.lit(1).cast("bigint").alias("version_no"),
+        *tracked,
+        _null("timestamp").alias("valid_from"),
+        _null("timestamp").alias("valid_to"),
+        _null("bigint").alias("opened_seq"),
+        _null("bigint").alias("closed_seq"),
     )
-    versions = (
+
+
+def states_to_replay(
+    history: DataFrame, log: DataFrame, arrived: DataFrame, key: str, tracked: Sequence[str]
+) -> DataFrame:
+    """The part of each key's past that the ``arrived`` changes, which are in ``log`` too, can affect.
+
+    A late change can split a version, or give effect to a later change that had none. So the part
+    starts with the key's last version before its earliest new change, and has all logged changes
+    from there on. ``state`` is null while the row is deleted; ``versions`` counts those a row stands for.
+    """
+    first_seq, state = F.col("_first_seq"), F.struct(*tracked)
+    starts = arrived.groupBy(key).agg(F.min("change_seq").alias("_first_seq"))
+
+    earlier = join_groups(history, starts, [key]).where(~(F.col("opened_seq") >= first_seq).eqNullSafe(True))
+    was_deleted = (F.col("closed_seq") < first_seq).eqNullSafe(True)
+    before = latest_per_key(earlier, [key], ["version_no"]).select(
+        key, "opened_seq", "valid_from", F.when(~was_deleted, state), "version_no"
+    )
+
+    recent_log = log.where(F.col("change_seq") >= arrived.agg(F.min("change_seq")).scalar())
+    since = (
+        join_groups(recent_log, starts, [key])
+        .where(F.col("change_seq") >= first_seq)
+        .select(key, "change_seq", "changed_at", F.when(~is_delete(), state), (~is_delete()).cast("bigint"))
+    )
+    return before.union(since).toDF(key, "change_seq", "changed_at", "state", "versions")
+
+
+def versions_of(states: DataFrame, key: str) -> DataFrame:
+    """The versions that follow from ``states_to_replay``. A change that alters nothing makes none."""
+    state = F.col("state")
+    carries_count = state.isNull() & (F.col("versions") > 0)
+    turns = (
         KeyOrder.of(states, [key], ["change_seq"])
-        .with_columns(_before=previous_value("_state"))
-        .where(~F.col("_state").eqNullSafe(F.col("_before")))
-        .with_columns(version_no=running_sum("_opens"), valid_to=next_value("changed_at"))
-        .rows.where(F.col("_opens") == 1)
+        .with_columns(before=previous_value("state"))
+        .where(~state.eqNullSafe(F.col("before")) | carries_count)
+        .with_columns(
+            version_no=running_sum("versions"), valid_to=next_value("changed_at"), closed_seq=next_value("change_seq")
+        )
     )
-    return versions.select(
+    return turns.rows.where(state.isNotNull()).select(
         key,
         "version_no",
-        "_state.*",
+        "state.*",
         F.col("changed_at").alias("valid_from"),
         "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("change_seq").alias("opened_seq"),
+        "closed_seq",
     )
 
 
-def first_versions(table: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """The history of a table that has not changed yet: one open version per row, valid since ever."""
-    unbounded = F.lit(None).cast("timestamp")
-    return table.select(
-        key,
-        F.lit(1).cast("bigint").alias("version_no"),
-        *tracked,
-        unbounded.alias("valid_from"),
-        unbounded.alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
+def snapshot_versions(extract: DataFrame, key: str, tracked: Sequence[str], taken_on: date) -> DataFrame:
+    """Each row of a whole extract as a version that opens on the extract's date."""
+    return extract.select(key, F.lit(taken_on).alias("valid_from"), _null("date").alias("valid_to"), *tracked)
 
 
 def compare_snapshot(
     open_versions: DataFrame, extract: DataFrame, key: str, tracked: Sequence[str], taken_on: date
 ) -> DataFrame:
     """What becomes of the open versions after a whole extract: those kept, closed and newly opened."""
-    today, never = F.lit(taken_on), F.lit(None).cast("date")
-    fresh = extract.select(key, today.alias("valid_from"), never.alias("valid_to"), *tracked)
+    fresh = snapshot_versions(extract, key, tracked, taken_on)
     old, new = F.col("old"), F.col("new")
 
     def state(side: Column) -> Column:
         return F.when(side.isNotNull(), F.struct(*(side[name].alias(name) for name in tracked)))
 
     versions = F.when(state(old).eqNullSafe(state(new)), F.array(old)).otherwise(
-        F.array(old.withField("valid_to", today), new)
+        F.array(old.withField("valid_to", F.lit(taken_on)), new)
     )
     pairs = side_by_side([key], old=open_versions.select(*fresh.columns), new=fresh)
     return pairs.select(F.explode(versions).alias("_version")).dropna().select("_version.*")

@@ -34,6 +34,16 @@ def sold_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id")
 
 
+def lines_in_span(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines from the least to the greatest id of the given orders: a cheap filter before a join.
+
+    Ids mostly rise with time, so for the orders of one period this keeps the lines of other
+    periods out of the shuffle, and lets the scan skip most of them.
+    """
+    first, last = (orders.agg(end("order_id")).scalar() for end in (F.min, F.max))
+    return lines.where(F.col("order_id").between(first, last))
+
+
 def units_sold(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``units`` of each product that each store has sold, less returns."""
     return sold_lines(orders, lines).groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units"))

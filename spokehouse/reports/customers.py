@@ -9,6 +9,7 @@ from spokehouse.functions.dates import in_year
 from spokehouse.functions.text import full_name
 from spokehouse.operators.dedupe import later_copies
 from spokehouse.operators.joins import join_groups, with_match, without_match
+from spokehouse.operators.sales import lines_in_span, sold_lines
 from spokehouse.reports.products import MOUNTAIN_BIKES, ROAD_BIKES
 from spokehouse.sources.tables import read_table, read_tables
 
@@ -140,8 +141,8 @@ def lapsed_bike_buyers(
         spark, data_dir, "retail_customers", "retail_orders", "order_items", "products"
     )
     bikes = products.where(F.col("category_name").isin(*categories))
-    bike_lines = lines.join(bikes, "product_id", "semi")
-    purchases = bike_lines.join(orders.where(in_year("order_date", year)), "order_id")
+    that_year = orders.where(in_year("order_date", year))
+    purchases = sold_lines(that_year, lines_in_span(that_year, lines).join(bikes, "product_id", "semi"))
     buyers = with_match(customers, purchases, "customer_id")
     lapsed = without_match(buyers, orders.where(in_year("order_date", year + 1)), "customer_id")
     return lapsed.select("customer_id", "first_name", "last_name", "email")

@@ -48,9 +48,9 @@ def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "retail_customers", "retail_orders", "order_items", "products"
     )
     named_orders = orders.join(customers.select("customer_id", full_name().alias("full_name")), "customer_id")
+    named_lines = lines.join(products.select("product_id", "product_name"), "product_id")
     return (
-        sold_lines(named_orders, lines)
-        .join(products.select("product_id", "product_name"), "product_id")
+        sold_lines(named_orders, named_lines)
         .select("order_id", "item_id", "full_name", "order_date", "product_name", "list_price")
         .orderBy("order_date", "full_name", "order_id", "item_id")
     )

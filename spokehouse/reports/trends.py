@@ -12,14 +12,15 @@ from spokehouse.functions.dates import in_year, month_of
 from spokehouse.functions.money import MONEY, REVENUE, line_amount, mean_of, net_revenue
 from spokehouse.operators.postings import CURRENT_POSTINGS_SQL, current_postings
 from spokehouse.operators.ranking import top_per_group
-from spokehouse.operators.sales import SOLD_LINES_SQL, sold_lines, valued_orders
+from spokehouse.operators.sales import SOLD_LINES_SQL, lines_in_span, sold_lines, valued_orders
 from spokehouse.sources.tables import read_table, read_tables
 
 
 def monthly_revenue_change(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
     """Net sales in each month of ``year``, 0 if it had none, and the change from the month before."""
     orders, lines = read_tables(spark, data_dir, "retail_orders", "order_items")
-    sales = sold_lines(orders.where(in_year("order_date", year)), lines).select(
+    orders = orders.where(in_year("order_date", year))
+    sales = sold_lines(orders, lines_in_span(orders, lines)).select(
         month_of("order_date").alias("month"), line_amount().alias("amount")
     )
     every_month = spark.range(1, 13, 1, 1).select(F.make_date(F.lit(year), "id", F.lit(1)), F.lit(0))
@@ -131,10 +132,11 @@ def top_trend_products(
         raise ValueError("A trend needs at least two days")
     orders, lines = read_tables(spark, data_dir, "retail_orders", "order_items")
     first_day = last_day - timedelta(days - 1)
+    orders = orders.where(F.col("order_date").between(first_day, last_day))
     half_days_from_middle = 2 * F.datediff("order_date", F.lit(first_day)) - (days - 1)
     steepest_first = [F.desc("moment"), "product_id"]
     steepest = (
-        sold_lines(orders.where(F.col("order_date").between(first_day, last_day)), lines)
+        sold_lines(orders, lines_in_span(orders, lines))
         .groupBy("product_id")
         .agg(F.sum(line_amount() * half_days_from_middle).alias("moment"))
         .where(F.col("moment") > 0)

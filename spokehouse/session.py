@@ -21,6 +21,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Spark's defaults suit large inputs. On one machine they would leave a few megabytes to a single core.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session."""
@@ -36,11 +44,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a prepared session. Without ``master``, the one given to spark-submit is used."""
+    defaults = SINGLE_MACHINE_SETTINGS if master and master.startswith("local") else {}
     builder = (
         SparkSession.builder.appName("spokehouse")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
+        .config(map={**defaults, **(settings or {})})
     )
     if master:
         builder = builder.master(master)

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.changes import (
     as_current_rows,
-    as_first_changes,
-    build_history,
     compare_snapshot,
+    first_current_rows,
     first_versions,
+    snapshot_versions,
+    states_to_replay,
+    versions_of,
 )
 from spokehouse.operators.constraints import Unique, require
 from spokehouse.operators.dedupe import latest_per_key
-from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import cached
-from spokehouse.plans.parallel import together
 from spokehouse.sources.keyed import KeyedTable
 from spokehouse.sources.stored import Spread, StoredTable
 
@@ -30,12 +30,12 @@ class CurrentDimension:
         self.table = KeyedTable(spark, path, [key])
 
     def start(self, rows: DataFrame) -> None:
-        self.table.start(as_current_rows(as_first_changes(rows), self.key, self.attributes))
+        self.table.start(first_current_rows(rows, self.key, self.attributes))
 
     def apply(self, changes: DataFrame, batch: str | None = None) -> None:
         changed = changes.select(self.key).distinct()
         candidates = self.table.lookup(changed).unionByName(as_current_rows(changes, self.key, self.attributes))
-        self.table.replace_groups(changed, latest_per_key(candidates, [self.key], ["last_seq"]), batch)
+        self.table.put(latest_per_key(candidates, [self.key], ["last_seq"]), batch, changed)
 
     def read(self) -> DataFrame:
         """All rows, tombstones included."""
@@ -48,33 +48,31 @@ class CurrentDimension:
 class HistoryDimension:
     """Type 2: every version of every key, beside the log of changes that the versions follow from.
 
-    A late change can split a version, or give effect to a later change that had none. The versions
-    alone cannot show that, so those of the keys in a batch are derived afresh from the log.
+    Batches may come in any order. Each rewrites only the versions from its own changes onward.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, tracked: Sequence[str]):
-        self.spark, self.key, self.tracked = spark, key, tracked
+        self.key, self.tracked = key, tracked
         self.log = StoredTable(spark, f"{path}/changes")
-        self.table = KeyedTable(spark, f"{path}/history", [key])
+        self.table = KeyedTable(spark, f"{path}/history", [key, "version_no"])
 
     def start(self, rows: DataFrame) -> None:
-        together(
-            self.spark,
-            lambda: self.log.append(as_first_changes(rows), batch="starting-rows"),
-            lambda: self.table.start(first_versions(rows, self.key, self.tracked)),
-        )
+        self.table.start(first_versions(rows, self.key, self.tracked))
 
     def record(self, changes: DataFrame, batch: str) -> DataFrame:
         """Add a batch to the log, without its exact repeats, and return it as logged."""
-        self.log.append(changes.select(*self.log.schema.names).distinct(), batch)
+        self.log.append(changes.distinct(), batch)
         return self.log.read_batch(batch)
 
     def repair(self, batch: str) -> None:
-        """Bring the versions up to date with a batch in the log."""
-        changed = self.log.read_batch(batch).select(self.key).distinct()
-        log = self.log.read().select(self.key, *self.tracked, "change_seq", "changed_at", "op")
-        with cached(join_groups(log, changed, [self.key], "semi")) as their_changes:
-            self.table.replace_groups(changed, build_history(their_changes, self.key, self.tracked), batch)
+        """Bring the versions up to date with a batch in the log.
+
+        One more change never lowers a key's number of versions, so no stored version has to be deleted.
+        """
+        arrived = self.log.read_batch(batch)
+        with cached(states_to_replay(self.table.read(), self.log.read(), arrived, self.key, self.tracked)) as states:
+            with cached(versions_of(states, self.key)) as versions:
+                self.table.put(versions, batch)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         self.record(changes, batch)
@@ -84,7 +82,7 @@ class HistoryDimension:
         require(self.read().where("is_current"), [Unique("one_open_version", [self.key])])
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("opened_seq", "closed_seq").withColumn("is_current", F.col("valid_to").isNull())
 
 
 class SnapshotDimension:
@@ -101,8 +99,7 @@ class SnapshotDimension:
         """Take in one extract. One of a date seen before changes nothing; any other old one is refused."""
         batch, seen = taken_on.isoformat(), self.table.batches
         if not seen:
-            dates = F.lit(taken_on).alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
-            self.table.replace(extract.select(self.key, *dates, *self.tracked), batch)
+            self.table.replace(snapshot_versions(extract, self.key, self.tracked, taken_on), batch)
         elif batch > seen[-1]:
             versions = compare_snapshot(self.table.read_partitions([None]), extract, self.key, self.tracked, taken_on)
             self.table.replace_partitions([None, taken_on], versions, batch)

@@ -14,10 +14,10 @@ BASE, RECENT = "base", "recent"
 
 
 class KeyedTable:
-    """Rows in groups of one key, where a batch replaces whole groups.
+    """One row per key, where a batch adds rows or replaces them.
 
     Changed keys are scattered over a dimension, so no partitioning would confine a batch to a few
-    files. Instead the groups changed lately lie in a small recent layer that hides their rows in
+    files. Instead the rows changed lately lie in a small recent layer that hides their keys in
     the base layer. The two are folded together once the recent one exceeds ``fold_at`` of the base.
     """
 
@@ -29,18 +29,19 @@ class KeyedTable:
     def start(self, rows: DataFrame) -> None:
         """Store the first rows. A table that has been started before is left as it is."""
         if not self.stored.exists():
-            self.stored.replace(rows.withColumn(LAYER, F.lit(BASE)))
+            self.stored.replace(rows.withColumn(LAYER, F.lit(BASE)), properties={"keys": self.keys})
 
     def read(self) -> DataFrame:
         return self._overlay(self._layer(BASE), self._layer(RECENT))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The groups of the keys in ``wanted``."""
+        """The rows of the keys in ``wanted``."""
         base, recent = (join_groups(self._layer(name), wanted, self.keys, "semi") for name in (BASE, RECENT))
         return self._overlay(base, recent)
 
-    def replace_groups(self, changed: DataFrame, rows: DataFrame, batch: str | None = None) -> None:
-        """Put ``rows`` in the place of the groups of the keys in ``changed``, all or nothing."""
+    def put(self, rows: DataFrame, batch: str | None = None, their_keys: DataFrame | None = None) -> None:
+        """Add or replace rows, all or nothing. Give ``their_keys`` if these are cheaper to compute alone."""
+        changed = rows.select(*self.keys) if their_keys is None else their_keys
         fold = self._size(RECENT) > self.fold_at * self._size(BASE)
         before = self.read() if fold else self._layer(RECENT)
         after = join_groups(before, changed, self.keys, "anti").unionByName(rows)
@@ -53,9 +54,17 @@ class KeyedTable:
         return self.stored.read_partitions([name]).drop(LAYER)
 
     def _overlay(self, base: DataFrame, recent: DataFrame) -> DataFrame:
-        hidden = recent.select(*self.keys).distinct()
-        return join_groups(base, hidden, self.keys, "anti").unionByName(recent)
+        return join_groups(base, recent, self.keys, "anti").unionByName(recent)
 
     def _size(self, name: str) -> int:
         folders = (path for path in self.stored.folders() if path.endswith(f"/{LAYER}={name}"))
         return sum(Folder(self.stored.spark, path).size() for path in folders)
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows at a path, be it a keyed table, another stored table or plain Parquet."""
+    stored = StoredTable(spark, path)
+    if not stored.exists():
+        return spark.read.parquet(path)
+    keys = stored.properties.get("keys")
+    return KeyedTable(spark, path, keys).read() if keys else stored.read()

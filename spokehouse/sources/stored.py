@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.sources.folders import Folder
-from spokehouse.sources.formats import PARQUET, FileFormat
+from spokehouse.sources.formats import FORMATS, PARQUET, FileFormat
 from spokehouse.sources.literals import no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -48,6 +48,7 @@ class Spread(Enum):
 class _Version:
     number: int = 0
     schema: dict | None = None
+    layout: dict[str, str | None] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, str] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
@@ -66,7 +67,8 @@ class StoredTable:
 
     A write may be given a ``batch`` name. The table remembers it and ignores any later write of
     that name, which is what makes retries, resumed runs and replayed micro-batches harmless.
-    ``properties`` are JSON values that are published together with the rows.
+    ``properties`` are JSON values that are published together with the rows. A table that exists
+    keeps the partitioning and file format of its first write.
     """
 
     def __init__(
@@ -80,13 +82,14 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
-        self.then_by = then_by
-        self.file_format = file_format
         self.spread = spread
         self._data = Folder(spark, Folder(spark, f"{path}/data").qualified_path)
         self._versions = Folder(spark, f"{path}/versions")
         self._seen = _Version()
+        declared = {"partition_by": partition_by, "then_by": then_by, "format": file_format.name}
+        self._layout = self._current().layout or declared
+        self.partition_by, self.then_by = self._layout["partition_by"], self._layout["then_by"]
+        self.file_format = FORMATS[self._layout["format"]]
 
     def _current(self) -> _Version:
         if self._versions.exists(_version_file(self._seen.number + 1)):
@@ -234,6 +237,7 @@ class StoredTable:
         current = self._current()
         self._add_version(
             schema=rows.schema.toNullable().jsonValue(),
+            layout=self._layout,
             folders=folders,
             batches=current.batches | ({} if batch is None else {batch: write}),
             properties=current.properties | dict(properties or {}),

@@ -25,7 +25,7 @@ from spokehouse.sources.checked import CheckedTable
 from spokehouse.sources.database import work_database
 from spokehouse.sources.files import WHOLE_FILE_SETTING, read_csv_records
 from spokehouse.sources.formats import FORMATS
-from spokehouse.sources.keyed import KeyedTable
+from spokehouse.sources.keyed import KeyedTable, read_rows
 from spokehouse.sources.landing import LandingZone, archived_files, restore_zone
 from spokehouse.sources.stored import StoredTable
 from spokehouse.sources.tables import SCHEMAS
@@ -68,6 +68,14 @@ def test_replacing_partitions_touches_no_others(spark, table, folder):
         stored.replace_partitions([TUESDAY], table("day date, n int", (MONDAY, 5)))
 
 
+def test_compaction_keeps_the_partitions(spark, table, folder):
+    stored = StoredTable(spark, folder, partition_by="day")
+    for n in range(2):
+        stored.append(table("day date, n int", (MONDAY, n), (TUESDAY, n)))
+    StoredTable(spark, folder).compact()
+    assert len(stored.folders()) == 2 and bag(stored.read_partitions([MONDAY])) == [(MONDAY, 0), (MONDAY, 1)]
+
+
 def test_rows_of_another_shape_are_not_appended(spark, table, folder):
     stored = StoredTable(spark, folder)
     stored.append(table("n int", (1,)))
@@ -89,13 +97,13 @@ def test_small_batches_do_not_rewrite_a_keyed_table(spark, table, folder):
     keyed = KeyedTable(spark, folder, ["id"])
     keyed.start(spark.range(20_000).withColumn("v", F.xxhash64("id")))
     (base,) = keyed.stored.folders()
-    keyed.replace_groups(table("id bigint", (1,), (2,)), table("id bigint, v bigint", (1, 0), (1, 1), (2, 0)))
-    keyed.replace_groups(table("id bigint", (1,)), table("id bigint, v bigint", (1, 5)))
+    keyed.put(table("id bigint, v bigint", (1, 0), (2, 0)))
+    keyed.put(table("id bigint, v bigint", (1, 5)))
     assert base in keyed.stored.folders()
     assert bag(keyed.lookup(table("id bigint", (1,), (2,)))) == [(1, 5), (2, 0)]
 
-    before = bag(keyed.read())
-    KeyedTable(spark, folder, ["id"], fold_at=0).replace_groups(table("id bigint"), table("id bigint, v bigint"))
+    before = bag(read_rows(spark, folder))
+    KeyedTable(spark, folder, ["id"], fold_at=0).put(table("id bigint, v bigint"))
     assert len(keyed.stored.folders()) == 1 and base not in keyed.stored.folders()
     assert bag(keyed.read()) == before and len(before) == 20_000
 

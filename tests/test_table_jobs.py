@@ -22,11 +22,12 @@ from spokehouse.jobs import (
     star,
     year_close,
 )
-from spokehouse.operators.changes import apply_changes, diff_tables
+from spokehouse.operators.changes import apply_changes, diff_tables, states_to_replay
 from spokehouse.operators.constraints import ConstraintViolation
+from spokehouse.sources.dimensions import HistoryDimension
 from spokehouse.sources.stored import StoredTable
 from spokehouse.sources.tables import CUSTOMER_ATTRIBUTES, SCHEMAS, read_table
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import instant, write_tables
 from tests.expected import assert_matches_sql
 from tests.helpers import bag, final_plan, settings, stopped_at
 
@@ -150,6 +151,23 @@ def test_dimensions_do_not_depend_on_how_changes_are_batched(spark, source, awkw
     assert_matches_sql(history.toArrow(), customer_history.CUSTOMER_SCD2_SQL, awkward_dir)
 
 
+def test_a_late_change_replays_only_what_follows_it(table, folder):
+    def changes(*steps):
+        rows = ((1, seq, instant(2020, 1, seq), "D" if city is None else "U", city) for seq, city in steps)
+        return table("id bigint, change_seq bigint, changed_at timestamp, op string, city string", *rows)
+
+    late = changes((7, "E"))
+    history = HistoryDimension(late.sparkSession, folder, "id", ["city"])
+    history.start(table("id bigint, city string", (1, "A")))
+    history.apply(changes((1, "B"), (2, "C"), (3, None)), "first")
+    history.apply(changes((5, "C"), (8, "C")), "second")
+    history.record(late, "late")
+    assert states_to_replay(history.table.read(), history.log.read(), late, "id", ["city"]).count() == 3
+    history.repair("late")
+    versions = history.read().select("version_no", "city", F.day("valid_from"), F.day("valid_to"))
+    assert bag(versions)[2:] == [(3, "C", 2, 3), (4, "C", 5, 7), (5, "E", 7, 8), (6, "C", 8, None)]
+
+
 def test_a_repeated_snapshot_changes_nothing_and_an_older_one_is_refused(source, folder):
     customers = source("retail_customers")
     customer_history.snapshot_addresses(customers, folder, date(2020, 1, 1))
