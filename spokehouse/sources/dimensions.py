@@ -70,9 +70,9 @@ class HistoryDimension:
         One more change never lowers a key's number of versions, so no stored version has to be deleted.
         """
         arrived = self.log.read_batch(batch)
-        with cached(states_to_replay(self.table.read(), self.log.read(), arrived, self.key, self.tracked)) as states:
-            with cached(versions_of(states, self.key)) as versions:
-                self.table.put(versions, batch)
+        affected = states_to_replay(self.table.read(), self.log.read(), arrived, self.key, self.tracked)
+        with cached(affected) as states, cached(versions_of(states, self.key)) as versions:
+            self.table.put(versions, batch)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         self.record(changes, batch)
