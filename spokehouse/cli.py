@@ -76,6 +76,7 @@ JOBS = (
     banking.build_banking_marts,
     banking.store_daily_totals,
     banking.backfill_daily_totals,
+    bulk_load.stage_files,
     bulk_load.load_staged_files,
     discovery.crawl_csv,
     discovery.crawl_json,
@@ -99,7 +100,7 @@ JOBS = (
 )
 
 # Parameters that are given by address and opened once there is a session.
-_OPENERS = {DataFrame: read_rows, LandingZone: LandingZone, Database: Database}
+_OPENERS = {DataFrame: read_rows, LandingZone: LandingZone, Database: Database.at}
 _HINTS = {
     DataFrame: "a Parquet path or a stored table",
     LandingZone: "the root folder of a landing zone",
@@ -133,6 +134,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, k
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job and report, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="spokehouse", description="Run a job or a report.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--save", help="write the whole result to this new folder instead of showing its start")

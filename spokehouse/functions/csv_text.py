@@ -28,6 +28,7 @@ _SPELLINGS = {
 
 
 def is_spelt(text: Column, pattern: str) -> Column:
+    """Whether all of the text matches the regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 

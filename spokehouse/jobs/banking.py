@@ -53,6 +53,7 @@ class BankingWarehouse:
         self.mart = StoredTable(spark, f"{warehouse}/marts/account_days")
 
     def load_raw(self, postings: DataFrame, customers: DataFrame, run: str) -> None:
+        """Copy both sources unchanged."""
         together(
             self.spark,
             lambda: self.raw_transactions.replace(postings, run),
@@ -60,6 +61,7 @@ class BankingWarehouse:
         )
 
     def stage(self, run: str) -> None:
+        """Keep the valid latest row of each transaction, quarantine the others and tidy the customers."""
         current = current_postings(self.raw_transactions.read().drop("memo"))
         tidied = {name: tidy(F.col(name)) for name in CUSTOMER_ATTRIBUTES}
         with cached(with_broken_rule(current, VALID_TRANSACTION)) as judged:
@@ -101,13 +103,15 @@ def account_days(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
     so_far = Window.partitionBy("account_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        transactions.join(customers, F.col("user_id") == F.col("customer_id"), "left")
+        transactions.groupBy("account_id", "transaction_date", "user_id")
+        .agg(F.count("*").alias("count"), total("credit").alias("credits"), total("debit").alias("debits"))
+        .join(customers, F.col("user_id") == F.col("customer_id"), "left")
         .groupBy("account_id", "transaction_date")
         .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(F.col("customer_id").isNull()).alias("unowned"),
-            total("credit").alias("credits"),
-            total("debit").alias("debits"),
+            F.sum("count").alias("transactions"),
+            F.sum(F.when(F.col("customer_id").isNull(), F.col("count")).otherwise(0)).alias("unowned"),
+            F.sum("credits").alias("credits"),
+            F.sum("debits").alias("debits"),
         )
         .withColumn("net_flow", F.col("credits") - F.col("debits"))
         .withColumn("balance", F.sum("net_flow").over(so_far))

@@ -24,6 +24,8 @@ class BadRecord(Exception):
 
 
 class BulkLoader:
+    """The typed table of each feed, the quarantine and the history, which has a row per file."""
+
     def __init__(self, zone: LandingZone, warehouse: str, feeds: Sequence[str]):
         self.zone = zone
         self.tables = {feed: StoredTable(zone.spark, f"{warehouse}/{feed}") for feed in feeds}
@@ -58,6 +60,11 @@ def _file_outcomes(arrivals: DataFrame, verdicts: DataFrame) -> DataFrame:
     return outcomes.fillna(0, ["loaded", "rejected"]).withColumn("status", status)
 
 
+def stage_files(archived: DataFrame, zone: LandingZone) -> None:
+    """Land the files of a table like ``landed_files`` in a zone, for this and the other file jobs."""
+    zone.land(archived)
+
+
 def load_staged_files(
     zone: LandingZone, warehouse: str, feeds: Sequence[str] = CSV_FEEDS, abort_on_error: bool = False
 ) -> DataFrame:

@@ -164,10 +164,16 @@ def add_ship_date_rule(spark: SparkSession, table: str, quarantine: str) -> None
         orders.add_rule(SHIP_DATE_RULE)
 
 
-def insert_orders(new_orders: DataFrame, table: str, quarantine: str, batch: str) -> None:
-    """Append the orders that pass the rules recorded with the table, and quarantine the others."""
+def insert_orders(new_orders: DataFrame, table: str, batch: str, quarantine: str | None = None) -> None:
+    """Append the orders that pass the rules recorded with the table, and quarantine the others.
+
+    Without a quarantine, one order that breaks a rule refuses them all.
+    """
     spark = new_orders.sparkSession
     orders = CheckedTable(StoredTable(spark, table))
+    if quarantine is None:
+        orders.insert_all(new_orders, batch)
+        return
     judged = orders.judge_each(new_orders, order="order_id")
     together(
         spark,
@@ -186,7 +192,7 @@ def ship_date_rule(spark: SparkSession, data_dir: str, added_on: date = date(201
     is_there = F.col("order_date") < added_on
     table, quarantine = _working_copy(orders.where(is_there), "orders"), work_folder(spark, "quarantine")
     add_ship_date_rule(spark, table, quarantine)
-    insert_orders(orders.where(~is_there), table, quarantine, batch="later-orders")
+    insert_orders(orders.where(~is_there), table, "later-orders", quarantine)
     days_early = days_between("shipped_date", "order_date").alias("days_early")
     return StoredTable(spark, quarantine).read().select("order_id", "order_date", "shipped_date", "stage", days_early)
 

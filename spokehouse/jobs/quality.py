@@ -43,6 +43,8 @@ RETAIL_RULES = {
 
 @dataclass(frozen=True)
 class QualityReport:
+    """The stored counts, and the failed rules as ``<table>.<rule>``."""
+
     rows: DataFrame
     failed_rules: list[str]
 

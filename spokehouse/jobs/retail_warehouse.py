@@ -30,6 +30,8 @@ from spokehouse.sources.tables import SCHEMAS, table_path
 
 @dataclass(frozen=True)
 class Declared:
+    """A warehouse table: its source, its primary key, and the rules under which a row is rejected."""
+
     source: str
     name: str
     key: Sequence[str]

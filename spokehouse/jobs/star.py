@@ -14,6 +14,8 @@ from spokehouse.sources.tables import read_tables
 
 
 class SalesStar:
+    """The stored tables of the star. The fact has one row per order line and lies in folders by month."""
+
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.products = StoredTable(spark, f"{warehouse}/dim_product")
@@ -23,6 +25,7 @@ class SalesStar:
         self.orphans = StoredTable(spark, f"{warehouse}/lines_without_order")
 
     def build(self, lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> None:
+        """Replace all tables side by side, and then check them."""
         together(
             self.spark,
             lambda: self.fact.replace(_fact_rows(lines, orders)),

@@ -53,10 +53,12 @@ class YearClose:
         """)
 
     def call(self, year: int) -> None:
+        """Run the procedure for one year. A year that fails its check is logged and raises nothing."""
         procedure = files(__package__).joinpath("close_year.sql").read_text()
         self.spark.sql(procedure, args={"year": year, "call_id": uuid.uuid4().hex, **self._names})
 
     def outcomes(self) -> DataFrame:
+        """The log row of the latest call of each year."""
         latest = self.spark.table(f"{self.namespace}.latest_calls")
         return latest.select("year", "status", "bad_orders", "stores", "net_revenue")
 

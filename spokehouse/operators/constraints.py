@@ -35,6 +35,8 @@ class Check:
 
 @dataclass(frozen=True)
 class NotNull:
+    """None of the columns is null."""
+
     name: str
     columns: Sequence[str]
 
@@ -115,6 +117,7 @@ def passed(judged: DataFrame) -> DataFrame:
 
 
 def failed(judged: DataFrame) -> DataFrame:
+    """The rows that have a ``broken_rule``."""
     return judged.where(F.col("broken_rule").isNotNull())
 
 

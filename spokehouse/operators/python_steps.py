@@ -22,6 +22,8 @@ _GROUPS_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class Step:
+    """A function on Arrow batches, and the DDL schema of what it returns."""
+
     function: Callable[[pa.RecordBatch], pa.RecordBatch]
     schema: str
 

@@ -56,9 +56,11 @@ class KeyOrder:
         return self._rows.drop(HOT, SLICE)
 
     def where(self, condition: Column) -> KeyOrder:
+        """Drop rows and keep the slices, so that later functions need no further shuffle."""
         return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **functions: Running) -> KeyOrder:
+        """Add a column for each function. Functions given together share one pass."""
         is_sliced = SLICE in self._rows.columns
         window = Window.partitionBy(*self.keys, *([SLICE, HOT] if is_sliced else [])).orderBy(*self.order)
         rows = self._rows.withColumns({name: part.own(window) for name, part in functions.items()})

@@ -18,15 +18,21 @@ _DOUBLE_DIGITS = 15
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction] = QUARTILES
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    frequency: str | None = None,
+    quantiles: Mapping[str, Fraction] = QUARTILES,
 ) -> DataFrame:
     """Per group: ``count``, ``mean``, sample ``stddev``, ``min``, exact quantiles and ``max``.
 
     Spark's exact percentile holds a group's values in one buffer. Here the values are counted, and
     a running count, split for large groups, tells which of them stand at the quantiles' positions.
+    ``frequency`` names a column that says how many rows each given row stands for.
     """
     number, copies, count = F.col(value), F.col("_copies"), F.col("_count")
-    counted = pin(rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+    tally = F.sum(frequency) if frequency else F.count("*")
+    counted = pin(rows.where(number.isNotNull()).groupBy(*keys, value).agg(tally.alias("_copies")))
     placed = (
         KeyOrder.of(counted.withColumn("_subtotal", number * copies), keys, [value])
         .with_columns(_through=running_sum("_copies"), _count=key_total("_copies"), _sum=key_total("_subtotal"))

@@ -13,6 +13,8 @@ from spokehouse.sources.stored import Spread, StoredTable
 
 
 class SortedCopy:
+    """A stored copy, whose folders are named by ``folder_column``."""
+
     def __init__(self, spark: SparkSession, path: str, folder_column: str):
         self._folder_column = folder_column
         self._table = StoredTable(spark, path, partition_by=folder_column, spread=Spread.AS_IS)

@@ -13,11 +13,14 @@ _SKETCH_BITS = 14
 
 
 def line_amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of line amounts in each category, with exact quartiles."""
+    """The distribution of line amounts in each category, with exact quartiles.
+
+    Equal lines are counted before the join, which leaves little of a dominant product.
+    """
     lines, products = read_tables(spark, data_dir, "order_items", "products")
-    amounts = lines.select("product_id", line_amount().alias("amount"))
+    amounts = lines.groupBy("product_id", line_amount().alias("amount")).count()
     categorized = amounts.join(products.select("product_id", "category_name"), "product_id", "left")
-    return describe(categorized, ["category_name"], "amount").select(
+    return describe(categorized, ["category_name"], "amount", frequency="count").select(
         "category_name",
         F.col("count").alias("lines"),
         F.col("mean").alias("mean_amount"),

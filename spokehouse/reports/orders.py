@@ -160,25 +160,27 @@ FREQUENT_CUSTOMERS_SQL = """
 
 
 def order_counts_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per store, per year and per city of a known customer, from one pass over the orders."""
+    """Orders per store, per year and per city of a known customer.
+
+    The orders are counted before they are repeated for the groupings or joined to their customer.
+    """
     orders, customers = read_tables(spark, data_dir, "retail_orders", "retail_customers")
-    homes = customers.select("customer_id", "city", F.lit(True).alias("is_known"))
-    # Counting the combinations first leaves few rows to be repeated for the three groupings.
-    combinations = (
-        orders.join(homes, "customer_id", "left")
-        .groupBy("store_id", F.year("order_date").alias("order_year"), "city", "is_known")
+    total = F.sum("count").alias("total_orders")
+    by_store_and_by_year = (
+        orders.groupBy("store_id", F.year("order_date").alias("order_year"))
         .count()
+        .groupingSets([["store_id"], ["order_year"]], "store_id", "order_year")
+        .agg(F.when(F.grouping("store_id") == 0, "store").otherwise("year").alias("dimension"), total)
     )
-    groupings = [["store_id"], ["order_year"], ["city", "is_known"]]
-    dimension = (
-        F.when(F.grouping("store_id") == 0, "store").when(F.grouping("order_year") == 0, "year").otherwise("city")
-    )
-    return (
-        combinations.groupingSets(groupings, "store_id", "order_year", "city", "is_known")
-        .agg(dimension.alias("dimension"), F.sum("count").alias("total_orders"))
-        .where((F.col("dimension") != "city") | F.col("is_known"))
-        .select("dimension", "store_id", "order_year", "city", "total_orders")
+    by_city = (
+        orders.groupBy("customer_id")
+        .count()
+        .join(customers, "customer_id")
+        .groupBy("city")
+        .agg(F.lit("city").alias("dimension"), total)
     )
+    counts = by_store_and_by_year.unionByName(by_city, allowMissingColumns=True)
+    return counts.select("dimension", "store_id", "order_year", "city", "total_orders")
 
 
 ORDER_COUNTS_BY_DIMENSION_SQL = """

@@ -193,20 +193,22 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and net revenue for every subset of year, store and customer state.
 
     ``rolled_up`` adds 4, 2 and 1 for those left out. An order falls in one group of each subset, so
-    plain counts of orders add up and no distinct count is needed.
+    plain counts of orders add up and no distinct count is needed. Orders are summed per customer
+    before the join, and per finest group before the cube.
     """
     orders, lines, customers = read_tables(spark, data_dir, "retail_orders", "order_items", "retail_customers")
     dimensions = ["year", "store_id", "state"]
-    measures = ["order_count", "net_revenue"]
+    sums = [F.sum(name).alias(name) for name in ("order_count", "net_revenue")]
     return (
         valued_orders(orders, lines)
+        .groupBy(F.year("order_date").alias("year"), "store_id", "customer_id")
+        .agg(F.count("*").alias("order_count"), F.sum("order_value").alias("net_revenue"))
         .join(customers, "customer_id", "left")
-        .withColumn("year", F.year("order_date"))
         .groupBy(*dimensions)
-        .agg(F.count("*").alias("order_count"), F.sum("order_value").alias("net_revenue"))
+        .agg(*sums)
         .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(name).alias(name) for name in measures))
-        .select("rolled_up", *dimensions, *measures)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+        .select("rolled_up", *dimensions, "order_count", "net_revenue")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from spokehouse.operators.constraints import RowCountMismatch
 from spokehouse.plans.materialize import cached
 
 URL_SETTING = "spark.spokehouse.jdbc.url"
+CREDENTIAL_SETTINGS = {"user": "spark.spokehouse.jdbc.user", "password": "spark.spokehouse.jdbc.password"}
 
 _LOAD_ATTEMPTS = 3
 
@@ -30,6 +32,12 @@ class Database:
     connections: int = 8
     fetch_size: int = 10_000
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str) -> Self:
+        """The database at an address, with any credentials that the session's settings hold."""
+        given = {option: spark.conf.get(setting, None) for option, setting in CREDENTIAL_SETTINGS.items()}
+        return cls(spark, url, {option: value for option, value in given.items() if value})
+
     def replace_table(self, rows: DataFrame, table: str, chunk_size: int = 10_000) -> int:
         """Create or replace a typed table, insert the rows in chunks and return their number.
 
@@ -123,7 +131,7 @@ def work_database(spark: SparkSession) -> Iterator[Database]:
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
-        yield Database(spark, url)
+        yield Database.at(spark, url)
         return
     if not spark._jsc.sc().isLocal():
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")

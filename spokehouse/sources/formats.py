@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source with its options."""
+
     name: str
     read_options: Mapping[str, object] = field(default_factory=dict)
     write_options: Mapping[str, object] = field(default_factory=dict)

@@ -18,10 +18,11 @@ class KeyedTable:
 
     Changed keys are scattered over a dimension, so no partitioning would confine a batch to a few
     files. Instead the rows changed lately lie in a small recent layer that hides their keys in
-    the base layer. The two are folded together once the recent one exceeds ``fold_at`` of the base.
+    the base layer. Each batch rewrites the recent layer. Once those rewrites add up to ``fold_at``
+    times the size of the base, it is cheaper to fold the two together and start afresh.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_at: float = 0.25):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_at: float = 1.0):
         self.stored = StoredTable(spark, path, partition_by=LAYER, spread=Spread.AS_IS)
         self.keys = list(keys)
         self.fold_at = fold_at
@@ -29,7 +30,7 @@ class KeyedTable:
     def start(self, rows: DataFrame) -> None:
         """Store the first rows. A table that has been started before is left as it is."""
         if not self.stored.exists():
-            self.stored.replace(rows.withColumn(LAYER, F.lit(BASE)), properties={"keys": self.keys})
+            self.stored.replace(_in_layer(rows, BASE), properties={"keys": self.keys})
 
     def read(self) -> DataFrame:
         return self._overlay(self._layer(BASE), self._layer(RECENT))
@@ -42,13 +43,14 @@ class KeyedTable:
     def put(self, rows: DataFrame, batch: str | None = None, their_keys: DataFrame | None = None) -> None:
         """Add or replace rows, all or nothing. Give ``their_keys`` if these are cheaper to compute alone."""
         changed = rows.select(*self.keys) if their_keys is None else their_keys
-        fold = self._size(RECENT) > self.fold_at * self._size(BASE)
+        rewritten = self.stored.properties.get("rewritten", 0) + self._size(RECENT)
+        fold = rewritten > self.fold_at * self._size(BASE)
         before = self.read() if fold else self._layer(RECENT)
         after = join_groups(before, changed, self.keys, "anti").unionByName(rows)
         if fold:
-            self.stored.replace(after.withColumn(LAYER, F.lit(BASE)), batch)
+            self.stored.replace(_in_layer(after, BASE), batch, {"rewritten": 0})
         else:
-            self.stored.replace_partitions([RECENT], after.withColumn(LAYER, F.lit(RECENT)), batch)
+            self.stored.replace_partitions([RECENT], _in_layer(after, RECENT), batch, {"rewritten": rewritten})
 
     def _layer(self, name: str) -> DataFrame:
         return self.stored.read_partitions([name]).drop(LAYER)
@@ -61,6 +63,10 @@ class KeyedTable:
         return sum(Folder(self.stored.spark, path).size() for path in folders)
 
 
+def _in_layer(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(LAYER, F.lit(name))
+
+
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """The current rows at a path, be it a keyed table, another stored table or plain Parquet."""
     stored = StoredTable(spark, path)

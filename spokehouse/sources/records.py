@@ -52,6 +52,7 @@ def with_problems(records: DataFrame, /, **conditions: Column) -> DataFrame:
 
 
 def usable(records: DataFrame) -> DataFrame:
+    """The records without a problem."""
     return records.where(F.col("problem").isNull()).drop("problem", "raw_text")
 
 

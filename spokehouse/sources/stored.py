@@ -143,6 +143,7 @@ class StoredTable:
         return [folder.rpartition("=")[2] for folder in version.folders if folder.startswith(version.batches[batch])]
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows of the same columns and types. The first write creates the table."""
         if batch not in self.batches:
             write, folders = self._write(self._conforming(rows))
             self._publish(rows, self._current().folders + folders, write, batch)

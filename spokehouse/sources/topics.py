@@ -29,6 +29,7 @@ class Topic:
         return read_table(spark, data_dir, "topic_records").where(F.col("topic") == self.name)
 
     def decode(self, records: DataFrame) -> DataFrame:
+        """This topic's records among the given ones; see ``decode_values``."""
         return decode_values(records.where(F.col("topic") == self.name), self.layout, self.required)
 
 
@@ -63,6 +64,7 @@ def delay_micros() -> Column:
 
 
 def is_late(allowed_minutes: int = ALLOWED_LATENESS_MINUTES) -> Column:
+    """Whether an event arrived after its allowance. One that takes exactly that long is on time."""
     return delay_micros() > allowed_minutes * 60_000_000
 
 

@@ -40,6 +40,7 @@ class TopicConsumer(ABC):
         return self.result()
 
     def apply(self, records: DataFrame, batch: str) -> None:
+        """Journal and process one micro-batch. A replay completes whichever writes are missing."""
         decoded = self.topic.decode(self._unseen(records).dropDuplicates(list(POSITION)))
         self.journal.append(decoded.withColumn("arrival_date", F.to_date("arrived_at")), batch)
         self.process(self.journal.read_batch(batch).drop("arrival_date"), batch)

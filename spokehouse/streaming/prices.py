@@ -9,7 +9,6 @@ from spokehouse.plans.parallel import together
 from spokehouse.sources.feeds import CSV_LAYOUTS, FILE_ORDER, csv_field_names, feed_records
 from spokehouse.sources.files import stream_whole_files
 from spokehouse.sources.landing import LandingZone, archived_files
-from spokehouse.sources.literals import no_rows
 from spokehouse.sources.raw_text_sql import csv_feed
 from spokehouse.sources.records import unusable, usable, with_problems
 from spokehouse.sources.stored import StoredTable
@@ -32,6 +31,7 @@ class PriceFiles:
         self.run_log = StoredTable(zone.spark, f"{warehouse}/run_log")
 
     def apply(self, arrivals: DataFrame, batch: str) -> None:
+        """Upsert the usable records of some files, quarantine the rest and log what was handled."""
         records = with_problems(
             self.zone.records(FEED, arrivals),
             missing_symbol=F.col("symbol").isNull(),
@@ -46,8 +46,6 @@ class PriceFiles:
             )
 
     def result(self) -> DataFrame:
-        if not self.prices.exists():
-            return no_rows(self.zone.spark, f"{CSV_LAYOUTS[FEED]}, file_path string")
         return self.prices.read().select(*PRICE_FIELDS, "file_path")
 
 

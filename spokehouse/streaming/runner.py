@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from spokehouse.operators.batches import split_by_time
 from spokehouse.plans.materialize import work_folder
 from spokehouse.session import prepare
+from spokehouse.sources.folders import Folder
 from spokehouse.sources.landing import LandingZone
+from spokehouse.sources.literals import no_rows
 from spokehouse.sources.tables import SCHEMAS
 from spokehouse.sources.topics import read_kafka
 
@@ -44,8 +46,19 @@ def run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Streami
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
 ) -> None:
-    """Pass each micro-batch to ``handle``, with a name that is the same if the batch is replayed."""
-    run(stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"batch-{number}")), checkpoint, every)
+    """Pass each micro-batch to ``handle``, with a name that is the same if the batch is replayed.
+
+    The name includes the query's id, so batches under a new checkpoint are not taken for replays.
+    If nothing has ever arrived, ``handle`` gets one empty batch, so that its tables come to exist.
+    """
+    spark = stream.sparkSession
+
+    def named(rows: DataFrame, number: int) -> None:
+        handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}")
+
+    run(stream.writeStream.foreachBatch(named), checkpoint, every)
+    if not Folder(spark, checkpoint).names("commits"):
+        handle(no_rows(spark, stream.schema), "no-input")
 
 
 def replay(recorded: DataFrame, consume: Callable[[str], Result], waves: int = WAVES) -> Result:

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # Small enough for the hot keys of the small tables to be sliced.
             MIN_ROWS_SETTING: "4",
         },

@@ -32,12 +32,12 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_at(table_name: str, batch: str | None = None) -> Iterator[None]:
+def stopped_at(table_name: str, only_if_filled: bool = False) -> Iterator[None]:
     """Expect the block to be stopped when it has written files for a table but not yet published them."""
     publish = StoredTable._add_version
 
     def publish_or_stop(table: StoredTable, **changes) -> None:
-        if table.path.endswith(f"/{table_name}") and (batch is None or batch in changes["batches"]):
+        if table.path.endswith(f"/{table_name}") and (table.exists() or not only_if_filled):
             raise InterruptedError("stopped by the test")
         publish(table, **changes)
 

@@ -1,6 +1,8 @@
 """Streams under stops, redelivery and disorder."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from spokehouse.sources.stored import StoredTable
 from spokehouse.sources.tables import SCHEMAS, read_table
 from spokehouse.sources.topics import TICKS, from_kafka_rows, to_kafka_rows
 from spokehouse.streaming import arrivals, change_capture, prices, sensors, ticks
+from spokehouse.streaming.runner import read_topic, run_batches
 from tests.awkward_tables import instant
 from tests.expected import assert_matches_sql
 from tests.helpers import bag, stopped_at
@@ -47,6 +50,35 @@ def test_consumers_count_each_record_once(spark, awkward_dir, folder, consume, s
     assert_matches_sql(consume(spark, inbox, folder, **ending).toArrow(), sql, awkward_dir)
 
 
+def test_a_stream_may_start_on_an_empty_folder_and_outlive_its_checkpoint(spark, awkward_dir, tmp_path):
+    inbox, consumer = tmp_path / "inbox", ticks.PriceBars(spark, str(tmp_path))
+    inbox.mkdir()
+    assert consumer.consume(str(inbox)).isEmpty()
+    for number, wave in enumerate(overlapping_waves(TICKS.recorded(spark, awkward_dir), "record_offset")):
+        wave.write.mode("append").parquet(str(inbox))
+        run_batches(read_topic(spark, str(inbox), TICKS.name), consumer.apply, f"{tmp_path}/new-{number}", None)
+    assert_matches_sql(consumer.result().toArrow(), ticks.STREAM_PRICE_BARS_SQL, awkward_dir)
+
+
+def test_a_stream_can_run_on_until_it_is_stopped(spark, awkward_dir, folder):
+    first, second = overlapping_waves(TICKS.recorded(spark, awkward_dir), "record_offset")
+    first.write.parquet(f"{folder}/inbox")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ticks.consume_ticks, spark, f"{folder}/inbox", folder, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            second.write.mode("append").parquet(f"{folder}/inbox")
+            # The first call may be answered by a look at the folder that began before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result().toArrow(), ticks.STREAM_TICK_CONSUMER_SQL, awkward_dir)
+
+
 def test_every_record_is_a_tick_or_a_dead_letter(spark, awkward_dir, folder):
     records = TICKS.recorded(spark, awkward_dir)
     consumer = ticks.TickTable(spark, folder)
@@ -119,7 +151,7 @@ def test_change_capture_resumes(spark, awkward_dir, folder, capture, stop, sql):
     inbox, customers = f"{folder}/inbox", read_table(spark, awkward_dir, "retail_customers")
     first, second = overlapping_waves(read_table(spark, awkward_dir, "customer_changes"), "change_seq")
     first.write.parquet(inbox)
-    with stopped_at(stop, batch="batch-0"):
+    with stopped_at(stop, only_if_filled=True):
         capture(customers, inbox, folder)
     second.write.mode("append").parquet(inbox)
     assert_matches_sql(capture(customers, inbox, folder).toArrow(), sql, awkward_dir)

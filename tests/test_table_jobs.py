@@ -231,8 +231,10 @@ def test_the_ship_date_rule_stays_in_force(spark, source, folder):
     with stopped_at("orders"):
         maintenance.add_ship_date_rule(spark, path, quarantine)
     maintenance.add_ship_date_rule(spark, path, quarantine)
+    with pytest.raises(ConstraintViolation):
+        maintenance.insert_orders(orders.where("order_id >= 100"), path, "rest")
     for _ in range(2):
-        maintenance.insert_orders(orders.where("order_id >= 100"), path, quarantine, "rest")
+        maintenance.insert_orders(orders.where("order_id >= 100"), path, "rest", quarantine)
     early = orders.where("shipped_date < order_date")
     assert bag(StoredTable(spark, quarantine).read().select(*orders.columns)) == bag(early)
     assert bag(StoredTable(spark, path).read()) == bag(orders.subtract(early))
