@@ -16,19 +16,24 @@ _VALUE = r"""(?>"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _TAG = rf"<[a-z][^\s/>]*+{_ATTRIBUTES}>?"
+_BEFORE_HREF = rf"<a{_NAME_END}(?:[\s/]++|(?!href\s*+=){_ATTRIBUTE})*+href\s*+=\s*+"
+
+
+def _up_to(start: str) -> str:
+    """Text and whole tags, from the end of the last match to the next place where ``start`` matches."""
+    return rf"(?is)\G(?:[^<]++|(?!{start})(?:{_TAG}|<))*+"
+
 
 _COMMENT = r"<!--.*?(?:-->|\z)"
-_CODE = rf"<(script|style){_NAME_END}{_ATTRIBUTES}.*?(?:</\1{_NAME_END}[^>]*+>?|\z)"
-_TITLE = rf"\A(?:[^<]++|(?!<title{_NAME_END})(?:{_TAG}|<))*+<title{_ATTRIBUTES}(>.*?)</title\s*+>"
-_LINK = (
-    rf"<a{_NAME_END}(?:[\s/]++|(?!href\s*+=){_ATTRIBUTE})*+"
-    rf"href\s*+(=\s*+{_VALUE}){_ATTRIBUTES}>"
-)
+_CODE = rf"<(?<element>script|style){_ATTRIBUTES}.*?(?:</\k<element>{_NAME_END}[^>]*+>?|\z)"
+_IGNORED = f"({_up_to(f'<!--|<(?:script|style){_NAME_END}')})(?is:{_COMMENT}|{_CODE})"
+_TITLE = _up_to(f"<title{_NAME_END}") + rf"<title{_ATTRIBUTES}(>.*?)</title\s*+>"
+_LINK = _up_to(_BEFORE_HREF) + f"{_BEFORE_HREF}({_VALUE}){_ATTRIBUTES}>"
 
 
 def visible_markup(html: Column) -> Column:
     """The page without its comments, scripts and styles."""
-    return F.regexp_replace(html, f"(?is){_COMMENT}|{_CODE}|({_TAG})", "$2")
+    return F.regexp_replace(html, _IGNORED, "$1")
 
 
 def decode_entities(text: Column) -> Column:
@@ -40,15 +45,16 @@ def decode_entities(text: Column) -> Column:
 def title_of(markup: Column) -> Column:
     """The trimmed and decoded text of the first closed title element; null if there is none."""
     # The match starts with the '>' of the start tag, which tells an empty title from no title.
-    found = F.nullif(F.regexp_extract(markup, f"(?is){_TITLE}", 1), F.lit(""))
+    found = F.nullif(F.regexp_extract(markup, _TITLE, 1), F.lit(""))
     return decode_entities(F.regexp_extract(found, r"(?s)\A>\s*+(.*\S)?", 1))
 
 
-def link_assignments(markup: Column) -> Column:
-    """The ``=value`` part of the href of each link, in page order. Read them with ``link_target``."""
-    return F.array_remove(F.regexp_extract_all(markup, F.lit(f"(?i){_LINK}|{_TAG}"), 1), "")
+def href_values(markup: Column) -> Column:
+    """The href of each link as written, quotes included, in page order. Read them with ``link_target``."""
+    return F.regexp_extract_all(markup, F.lit(_LINK), 1)
 
 
-def link_target(assignment: Column) -> Column:
-    """The decoded address in one of the ``link_assignments``."""
-    return decode_entities(F.regexp_extract(assignment, r"""(?s)\A=\s*+(["']?+)(.*)\1\z""", 2))
+def link_target(value: Column) -> Column:
+    """The decoded address in one of the ``href_values``."""
+    is_quoted = value.startswith('"') | value.startswith("'")
+    return decode_entities(F.when(is_quoted, F.substring(value, 2, F.length(value) - 2)).otherwise(value))

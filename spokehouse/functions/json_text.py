@@ -69,5 +69,5 @@ def typed_value(document: Column, path: str, data_type: DataType, time_spelling:
         case FractionalType():
             return F.when(~kind.isin("STRING", "BOOLEAN"), get(data_type.simpleString()))
         case TimestampType():
-            return F.when(is_spelt(get("string"), time_spelling), get("timestamp"))
+            return F.when(is_spelt(get("string"), time_spelling), get("string").try_cast(data_type))
     raise TypeError(f"A JSON value cannot be read as {data_type.simpleString()}")

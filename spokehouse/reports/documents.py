@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spokehouse.functions.arrays import array_total, count_pairs, count_present, largest_step
-from spokehouse.functions.html import link_assignments, link_target, title_of, visible_markup
+from spokehouse.functions.html import href_values, link_target, title_of, visible_markup
 from spokehouse.functions.money import mean_of
 from spokehouse.plans.materialize import with_computed
 from spokehouse.sources.feeds import feed_records
@@ -73,7 +73,7 @@ def scrape_links(pages: DataFrame) -> DataFrame:
     """One row per link of each page, with the page's title. A page without links gets ``link_no`` 0."""
     markup = F.col("markup")
     visible = with_computed(pages.select("page_id", "html"), markup=visible_markup(F.col("html")))
-    found = with_computed(visible, title=title_of(markup), links=link_assignments(markup))
+    found = with_computed(visible, title=title_of(markup), links=href_values(markup))
     return found.select("page_id", "title", F.posexplode_outer("links").alias("place", "link")).select(
         "page_id",
         F.zeroifnull(F.col("place") + 1).alias("link_no"),

@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a skewed join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep sketches for this many groups in a task's hash table before falling back on sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Let cached results be coalesced, or every write from them leaves one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
