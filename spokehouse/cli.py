@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -37,6 +37,7 @@ from spokehouse.jobs import (
 )
 from spokehouse.operators.constraints import ConstraintViolation, RowCountMismatch
 from spokehouse.registry import queries_in
+from spokehouse.reports import ad_hoc
 from spokehouse.session import build_session
 from spokehouse.sources.database import Database
 from spokehouse.sources.formats import FORMATS
@@ -115,12 +116,19 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, kind: Any) -> None:
     option: dict[str, Any] = {}
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     if get_origin(kind) is Sequence:
         (kind,), option["nargs"] = get_args(kind), "*"
+    elif get_origin(kind) is Mapping:
+        kind, option["nargs"], option["metavar"] = _pair, "*", "NAME=VALUE"
     if kind is bool:
         option["action"] = argparse.BooleanOptionalAction
     elif kind not in _OPENERS:
@@ -140,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--save", help="write the whole result to this new folder instead of showing its start")
     parser.add_argument("--save-as", choices=FORMATS, default="parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*JOBS, *queries_in(reports)):
+    for function in (*JOBS, *queries_in(reports), ad_hoc.query):
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=text)

@@ -27,10 +27,10 @@ def store_table(rows: DataFrame, table: str) -> None:
 
 
 def compact_table(spark: SparkSession, table: str) -> list[str]:
-    """Merge the small files of a stored table, and return the folders that it no longer uses."""
+    """Merge the small files of a stored table, and return the paths that it no longer uses."""
     stored = StoredTable(spark, table)
     stored.compact()
-    return stored.unused_folders()
+    return stored.unused_paths()
 
 
 def _working_copy(rows: DataFrame, label: str) -> str:

@@ -31,7 +31,8 @@ def _columns(schema: StructType | str) -> str:
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {_literal(location)}")
+    path = Folder(spark, location).qualified_path
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {_literal(path)}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

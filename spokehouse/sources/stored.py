@@ -7,7 +7,7 @@ which lists the folders that make up the table::
     <path>/data/write=<id>/[<partition column>=<value>/]part-*.parquet
     <path>/versions/0000000003.json
 
-A table has one writer at a time. Nothing is ever deleted; see ``unused_folders``.
+A table has one writer at a time. Nothing is ever deleted; see ``unused_paths``.
 """
 
 import json
@@ -27,6 +27,9 @@ from spokehouse.sources.literals import no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Of batches named <series>#<number> a table remembers only the last, as a stream replays no other.
+SERIES_MARK = "#"
+
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a partition column, which are as few as a table's folders."""
@@ -62,6 +65,12 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _remembering(batches: dict[str, str], batch: str, write: str) -> dict[str, str]:
+    series, mark, _ = batch.rpartition(SERIES_MARK)
+    kept = {name: folder for name, folder in batches.items() if not (mark and name.startswith(series + mark))}
+    return kept | {batch: write}
+
+
 class StoredTable:
     """A table in a folder, optionally partitioned by one column and, inside a partition, by another.
 
@@ -92,9 +101,9 @@ class StoredTable:
         self.file_format = FORMATS[self._layout["format"]]
 
     def _current(self) -> _Version:
-        if self._versions.exists(_version_file(self._seen.number + 1)):
-            newest = self._versions.names()[-1]
-            self._seen = _Version(**json.loads(self._versions.read_text(newest)))
+        seen, following = (self._versions.exists(_version_file(self._seen.number + step)) for step in (0, 1))
+        if (following or not seen) and (files := self._versions.names()):
+            self._seen = _Version(**json.loads(self._versions.read_text(files[-1])))
         return self._seen
 
     def exists(self) -> bool:
@@ -119,10 +128,11 @@ class StoredTable:
         """The folders that hold the current rows."""
         return [f"{self._data.path}/{folder}" for folder in self._current().folders]
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and failed writes, which can go once no reader or writer is running."""
+    def unused_paths(self) -> list[str]:
+        """Superseded and failed writes and old version files, which can go once no job is running."""
         live = {folder.partition("/")[0] for folder in self._current().folders}
-        return [f"{self._data.path}/{write}" for write in self._data.names() if write not in live]
+        writes = [f"{self._data.path}/{write}" for write in self._data.names() if write not in live]
+        return writes + [f"{self._versions.path}/{name}" for name in self._versions.names()[:-1]]
 
     def read(self) -> DataFrame:
         return self._scan(self._current().folders)
@@ -240,7 +250,7 @@ class StoredTable:
             schema=rows.schema.toNullable().jsonValue(),
             layout=self._layout,
             folders=folders,
-            batches=current.batches | ({} if batch is None else {batch: write}),
+            batches=current.batches if batch is None else _remembering(current.batches, batch, write),
             properties=current.properties | dict(properties or {}),
         )
 

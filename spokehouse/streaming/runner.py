@@ -12,6 +12,7 @@ from spokehouse.session import prepare
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.landing import LandingZone
 from spokehouse.sources.literals import no_rows
+from spokehouse.sources.stored import SERIES_MARK
 from spokehouse.sources.tables import SCHEMAS
 from spokehouse.sources.topics import read_kafka
 
@@ -54,7 +55,7 @@ def run_batches(
     spark = stream.sparkSession
 
     def named(rows: DataFrame, number: int) -> None:
-        handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}")
+        handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}{SERIES_MARK}{number}")
 
     run(stream.writeStream.foreachBatch(named), checkpoint, every)
     if not Folder(spark, checkpoint).names("commits"):

@@ -135,7 +135,7 @@ class HourlyCounts(TopicConsumer):
         )
 
     def _ending(self) -> str:
-        return f"end-after-{len(self.journal.batches)}-batches"
+        return "-".join(["end-after", *self.journal.batches[-1:]])
 
     def _latest_arrival(self, records: DataFrame) -> int | None:
         before = F.lit(self.open_hours.properties.get("latest_arrival")).cast("bigint")

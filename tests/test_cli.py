@@ -29,6 +29,13 @@ def test_a_report_is_saved_whole(spark, awkward_dir, folder):
     assert sorted(row.sort_position for row in spark.read.parquet(f"{folder}/page").collect()) == list(range(26, 51))
 
 
+def test_a_query_takes_bound_values(spark, awkward_dir, folder):
+    sql = "SELECT DISTINCT product_name FROM products JOIN brands USING (brand_id) WHERE product_name = :name"
+    arguments = ["query", "--source-dir", awkward_dir, "--sql", sql, "--bind", "name=' OR '1'='1"]
+    assert main(["--save", f"{folder}/found", *arguments]) == 0
+    assert [row.product_name for row in spark.read.parquet(f"{folder}/found").collect()] == ["' OR '1'='1"]
+
+
 def test_inputs_may_be_parquet_paths_or_stored_tables(spark, awkward_dir, folder):
     assert main(["store-table", "--rows", table_path(awkward_dir, "retail_customers"), "--table", f"{folder}/c"]) == 0
     inputs = ["--customers", f"{folder}/c", "--changes", table_path(awkward_dir, "customer_changes")]

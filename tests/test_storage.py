@@ -1,6 +1,7 @@
 """Stored tables, constraints, the catalog, landed files and databases."""
 
 import os
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -41,7 +42,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, folder):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         stored.replace(spark.range(100).selectExpr("1 div (id - 99) AS n"))
     assert bag(StoredTable(spark, folder).read()) == [(1,)]
-    assert len(stored.unused_folders()) == 1
+    assert len(stored.unused_paths()) == 1
 
 
 def test_a_named_batch_is_written_once_even_after_compaction(spark, table, folder):
@@ -55,6 +56,16 @@ def test_a_named_batch_is_written_once_even_after_compaction(spark, table, folde
     assert len(stored.folders()) == 1
 
 
+def test_a_table_does_not_need_its_unused_paths_or_old_stream_batches(spark, table, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "all"))
+    for number in range(3):
+        stored.replace(table("n int", (number,)), f"stream#{number}")
+    assert stored.batches == ["stream#2"]
+    unused = [path.rpartition("/")[2] for path in stored.unused_paths()]
+    shutil.copytree(tmp_path / "all", tmp_path / "kept", ignore=shutil.ignore_patterns(*unused))
+    assert len(unused) == 4 and bag(StoredTable(spark, str(tmp_path / "kept")).read()) == [(2,)]
+
+
 def test_replacing_partitions_touches_no_others(spark, table, folder):
     stored = StoredTable(spark, folder, partition_by="day")
     stored.replace(table("day date, n int", (MONDAY, 1), (TUESDAY, 2), (None, 3)))
