@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.plans.materialize import pin
 from spokehouse.sources.formats import UNUSED_MARKER
 from spokehouse.sources.literals import no_rows
 from spokehouse.sources.records import csv_records
@@ -27,25 +28,42 @@ def stream_whole_files(spark: SparkSession, folder: str, max_files: int = 100_00
     return _as_text(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).load(folder))
 
 
-def read_csv_records(spark: SparkSession, folders: Sequence[str], largest_size: int | None = None) -> DataFrame:
-    """The lines after the header of the files below the folders, as ``line_no`` and ``raw_text``.
+def read_csv_records(
+    spark: SparkSession, folders: Sequence[str], largest_size: int | None = None, with_header: bool = False
+) -> DataFrame:
+    """The records of the files below the folders; see ``csv_records`` for the columns.
 
     Small files are read whole, which is the only way to number their lines. A large one is split
     among tasks by Spark's CSV reader; its lines get no number, and those of only white space are
     skipped like empty ones. If ``largest_size`` shows that no file is large, none is looked for.
     """
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    of_small_files = csv_records(read_whole_files(spark, folders).where(F.col("size") <= limit).drop("size"))
+    small_files = read_whole_files(spark, folders).where(F.col("size") <= limit).drop("size")
+    records = csv_records(small_files, with_header)
     if not folders or (largest_size is not None and largest_size <= limit):
-        return of_small_files
-    whole_lines = {"header": True, "sep": UNUSED_MARKER, "quote": "", "lineSep": "\n", "recursiveFileLookup": True}
-    lines = spark.read.schema("line string").options(**whole_lines).csv(list(folders))
-    of_large_files = lines.where(F.col("_metadata.file_size") > limit).select(
+        return records
+    of_large_files = _split_lines(spark, folders, limit, skip_header=True).drop("in_first_split")
+    if with_header:
+        headers = (
+            _split_lines(spark, folders, limit, skip_header=False)
+            .where("in_first_split")
+            .withColumn("place", F.monotonically_increasing_id())
+            .groupBy("path")
+            .agg(F.min_by("raw_text", "place").alias("header"))
+        )
+        of_large_files = of_large_files.join(pin(headers), "path")
+    return records.unionByName(of_large_files, allowMissingColumns=True)
+
+
+def _split_lines(spark: SparkSession, folders: Sequence[str], larger_than: int, skip_header: bool) -> DataFrame:
+    whole_lines = {"sep": UNUSED_MARKER, "quote": "", "lineSep": "\n", "recursiveFileLookup": True}
+    lines = spark.read.schema("line string").options(**whole_lines, header=skip_header).csv(list(folders))
+    return lines.where(F.col("_metadata.file_size") > larger_than).select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.regexp_replace("line", r"\r\z", "").alias("raw_text"),
     )
-    return of_small_files.unionByName(of_large_files, allowMissingColumns=True)
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -193,15 +193,16 @@ def count_district_messages(
     This is the cheap counterpart of ``HourlyCounts``, for dashboards. An hour is written once the
     newest event time has passed it by ``delay``. What comes for it after that is dropped, and only
     the number of such messages is logged. The first run fixes ``state_partitions``, one per core
-    by default, for good.
+    by default, for good. Repeats are removed by grouping, which merges them before the shuffle.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
     counts = (
         usable(SENSORS.decode(read_topic(session, source, SENSORS.name)))
         .withWatermark("ts", delay)
-        .dropDuplicates([*POSITION, "ts"])
-        .groupBy("district", F.window("ts", "1 hour"))
+        .groupBy("district", *POSITION, F.window("ts", "1 hour"))
+        .count()
+        .groupBy("district", F.window("window", "1 hour"))
         .agg(F.count("*").alias("messages"))
         .select("district", F.col("window.start").alias("window_start"), "messages")
     )
