@@ -101,8 +101,8 @@ class StoredTable:
         self.file_format = FORMATS[self._layout["format"]]
 
     def _current(self) -> _Version:
-        seen, following = (self._versions.exists(_version_file(self._seen.number + step)) for step in (0, 1))
-        if (following or not seen) and (files := self._versions.names()):
+        may_be_stale = self._seen.number == 0 or self._versions.exists(_version_file(self._seen.number + 1))
+        if may_be_stale and (files := self._versions.names()):
             self._seen = _Version(**json.loads(self._versions.read_text(files[-1])))
         return self._seen
 
