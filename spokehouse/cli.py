@@ -14,7 +14,6 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse import reports
 from spokehouse.jobs import (
     banking,
     bulk_load,
@@ -36,7 +35,7 @@ from spokehouse.jobs import (
     year_close,
 )
 from spokehouse.operators.constraints import ConstraintViolation, RowCountMismatch
-from spokehouse.registry import queries_in
+from spokehouse.registry import all_queries
 from spokehouse.reports import ad_hoc
 from spokehouse.session import build_session
 from spokehouse.sources.database import Database
@@ -148,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--save", help="write the whole result to this new folder instead of showing its start")
     parser.add_argument("--save-as", choices=FORMATS, default="parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*JOBS, *queries_in(reports), ad_hoc.query):
+    for function in (*JOBS, ad_hoc.query, *all_queries().values()):
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=text)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # The entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
+# The grammar of a start tag. A value stands in double, single or no quotes.
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?>"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
@@ -24,6 +25,7 @@ def _up_to(start: str) -> str:
     return rf"(?is)\G(?:[^<]++|(?!{start})(?:{_TAG}|<))*+"
 
 
+# Group 1 is the markup to keep in _IGNORED, the text in _TITLE and the value in _LINK.
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _CODE = rf"<(?<element>script|style){_ATTRIBUTES}.*?(?:</\k<element>{_NAME_END}[^>]*+>?|\z)"
 _IGNORED = f"({_up_to(f'<!--|<(?:script|style){_NAME_END}')})(?is:{_COMMENT}|{_CODE})"

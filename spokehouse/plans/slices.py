@@ -28,10 +28,10 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     slices = 2 * shuffle_partitions(spark)
     # No key has more rows than its hash bucket, and counting buckets shuffles next to nothing.
     buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SLICE * slices))).count()
-    bucket_rows = [count for _, count in buckets.collect()]
+    row_count, largest_bucket = buckets.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    slice_rows = max(min_rows, sum(bucket_rows) // slices)
-    if max(bucket_rows, default=0) <= slice_rows:
+    slice_rows = max(min_rows, row_count // slices)
+    if largest_bucket <= slice_rows:
         return None
 
     samples = min(SAMPLES_PER_SLICE, slice_rows)

@@ -8,8 +8,15 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from spokehouse import jobs, reports, streaming
 
-def queries_in(package: ModuleType) -> Iterator[Callable[..., DataFrame]]:
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every report, and every job's end-to-end function, by name."""
+    return {query.__name__: query for package in (reports, jobs, streaming) for query in _queries_in(package)}
+
+
+def _queries_in(package: ModuleType) -> Iterator[Callable[..., DataFrame]]:
     """The public functions of a package's modules that start with the parameters ``spark, data_dir``."""
     for entry in pkgutil.iter_modules(package.__path__):
         module = importlib.import_module(f"{package.__name__}.{entry.name}")

@@ -50,6 +50,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = (
         SparkSession.builder.appName("spokehouse")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map={**defaults, **(settings or {})})
     )

@@ -7,17 +7,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from spokehouse import jobs, reports, streaming
-from spokehouse.registry import queries_in
+from spokehouse.registry import all_queries
 from spokehouse.sources.tables import SCHEMAS, table_path
 
 
 def library_queries() -> dict[str, tuple[Callable, str | None]]:
     """Every public function of ``(spark, data_dir)``, with the SQL constant named after it, if any."""
-    queries = (query for package in (reports, jobs, streaming) for query in queries_in(package))
     return {
-        query.__name__: (query, getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None))
-        for query in queries
+        name: (query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+        for name, query in all_queries().items()
     }
 
 

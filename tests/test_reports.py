@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.operators.dedupe import later_copies
 from spokehouse.operators.joins import parents_with_children, without_match
 from spokehouse.operators.sales import ORDER_VALUES_SQL, SOLD_LINES_SQL
-from spokehouse.plans.materialize import pin, shared_folder
+from spokehouse.plans.materialize import cached, pin, shared_folder
 from spokehouse.reports import customers, distributions, events, orders, products, revenue, stock, trends
 from spokehouse.sources.tables import read_table
 from tests.expected import assert_matches_sql, run_sql
@@ -119,6 +119,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in pin(spark.range(5)).inputFiles())
 
 
+def test_a_cache_that_the_caller_holds_is_left_alone(spark):
+    rows = spark.range(7)
+    with cached(rows):
+        with cached(rows):
+            pass
+        assert rows.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
