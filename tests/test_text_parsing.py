@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from datetime import date
 from decimal import Decimal
 from html.parser import HTMLParser
@@ -90,6 +91,7 @@ def test_titles_and_links_of_awkward_pages(table):
         None: (None, []),
         "<TITLE lang=en>\n A &amp;lt; B&nbsp; </Title ><title>second</title>": ("A &lt; B&nbsp;", []),
         "<title></title>": ("", []),
+        "<title>cut &amp;&amp</title>": ("cut &&amp", []),
         "<title>never closed": (None, []),
         "<!-- <title>no</title> --><titles>no</titles><title>a<!-- c -->b</title>": ("ab", []),
         "<A HREF=x><a href = ' y '><a\nhref=\"\"><a href=x>": (None, ["x", " y ", "", "x"]),
@@ -131,7 +133,8 @@ def test_page_links_agree_with_an_html_parser(spark, data_dir):
     expected = []
     for page in read_table(spark, data_dir, "pages").collect():
         scraper = _Scraper()
-        scraper.feed(page.html or "")
+        # The parser decodes every entity, so those that are to stay as written are escaped for it.
+        scraper.feed(re.sub("&(?!(amp|lt|gt|quot|#39);)", "&amp;", page.html or ""))
         links = list(enumerate(scraper.links, 1)) or [(0, None)]
         expected += [(page.page_id, number, scraper.title, href) for number, href in links]
     assert bag(page_links(spark, data_dir)) == bag(expected)
