@@ -1,0 +1,61 @@
+"""Connected components of a graph of any size, and of the small part of it that one task sees."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.operators.joins import join_groups
+from spokehouse.plans.materialize import pin
+
+
+def as_nodes(rows: DataFrame) -> DataFrame:
+    """Store the rows with a unique number in ``node``. Being stored, the numbers survive a lost executor."""
+    return pin(rows.withColumn("node", F.monotonically_increasing_id()))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between ``node`` and ``root``, every linked node with the smallest one it reaches as its ``root``.
+
+    The smallest node of a component gets no row. Large-star and small-star steps alternate (Kiveris
+    and others, 2014), which never adds links and takes a number of passes logarithmic in practice.
+    """
+    links = pin(_downwards(links))
+    while not _are_stars(links):
+        lowest = _lowest_roots(links).withColumnRenamed("node", "root")
+        lifted = join_groups(links, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        siblings = join_groups(lifted, _lowest_roots(lifted), ["node"])
+        moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+        links = pin(siblings.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
+    return links
+
+
+def _downwards(links: DataFrame) -> DataFrame:
+    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    return links.where(F.col("node") != F.col("root")).select(*ends).distinct()
+
+
+def _lowest_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node that has a root has a second link."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
+    degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("degree"))
+    return degrees.where("has_root = 1 AND degree > 1").count() == 0
+
+
+def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which for an unlinked node is the node itself."""
+    return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the numbers below ``size``, the smallest that each reaches by the pairs ``left[i], right[i]``."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
