@@ -11,11 +11,13 @@ import math
 import re
 from array import array
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
+from string import ascii_letters
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,14 @@ from spokehouse.llm.piece_model import Kind, Piece, PieceModel
 from spokehouse.llm.workers import equip_executors, text_function
 
 _UNKNOWN_SURFACE = " \N{DOUBLE QUESTION MARK} "
-_WORD = re.compile(" *[^ ]+| +")
-_START = -1
-_REMEMBERED = 300_000
+_UNKNOWN_PENALTY = 10
+_ID_BITS = 24
+_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
 
 
 class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
+    """Remembers a function's results, but not for long texts, and starts afresh when it is full."""
 
     def __init__(self, function: Callable[[Any], Any]):
         self.function = function
@@ -40,7 +42,7 @@ class _Memo(dict):
         value = self.function(key)
         if len(self) >= _REMEMBERED:
             self.clear()
-        if len(key) <= _LONGEST_REMEMBERED:
+        if not isinstance(key, str) or len(key) <= _LONGEST_REMEMBERED:
             self[key] = value
         return value
 
@@ -71,10 +73,10 @@ class PieceAutomaton:
             shorter = self.output[self.fallback[state]]
             self.output[state] = (*ending[state], shorter) if state in ending else shorter
             for character, child in self.moves[state].items():
-                self.fallback[child] = self.step(self.fallback[state], character)
+                self.fallback[child] = self._step(self.fallback[state], character)
                 waiting.append(child)
 
-    def step(self, state: int, character: str) -> int:
+    def _step(self, state: int, character: str) -> int:
         while state and character not in self.moves[state]:
             state = self.fallback[state]
         return self.moves[state].get(character, 0)
@@ -89,68 +91,68 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self._is_bpe, self._prefix = model.is_bpe, " " if model.adds_space else ""
-        self._scores = [piece.score for piece in model.pieces]
-        self._surfaces = [_surface(piece) for piece in model.pieces]
-        of_kind = {kind: [at for at, piece in enumerate(model.pieces) if piece.kind is kind] for kind in Kind}
-        self._ids = {model.pieces[at].text: at for at in of_kind[Kind.NORMAL]}
-        self._byte_ids = {self._surfaces[at][0]: at for at in of_kind[Kind.BYTE]}
-        (self._unknown,) = of_kind[Kind.UNKNOWN]
-        self._unknown_score = min(self._scores) - 10
-        self._splits_at_words = not any(" " in text.lstrip(" ") for text in self._ids)
+        self._texts, self._scores, kinds = zip(*model.pieces)
+        self._surfaces = pa.array(map(_surface, model.pieces), pa.binary())
+        self._ids = {text: at for at, text in enumerate(self._texts) if kinds[at] is Kind.NORMAL}
+        self._byte_ids = {_surface(piece)[0]: at for at, piece in enumerate(model.pieces) if piece.kind is Kind.BYTE}
+        self._unknown = kinds.index(Kind.UNKNOWN)
+        self._unknown_score = min(self._scores) - _UNKNOWN_PENALTY
+        self._word = _word_pattern(self._ids)
         usable = {text: at for text, at in self._ids.items() if not model.is_bpe or self._merged(text) == [text]}
         self._automaton = PieceAutomaton(usable)
-        self._texts = [piece.text for piece in model.pieces]
         self._words, self._may_follow = _Memo(self._encode_word), _Memo(self._stay_apart)
 
     def encode(self, text: str) -> np.ndarray:
-        text = text and self._prefix + text
-        # Where no piece reaches across the start of a word, words can be encoded, and remembered, one by one.
-        words = _WORD.findall(text) if self._splits_at_words else [text]
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.intc)
+        words = self._word.findall(text and self._prefix + text)
+        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.intc)
+        return ids if self._byte_ids else ids[(ids != self._unknown) | (np.diff(ids, prepend=-1) != 0)]
 
-    def decode(self, ids: Sequence[int | None]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Control pieces vanish, an id outside the model reads as unknown, and stray bytes as U+FFFD."""
-        surfaces, size = self._surfaces, len(self._surfaces)
-        known = [surfaces[at if at is not None and 0 <= at < size else self._unknown] for at in ids]
-        return b"".join(known).decode(errors="replace").removeprefix(self._prefix)
+        surfaces = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown))
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], surfaces), b"").to_pylist()
+        return joined.decode(errors="replace").removeprefix(self._prefix)
 
     def _encode_word(self, word: str) -> bytes:
-        pieces, sizes = self._viterbi(word)
-        ids, end = array("i"), len(word)
+        path, ids, end = self._viterbi(word), array("i"), len(word)
         while end:
-            piece = pieces[end]
+            _, piece, size = path[end]
             if piece == self._unknown and self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in reversed(word[end - 1].encode()))
-            elif piece != self._unknown or not ids or ids[-1] != piece:
+                ids.extend([self._byte_ids[byte] for byte in reversed(word[end - 1].encode())])
+            else:
                 ids.append(piece)
-            end -= sizes[end]
+            end -= size
         ids.reverse()
         return ids.tobytes()
 
-    def _viterbi(self, word: str) -> tuple[list[int], list[int]]:
-        """For each position, the last piece of the best path to it and that piece's length."""
-        moves, step, output = self._automaton.moves, self._automaton.step, self._automaton.output
-        scores, unknown, is_free, may_follow = self._scores, self._unknown, not self._is_bpe, self._may_follow
-        best, pieces, sizes, state = [0.0], [_START], [0], 0
+    def _viterbi(self, word: str) -> list[tuple[float, int, int]]:
+        """For each position, the score of the best path to it, that path's last piece and the piece's length."""
+        moves, fallback, output = self._automaton.moves, self._automaton.fallback, self._automaton.output
+        scores, unknown, is_bpe, may_follow = self._scores, self._unknown, self._is_bpe, self._may_follow
+        path, state = [(0.0, unknown, 0)], 0
         for character in word:
-            state = moves[state].get(character) or step(state, character)
-            top = -math.inf if character in self._ids else best[-1] + self._unknown_score
-            chosen, chosen_size, link = unknown, 1, output[state]
+            while state and character not in moves[state]:
+                state = fallback[state]
+            state = moves[state].get(character, 0)
+            best, link = None, output[state]
             while link:
                 piece, size, link = link
-                score = best[-size] + scores[piece]
-                if score > top and (is_free or may_follow[pieces[-size], piece]):
-                    top, chosen, chosen_size = score, piece, size
-            best.append(top)
-            pieces.append(chosen)
-            sizes.append(chosen_size)
-        return pieces, sizes
-
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        if pair[0] in (_START, self._unknown):
-            return True
-        texts = [self._texts[piece] for piece in pair]
-        return self._merged("".join(texts)) == texts
+                score, previous, _ = path[-size]
+                if is_bpe:
+                    if may_follow[previous << _ID_BITS | piece]:
+                        # Merging has one result, so no other step to this position is allowed.
+                        best, link = (score, piece, size), None
+                elif best is None or score + scores[piece] > best[0]:
+                    best = score + scores[piece], piece, size
+            if best is None or not is_bpe and size > 1 and path[-1][0] + self._unknown_score > best[0]:
+                best = path[-1][0] + self._unknown_score, unknown, 1
+            path.append(best)
+        return path
+
+    def _stay_apart(self, pair: int) -> bool:
+        first, second = divmod(pair, 1 << _ID_BITS)
+        texts = [self._texts[first], self._texts[second]]
+        return first == self._unknown or self._merged("".join(texts)) == texts
 
     def _merged(self, text: str) -> list[str]:
         """What BPE makes of a piece or two: the best-scored neighbours merge first, the leftmost among equals."""
@@ -166,6 +168,22 @@ class PieceCodec:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text only where no piece can reach across, so that words can be encoded, and remembered, one by one.
+
+    That is before spaces, and between letters and the characters that share no piece with any of them.
+    """
+    groups = [set(piece.lstrip(" ")) for piece in pieces]
+    if any(" " in group for group in groups):
+        return re.compile(".+", re.DOTALL)
+    letters = {*ascii_letters, *(character for group in groups if len(group) > 1 for character in group)}
+    letters = set(filter(str.isalpha, letters))
+    while more := set().union(*(group for group in groups if not group.isdisjoint(letters))) - letters:
+        letters |= more
+    inside = re.escape("".join(sorted(letters)))
+    return re.compile(f" *+(?:[{inside}]+|[^ {inside}]+)| +")
+
+
 def _surface(piece: Piece) -> bytes:
     if piece.kind is Kind.BYTE:
         return bytes([int(piece.text.strip("<>"), 16)])
@@ -185,7 +203,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         if text is None:
             return None, 0, True
         ids = codec.value.encode(text)
-        return ids, len(ids), codec.value.decode(ids.tolist()) == text
+        return ids, len(ids), codec.value.decode(ids) == text
 
     schema = "piece_ids array<int>, n_pieces bigint, round_trips boolean"
     return with_fields(docs, text_function(spark, lambda texts: list(map(encoded, texts)), schema)("text"))
@@ -198,6 +216,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     codec = spark.sparkContext.broadcast(PieceCodec(model))
 
     def over_batch(id_lists: pa.Array) -> pa.Array:
-        return pa.array([codec.value.decode(ids.as_py()) if ids.is_valid else None for ids in id_lists], pa.string())
+        texts = (codec.value.decode(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None for ids in id_lists)
+        return pa.array(texts, pa.string())
 
     return rows.withColumn("text", F.arrow_udf(over_batch, "string")("piece_ids"))
