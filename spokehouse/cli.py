@@ -19,6 +19,7 @@ from spokehouse.jobs import (
     bulk_load,
     customer_files,
     customer_history,
+    customer_merge,
     databases,
     discovery,
     exchange_rates,
@@ -27,11 +28,14 @@ from spokehouse.jobs import (
     maintenance,
     market,
     quality,
+    related_deletes,
     retail_warehouse,
     revenue_summary,
     star,
     taxi,
+    turnover,
     weather,
+    workload_views,
     year_close,
 )
 from spokehouse.operators.constraints import ConstraintViolation, RowCountMismatch
@@ -66,7 +70,12 @@ JOBS = (
     maintenance.insert_orders,
     loyalty.insert_cards,
     loyalty.insert_card_batches,
+    loyalty.change_cards,
     loyalty.delete_customers,
+    related_deletes.store_related_tables,
+    related_deletes.delete_related_rows,
+    customer_merge.merge_customer_records,
+    workload_views.publish_workload_views,
     customer_files.clean_customer_extract,
     customer_files.export_table,
     customer_history.update_current_customers,
@@ -84,6 +93,7 @@ JOBS = (
     exchange_rates.load_exchange_rates,
     taxi.refine_trips,
     market.build_market_summary,
+    turnover.store_turnover,
     databases.load_trips,
     databases.extract_table,
     databases.export_companies,
@@ -93,7 +103,6 @@ JOBS = (
     ticks.keep_price_bars,
     sensors.keep_sensor_statistics,
     sensors.count_sensor_messages,
-    sensors.count_district_messages,
     change_capture.replicate_customers,
     change_capture.capture_customer_changes,
     arrivals.react_to_arrivals,

@@ -21,6 +21,11 @@ def month_of(column: str) -> Column:
     return F.trunc(column, "month")
 
 
+def hour_label(column: str) -> Column:
+    """The hour of a timestamp as a plain word, such as 2020-01-06_14, to name a partition by."""
+    return F.date_format(column, "yyyy-MM-dd_HH")
+
+
 def days_between(start: str, end: str) -> Column:
     """The number of midnights from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.datediff(end, start)

@@ -1,6 +1,6 @@
 """Bulk loading of staged files into one typed table per feed, with a quarantine and a load history."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
 
@@ -14,7 +14,7 @@ from spokehouse.sources.landing import LandingZone, archived_files, restore_zone
 from spokehouse.sources.ledger import FileLedger
 from spokehouse.sources.raw_text_sql import csv_feed
 from spokehouse.sources.records import unusable, usable, with_problems
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import StoredTable, distinct_values
 
 CSV_FEEDS = tuple(CSV_LAYOUTS)
 
@@ -26,15 +26,17 @@ class BadRecord(Exception):
 class BulkLoader:
     """The typed table of each feed, the quarantine and the history, which has a row per file."""
 
-    def __init__(self, zone: LandingZone, warehouse: str, feeds: Sequence[str]):
-        self.zone = zone
-        self.tables = {feed: StoredTable(zone.spark, f"{warehouse}/{feed}") for feed in feeds}
+    def __init__(
+        self, zone: LandingZone, warehouse: str, feeds: Sequence[str], partition_by: Mapping[str, str] | None = None
+    ):
+        self.zone, columns = zone, partition_by or {}
+        self.tables = {feed: StoredTable(zone.spark, f"{warehouse}/{feed}", columns.get(feed)) for feed in feeds}
         self.quarantine = StoredTable(zone.spark, f"{warehouse}/quarantine")
         self.history = StoredTable(zone.spark, f"{warehouse}/load_history")
 
     def load(self, arrivals: DataFrame, batch: str, abort_on_error: bool = False) -> None:
-        """Load the given files as one named batch. The history is written last and marks it as done."""
-        spark = self.zone.spark
+        """Load the given files of its feeds as one named batch. The history is written last and marks it as done."""
+        spark, arrivals = self.zone.spark, arrivals.where(F.col("feed").isin(*self.tables))
         parsed = together(spark, *(partial(self.zone.records, feed, arrivals) for feed in self.tables))
         with ExitStack() as stack:
             records = [stack.enter_context(cached(with_problems(feed))) for feed in parsed]
@@ -68,12 +70,16 @@ def stage_files(archived: DataFrame, zone: LandingZone) -> None:
 def load_staged_files(
     zone: LandingZone, warehouse: str, feeds: Sequence[str] = CSV_FEEDS, abort_on_error: bool = False
 ) -> DataFrame:
-    """Load the files whose paths have not been loaded before, and return the whole load history."""
-    loader = BulkLoader(zone, warehouse, feeds)
+    """Load the files whose paths have not been loaded before, and return the whole load history.
+
+    A run that was stopped or aborted is finished first, for all the feeds that it had taken on.
+    """
+    history = BulkLoader(zone, warehouse, feeds).history
     ledger = FileLedger(zone.spark, f"{warehouse}/staged_files")
-    for run, arrivals in ledger.open_runs(zone.arrivals(*feeds), last_table=loader.history):
-        loader.load(arrivals, run, abort_on_error)
-    return loader.history.read().select("file_path", "feed", "loaded", "rejected", "status")
+    for run, arrivals in ledger.open_runs(zone.arrivals(*feeds), last_table=history):
+        own_feeds = sorted({*feeds, *distinct_values(arrivals, "feed")})
+        BulkLoader(zone, warehouse, own_feeds).load(arrivals, run, abort_on_error)
+    return history.read().select("file_path", "feed", "loaded", "rejected", "status")
 
 
 def staged_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def update_customer_history(
     history.start(customers)
     history.apply(changes, batch)
     if check:
-        history.check()
+        history.check(batch)
     return history.read()
 
 

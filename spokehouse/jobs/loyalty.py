@@ -1,5 +1,7 @@
-"""The loyalty card table and its constraints: inserts by row, inserts by batch and cascading deletes."""
+"""The loyalty card table and its constraints: inserts by row or batch, checked changes and cascading deletes."""
 
+import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +9,23 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.changes import is_delete
 from spokehouse.operators.claims import losing_claimants
-from spokehouse.operators.constraints import Check, ForeignKey, NotNull, PrimaryKey, require, with_broken_rule
-from spokehouse.operators.joins import join_groups, parents_with_children, without_match
+from spokehouse.operators.constraints import Check, ForeignKey, NotNull, PrimaryKey, passed, with_broken_rule
+from spokehouse.operators.dedupe import earliest_per_key, latest_per_key
+from spokehouse.operators.joins import has_match, join_groups, parents_with_children, without_match
 from spokehouse.plans.materialize import pin, work_folder
 from spokehouse.plans.parallel import together
-from spokehouse.sources.checked import CheckedTable
+from spokehouse.sources.checked import ChangeRefused, CheckedTable
+from spokehouse.sources.literals import values_table
+from spokehouse.sources.related import RelatedTables
 from spokehouse.sources.stored import StoredTable
 from spokehouse.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 CARD_SCHEMA = "card_number bigint, customer_id bigint, points int, tier string, join_date date"
 
 # Each rule is named for the outcome of a request that breaks it. The first one broken counts.
-KNOWN_CUSTOMER = ForeignKey("unknown_customer", "customer_id", "customers", "customer_id")
+KNOWN_CUSTOMER = ForeignKey("unknown_customer", "customer_id", "customers", "customer_id", cascades=True)
 ROW_RULES = (
     NotNull("missing_value", ["card_number", "customer_id", "points", "tier", "join_date"]),
     Check("negative_points", "points >= 0"),
@@ -148,19 +155,87 @@ LOYALTY_BATCH_INSERT_SQL = f"""
 """
 
 
-def delete_customers(leaving: DataFrame, warehouse: str) -> DataFrame:
-    """Delete customers and their cards, and return the remaining customers with any cards they hold.
+def change_cards(customers: DataFrame, warehouse: str, assign: Mapping[str, str], where: str = "true") -> None:
+    """Set columns of the stored cards to SQL expressions, unless that would break one of the table's rules."""
+    assignments = {name: F.expr(value) for name, value in dict(assign).items()}
+    LoyaltyCards(customers, warehouse).cards.update(F.expr(where), assignments)
 
-    The cards go first, so none is without its customer even between the two writes. If the job
-    stops there, running it again finishes the work.
-    """
-    spark = leaving.sparkSession
-    customers, cards = (StoredTable(spark, f"{warehouse}/{name}") for name in ("customers", "cards"))
-    for table in (cards, customers):
-        table.replace(without_match(table.read(), leaving, "customer_id"))
-    require(cards.read(), [KNOWN_CUSTOMER], {"customers": customers.read()})
-    held = cards.read().select("customer_id", "card_number", "tier")
-    return parents_with_children(customers.read().select("customer_id"), held, "customer_id")
+
+def loyalty_checked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two merges, three updates and a delete on the card table: whether its rules let each through, and the effect."""
+    requests, customers = read_tables(spark, data_dir, "loyalty_requests", "retail_customers")
+    cards = LoyaltyCards(customers, work_folder(spark, "loyalty")).cards
+    key, order, points, tier = CARD_KEY.columns, ["request_id"], F.col("points"), F.col("tier")
+    sound = pin(passed(with_broken_rule(requests, ROW_RULES, cards.parents)))
+    cards.insert_passed(earliest_per_key(sound.where(F.year("join_date") < 2019), key, order))
+
+    statements = (
+        partial(cards.merge, latest_per_key(requests.dropna(subset=key), key, order), key),
+        partial(cards.merge, latest_per_key(sound, key, order), key),
+        partial(cards.update, F.lit(True), {"points": points - 100}),
+        partial(cards.update, (tier == "Silver") & (points >= 1000), {"tier": F.lit("Gold")}),
+        partial(cards.update, F.lit(True), {"card_number": F.col("customer_id")}),
+        partial(cards.delete, points == 0),
+    )
+    report = []
+    for number, statement in enumerate(statements, 1):
+        try:
+            statement()
+            outcome = "applied", 0
+        except ChangeRefused as refusal:
+            log.info("Statement %d is refused: %s", number, refusal)
+            outcome = "refused", refusal.rows
+        figures = cards.stored.read().agg(F.count("*"), F.count_if(tier == "Gold"), F.zeroifnull(F.sum(points)))
+        report.append((number, *outcome, *figures.first()))
+    schema = "statement_no int, outcome string, violations bigint, cards bigint, gold_cards bigint, total_points bigint"
+    return values_table(spark, report, schema)
+
+
+def _checked_changes_sql() -> str:
+    """Table ``t<n>`` is the draft of statement n if none of its rows breaks a rule, else the table before it."""
+    card = "card_number, customer_id, points, tier, join_date"
+    sound = f"(FROM ({_FAULTS_SQL}) WHERE fault IS NULL)"
+
+    def one_per_card(rows: str, condition: str, end: str) -> str:
+        return f"""SELECT {card} FROM {rows} WHERE {condition}
+            QUALIFY request_id = {end}(request_id) OVER (PARTITION BY card_number)"""
+
+    def merged(rows: str) -> str:
+        source = one_per_card(rows, "card_number IS NOT NULL", "max")
+        return f"FROM ({source}) UNION ALL FROM $before ANTI JOIN ({source}) USING (card_number)"
+
+    drafts = (
+        merged("loyalty_requests"),
+        merged(sound),
+        "SELECT * REPLACE (points - 100 AS points) FROM $before",
+        "SELECT * REPLACE (if(tier = 'Silver' AND points >= 1000, 'Gold', tier) AS tier) FROM $before",
+        "SELECT * REPLACE (customer_id AS card_number) FROM $before",
+        "FROM $before WHERE points <> 0",
+    )
+    steps, rows = [f"t0 AS MATERIALIZED ({one_per_card(sound, 'year(join_date) < 2019', 'min')})"], []
+    for n, draft in enumerate(drafts, 1):
+        judged = _FAULTS_SQL.replace("loyalty_requests", f"d{n}")
+        steps.append(f"""d{n} AS MATERIALIZED ({draft.replace("$before", f"t{n - 1}")}),
+            bad{n} AS MATERIALIZED (
+                FROM ({judged}) QUALIFY fault IS NOT NULL OR count(*) OVER (PARTITION BY card_number) > 1),
+            t{n} AS MATERIALIZED (
+                FROM d{n} WHERE NOT EXISTS (FROM bad{n}) UNION ALL FROM t{n - 1} WHERE EXISTS (FROM bad{n}))""")
+        rows.append(f"""SELECT {n} AS statement_no, if(EXISTS (FROM bad{n}), 'refused', 'applied') AS outcome,
+            (SELECT count(*) FROM bad{n}) AS violations, count(*) AS cards,
+            count(*) FILTER (tier = 'Gold') AS gold_cards, coalesce(sum(points), 0)::BIGINT AS total_points FROM t{n}""")
+    return f"WITH {', '.join(steps)} {' UNION ALL '.join(rows)}"
+
+
+LOYALTY_CHECKED_CHANGES_SQL = _checked_changes_sql()
+
+
+def delete_customers(leaving: DataFrame, warehouse: str) -> DataFrame:
+    """Delete customers, whose cards go with them, and return the remaining customers with any cards they hold."""
+    related = RelatedTables(leaving.sparkSession, warehouse)
+    related.relate("cards", KNOWN_CUSTOMER)
+    related.delete("customers", has_match(leaving, "customer_id"))
+    held = related.table("cards").read().select("customer_id", "card_number", "tier")
+    return parents_with_children(related.table("customers").read().select("customer_id"), held, "customer_id")
 
 
 def customer_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

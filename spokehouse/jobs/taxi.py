@@ -50,7 +50,7 @@ class TripLayers:
             self.silver.upsert(trips, _count_copies, run)
 
     def build_gold(self, run: str) -> None:
-        """The figures per date and pickup zone, for the dates that the run rewrote in silver."""
+        """The figures per date and pickup zone, and the ``records`` behind them, for the dates that the run rewrote in silver."""
         seconds = F.unix_seconds("dropoff_at") - F.unix_seconds("pickup_at")
         dates = self.silver.partitions_of(run)
         figures = (
@@ -61,24 +61,37 @@ class TripLayers:
                 F.sum("trip_distance").cast(MONEY).alias("total_distance"),
                 F.sum("total_amount").cast(MONEY).alias("total_amount"),
                 mean_of(F.sum(seconds), F.count("*") * 60).alias("mean_minutes"),
+                F.sum("copies").alias("records"),
             )
         )
         self.gold.replace_partitions(dates, figures, run)
 
-    def reconcile(self) -> dict[str, int]:
-        """Check that every bronze record is in silver, repeats one that is, or is in quarantine."""
-        bronze, quarantined, (trips, copies) = together(
-            self.spark,
-            self.bronze.read().count,
-            self.quarantine.read().count,
-            self.silver.read().agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first,
-        )
+    def reconcile(self, run: str | None = None) -> dict[str, int]:
+        """Check that every bronze record is in silver, repeats one that is, or is in quarantine.
+
+        For a ``run`` that has not reached gold, only its own records and dates are read: what it added to silver
+        is what those dates now hold beyond the totals in gold. Without one, the whole layers are audited.
+        """
+        if run is None:
+            raw, rejected, kept = self.bronze.read(), self.quarantine.read(), _totals(self.silver.read())
+        else:
+            dates = self.silver.partitions_of(run)
+            raw, rejected = self.bronze.read_batch(run), self.quarantine.read_batch(run)
+            kept = _totals(self.silver.read_partitions(dates))
+            if self.gold.exists():
+                kept = kept.union(self.gold.read_partitions(dates).select(-F.col("trips"), -F.col("records")))
+        sums = kept.agg(*(F.zeroifnull(F.sum(name)) for name in kept.columns))
+        bronze, quarantined, (trips, copies) = together(self.spark, raw.count, rejected.count, sums.first)
         counts = {"bronze": bronze, "silver": trips, "repeats": copies - trips, "quarantine": quarantined}
         if bronze != copies + quarantined:
             raise RowCountMismatch(f"The trip layers do not add up: {counts}")
         return counts
 
 
+def _totals(silver: DataFrame) -> DataFrame:
+    return silver.select(F.lit(1).cast("bigint").alias("trips"), "copies")
+
+
 def _count_copies(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*TRIP_FIELDS, "trip_date").agg(F.sum("copies").alias("copies"))
 
@@ -89,9 +102,9 @@ def refine_trips(zone: LandingZone, warehouse: str) -> DataFrame:
     for run, arrivals in layers.ledger.open_runs(zone.arrivals(FEED), last_table=layers.gold):
         layers.build_bronze(zone.raw_csv_records(arrivals), run)
         layers.build_silver(run)
-        layers.reconcile()
+        layers.reconcile(run)
         layers.build_gold(run)
-    return layers.gold.read()
+    return layers.gold.read().drop("records")
 
 
 def taxi_medallion(spark: SparkSession, data_dir: str) -> DataFrame:

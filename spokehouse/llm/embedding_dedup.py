@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.components import as_nodes, connected_components, local_roots, with_roots
 from spokehouse.llm.hashing import draw
-from spokehouse.llm.tiles import Tile, compare_in_tiles
+from spokehouse.llm.tiles import Tile, as_nodes, compare_in_tiles, local_roots
 from spokehouse.llm.workers import equip_executors
+from spokehouse.operators.components import connected_components, with_roots
 from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import pin
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import fingerprint, row_key, spare_name, text_or_empty
-from spokehouse.llm.components import as_nodes, connected_components, local_roots, with_roots
 from spokehouse.llm.hashing import draw, folded_words, hash_in_order, hash_windows, hash_words, mix, unfold
-from spokehouse.llm.tiles import Tile, compare_in_tiles
+from spokehouse.llm.tiles import Tile, as_nodes, compare_in_tiles, local_roots
 from spokehouse.llm.workers import text_function
+from spokehouse.operators.components import connected_components, with_roots
 from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import pin
 

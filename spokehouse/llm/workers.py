@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from spokehouse.plans.materialize import work_folder
+from spokehouse.plans.materialize import shared_folder
 from spokehouse.session import prepare
 from spokehouse.sources.folders import Folder
 
@@ -40,7 +40,7 @@ def equip_executors(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as zipped:
             for source in package.rglob("*.py"):
                 zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, work_folder(spark, "library"))
+        folder = Folder(spark, Folder(spark, shared_folder(spark)).new_scratch("library"))
         folder.add_bytes(f"{package.name}.zip", archive.getvalue())
         spark.sparkContext.addPyFile(f"{folder.qualified_path}/{package.name}.zip")
     _equipped.add(spark.sparkContext)

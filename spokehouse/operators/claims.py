@@ -3,23 +3,25 @@
 Claimants are served in ascending order. One loses if an earlier winner holds any of its items, and
 a loser holds nothing, so each outcome can hang on the one before along a chain of any length.
 
-Most claims are settled in parallel passes: whoever is first in line for all their items wins, and
-their rivals lose. Such passes are slow only on long chains. There the earliest open claims, which
-depend on nothing later, are walked in order, a block of bounded size at a time.
+Each turn has two steps. Whoever is first in line for all their items wins and their rivals lose, which
+settles most claims, and most hot items. The rest fall into groups that compete only among themselves.
+The groups are walked in order side by side, each for a block of bounded size per turn.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
+from functools import partial, reduce
+from itertools import cycle, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.components import connected_components, with_roots
 from spokehouse.operators.joins import join_groups, with_match, without_match
-from spokehouse.operators.ordering import with_position
+from spokehouse.operators.running import KeyOrder, running_sum
 from spokehouse.plans.materialize import pin
+from spokehouse.session import shuffle_partitions
 
 BLOCK_CLAIMS = 1_000_000
 
@@ -31,29 +33,21 @@ def losing_claimants(
     pending = claims.select(F.col(claimant).alias("claimant"), F.col(item).alias("item"))
     contested = pending.groupBy("item").count().where(F.col("count") > 1)
     pending = pin(with_match(pending, contested, "item"))
-    remaining, losers = pending.count(), []
-    while True:
-        before = remaining
-        lost, pending = _award(pending, _first_in_every_line(pending))
+    losers = [pending.select("claimant").limit(0)]
+    steps = cycle((_first_in_every_line, partial(_walk_groups, block_claims=block_claims)))
+    while not pending.isEmpty():
+        lost, pending = _award(pending, next(steps)(pending))
         losers.append(lost)
-        remaining = pending.count()
-        if remaining <= block_claims:
-            break
-        if before - remaining < block_claims:
-            block = _earliest(pending, block_claims)
-            lost, pending = _award(pending, without_match(block, _walk_in_order(block), "claimant"))
-            losers.append(lost)
-            remaining = pending.count()
-    if remaining:
-        losers.append(_walk_in_order(pending))
     return reduce(DataFrame.union, losers).toDF(claimant)
 
 
+def _with_first_in_line(pending: DataFrame) -> DataFrame:
+    return join_groups(pending, pending.groupBy("item").agg(F.min("claimant").alias("first")), ["item"])
+
+
 def _first_in_every_line(pending: DataFrame) -> DataFrame:
     """The claims of those who have no earlier rival for any item."""
-    lines = pending.groupBy("item").agg(F.min("claimant").alias("first"))
-    waiting = join_groups(pending, lines, ["item"]).where(F.col("claimant") > F.col("first"))
-    return without_match(pending, waiting, "claimant")
+    return without_match(pending, _with_first_in_line(pending).where("claimant > first"), "claimant")
 
 
 def _award(pending: DataFrame, won: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,29 +56,27 @@ def _award(pending: DataFrame, won: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = pin(join_groups(pending, holders, ["item"], "left"))
     lost = marked.where(F.col("holder") != F.col("claimant")).select("claimant").distinct()
     settled = marked.where(F.col("holder").isNotNull())
-    return lost, without_match(marked.drop("holder"), settled, "claimant")
-
-
-def _earliest(pending: DataFrame, limit: int) -> DataFrame:
-    """All claims of as many of the earliest claimants as have at most ``limit`` claims together."""
-    numbered = with_position(pending, ["claimant", "item"], "position")
-    first_left_out = numbered.where(F.col("position") == limit + 1).first()["claimant"]
-    return pending.where(F.col("claimant") < first_left_out)
+    return lost, pin(without_match(marked.drop("holder"), settled, "claimant"))
 
 
-def _walk_in_order(block: DataFrame) -> DataFrame:
-    """The losers in a block of claims whose size the caller has checked."""
+def _walk_groups(pending: DataFrame, block_claims: int) -> DataFrame:
+    """The winning claims among each group's earliest, which depend on nothing later or outside the group."""
+    rivals = _with_first_in_line(pending).select(F.col("claimant").alias("node"), F.col("first").alias("root"))
+    sizes = pending.groupBy(F.col("claimant").alias("node")).count()
+    queues = KeyOrder.of(pin(with_roots(sizes, connected_components(rivals))), ["root"], ["node"])
+    earliest = queues.with_columns(so_far=running_sum("count")).rows.where(F.col("so_far") <= block_claims)
+    blocks = earliest.select("root", F.col("node").alias("claimant")).join(pending, "claimant")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        taken, lost = set(), []
-        for claimant, own_pairs in groupby(pairs, itemgetter(0)):
-            items = [item for _, item in own_pairs]
-            if taken.isdisjoint(items):
-                taken.update(items)
-            else:
-                lost.append(claimant)
-        yield pa.record_batch({"claimant": pa.array(lost, pa.int64())})
-
-    in_order = block.select("claimant", "item").repartition(1).sortWithinPartitions("claimant")
-    return in_order.mapInArrow(walk, "claimant bigint")
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, group in groupby(rows, itemgetter(0)):
+            taken, winners = set(), []
+            for claimant, own_rows in groupby(group, itemgetter(1)):
+                items = [item for _, _, item in own_rows]
+                if taken.isdisjoint(items):
+                    taken.update(items)
+                    winners.append(claimant)
+            yield pa.record_batch({"claimant": pa.array(winners, pa.int64())})
+
+    dealt = blocks.select("root", "claimant", "item").repartition(shuffle_partitions(pending.sparkSession), "root")
+    return pending.join(dealt.sortWithinPartitions("root", "claimant").mapInArrow(walk, "claimant bigint"), "claimant")

@@ -1,6 +1,5 @@
-"""Connected components of a graph of any size, and of the small part of it that one task sees."""
+"""Connected components of a graph of any size."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +7,6 @@ from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import pin
 
 
-def as_nodes(rows: DataFrame) -> DataFrame:
-    """Store the rows with a unique number in ``node``. Being stored, the numbers survive a lost executor."""
-    return pin(rows.withColumn("node", F.monotonically_increasing_id()))
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``node`` and ``root``, every linked node with the smallest one it reaches as its ``root``.
 
@@ -48,14 +42,3 @@ def _are_stars(links: DataFrame) -> bool:
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``node``, which for an unlinked node is the node itself."""
     return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the numbers below ``size``, the smallest that each reaches by the pairs ``left[i], right[i]``."""
-    roots = np.arange(size)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

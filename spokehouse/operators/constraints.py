@@ -60,12 +60,16 @@ class PrimaryKey:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """The column is null or holds a value of ``parent_key``, a unique key of the table ``parent``."""
+    """The column is null or holds a value of ``parent_key``, a unique key of the table ``parent``.
+
+    A parent that rows refer to cannot be deleted, unless the key ``cascades``, which deletes them with it.
+    """
 
     name: str
     column: str
     parent: str
     parent_key: str
+    cascades: bool = False
 
 
 Rule = Check | NotNull | Unique | PrimaryKey | ForeignKey
@@ -142,6 +146,14 @@ def count_failures(rows: DataFrame, rules: Sequence[Rule], parents: Parents | No
     return {rule.name: found.get(rule.name) or 0 for rule in rules}
 
 
+def count_broken_rows(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None) -> tuple[int, dict]:
+    """The number of rows that break any rule, and of those that break each rule that is broken at all."""
+    flags = [F.col("broken")[rule.name] for rule in rules]
+    counts = map(F.count_if, (reduce(or_, flags, F.lit(False)), *flags))
+    total, *each = flag_violations(rows, rules, parents).agg(*counts).first()
+    return total, {rule.name: count for rule, count in zip(rules, each) if count}
+
+
 def require(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None) -> None:
     """Raise ``ConstraintViolation`` if any row breaks any rule."""
     failures = count_failures(rows, rules, parents)

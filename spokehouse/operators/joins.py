@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.session import shuffle_partitions
-
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per group, where null is a key value like any other.
@@ -29,6 +27,13 @@ def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return join_groups(rows, _keys_of(others, key), [key], "anti")
 
 
+def has_match(others: DataFrame, key: str) -> Column:
+    """``with_match`` as a condition, for statements that take one: a correlated ``EXISTS``."""
+    # The alias hides the columns of ``others``. Without it, Spark would look for the outer key among them.
+    keys = _keys_of(others, key).toDF("_matching_key").alias("_matches")
+    return keys.where(F.col("_matching_key") == F.col(key).outer()).exists()
+
+
 def _keys_of(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).where(F.col(key).isNotNull()).distinct()
 
@@ -49,15 +54,3 @@ def side_by_side(keys: Sequence[str], /, **sides: DataFrame) -> DataFrame:
         rows.select(*keys, F.struct(*rows.columns).alias(name)) for name, rows in sides.items()
     )
     return left.join(right, list(keys), "full")
-
-
-def grid(across: DataFrame, down: DataFrame) -> DataFrame:
-    """The cells of a report with a column per row of ``across`` and a row per row of ``down``.
-
-    ``down`` is hashed into bands and ``across``, the shorter axis, is repeated for each band. That
-    makes an ordinary equi-join, which needs neither side to fit in memory.
-    """
-    bands = shuffle_partitions(across.sparkSession)
-    repeated = across.withColumn("_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    banded = down.withColumn("_band", F.pmod(F.hash(*down.columns), F.lit(bands)))
-    return repeated.join(banded, "_band").drop("_band")

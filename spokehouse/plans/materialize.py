@@ -1,6 +1,7 @@
 """Ways to compute something once and use it several times. All of them survive a lost executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.sources.folders import Folder
 
+_SCRATCH_PROPERTY = "spokehouse.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -27,10 +30,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
+    """A new folder on shared storage that lasts as long as the application, or as the ``scratch`` block around it."""
+    if block := spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY):
+        folder = Folder(spark, f"{block}/{label}-{uuid.uuid4().hex}")
+        folder.create()
+        return folder.path
     return Folder(spark, shared_folder(spark)).new_scratch(label)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the pins and work folders that a block makes when it ends. Its results must be stored elsewhere."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with Folder(spark, shared_folder(spark)).passing_scratch("block") as folder:
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing ``rows`` to shared storage.
 

@@ -1,5 +1,7 @@
 """Listings and counts of orders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from spokehouse.functions.dates import in_year
 from spokehouse.functions.labels import OPEN_STATUSES, ORDER_STATUSES, decode_label, shipping_band
 from spokehouse.functions.text import full_name
 from spokehouse.operators.joins import parents_with_children
+from spokehouse.operators.quantified import compare_with_rivals
 from spokehouse.operators.sales import sold_lines
 from spokehouse.sources.tables import read_table, read_tables
 
@@ -104,6 +107,34 @@ CITY_CUSTOMER_ORDERS_SQL = """
 """
 
 
+def order_staff_continuity(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Whether each order of a year was taken by someone who had served its customer in an earlier year.
+
+    ``served_before`` is SQL's ``= ANY`` and ``new_staff`` its ``NOT IN``, so one earlier order without a staff
+    member leaves both unknown unless there is a match. ``new_ignoring_nulls`` leaves such orders out.
+    """
+    orders = read_table(spark, data_dir, "retail_orders")
+    earlier = orders.where(F.col("order_date") < date(year, 1, 1)).select("customer_id", "staff_id").distinct()
+
+    def is_among(rows: DataFrame, rivals: DataFrame, name: str) -> DataFrame:
+        compared = compare_with_rivals(rows, rivals, ["customer_id"], "staff_id", "=")
+        return compared.withColumnRenamed("any", name).drop("all")
+
+    rows = orders.where(in_year("order_date", year)).select("order_id", "customer_id", "staff_id")
+    rows = is_among(rows, earlier, "served_before").withColumn("new_staff", ~F.col("served_before"))
+    rows = is_among(rows, earlier.dropna(subset=["staff_id"]), "is_known")
+    return rows.withColumn("new_ignoring_nulls", ~F.col("is_known")).drop("is_known")
+
+
+_EARLIER_STAFF_SQL = "SELECT staff_id FROM retail_orders WHERE customer_id = o.customer_id AND year(order_date) < 2019"
+ORDER_STAFF_CONTINUITY_SQL = f"""
+    SELECT order_id, customer_id, staff_id, staff_id = ANY ({_EARLIER_STAFF_SQL}) AS served_before,
+        staff_id NOT IN ({_EARLIER_STAFF_SQL}) AS new_staff,
+        staff_id NOT IN ({_EARLIER_STAFF_SQL} AND staff_id IS NOT NULL) AS new_ignoring_nulls
+    FROM retail_orders o WHERE year(order_date) = 2019
+"""
+
+
 def open_orders_view(spark: SparkSession, data_dir: str, view: str = "open_orders") -> DataFrame:
     """Define the support team's view of pending and processing orders with contacts, and read it."""
     orders, customers = read_tables(spark, data_dir, "retail_orders", "retail_customers")

@@ -104,14 +104,14 @@ CATEGORY_PRODUCTS_SQL = """
 
 
 def model_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct model years in the catalogue, with the number of products of each."""
-    products = read_table(spark, data_dir, "products").dropna(subset=["model_year"])
+    """The distinct model years in the catalogue, with the number of products of each. An unknown year comes first."""
+    products = read_table(spark, data_dir, "products")
     return products.groupBy("model_year").agg(F.count("*").alias("products")).orderBy("model_year")
 
 
 MODEL_YEARS_SQL = """
-    SELECT model_year, count(*) AS products FROM products WHERE model_year IS NOT NULL GROUP BY ALL
-    ORDER BY model_year
+    SELECT model_year, count(*) AS products FROM products GROUP BY ALL
+    ORDER BY model_year NULLS FIRST
 """
 
 

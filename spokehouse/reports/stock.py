@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.labels import stock_band
-from spokehouse.operators.joins import grid, side_by_side
+from spokehouse.operators.joins import side_by_side
 from spokehouse.operators.ranking import top_per_group
 from spokehouse.operators.sales import SOLD_LINES_SQL, units_sold
 from spokehouse.sources.tables import read_table, read_tables
@@ -89,7 +89,7 @@ def store_brand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("store_id", "brand_name")
         .agg(F.sum("units").alias("units"))
     )
-    cells = grid(stores.select("store_id", "store_name"), branded.select("brand_name").distinct())
+    cells = stores.select("store_id", "store_name").crossJoin(branded.select("brand_name").distinct())
     return cells.join(sold, ["store_id", "brand_name"], "left").select(
         "store_id", "store_name", "brand_name", F.zeroifnull("units").alias("units")
     )

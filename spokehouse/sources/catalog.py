@@ -4,6 +4,7 @@ The tables are external, so dropping or redefining one never touches a file.
 """
 
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,8 @@ from spokehouse.sources.folders import Folder
 from spokehouse.sources.literals import as_struct
 from spokehouse.sources.stored import StoredTable
 
+_DEFINITION = "spokehouse.definition"
+
 
 def identifier(*parts: str) -> str:
     """A name in SQL text, quoted so that it can hold anything."""
@@ -51,8 +54,11 @@ def create_table(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
-) -> None:
-    """Declare a typed table over a folder, in place of any external table of that name."""
+) -> bool:
+    """Declare a typed table over a folder, in place of any other external table of that name.
+
+    A table that was declared in just this way is left alone, with its partitions. Returns whether it is new.
+    """
     statement = f"CREATE TABLE {_table(name)} ({_columns(schema)}) USING {identifier(file_format)}"
     if options:
         statement += f" OPTIONS ({', '.join(f'{_literal(k)} = {_literal(v)}' for k, v in options.items())})"
@@ -60,8 +66,29 @@ def create_table(
         statement += f" PARTITIONED BY ({', '.join(map(identifier, partition_by))})"
     folder = Folder(spark, location)
     folder.create()
+    statement += f" LOCATION {_literal(folder.qualified_path)}"
+    definition = sha256(statement.encode()).hexdigest()
+    if _definition_of(spark, name) == definition:
+        return False
     drop_table(spark, name)
-    spark.sql(f"{statement} LOCATION {_literal(folder.qualified_path)}")
+    spark.sql(f"{statement} TBLPROPERTIES ({_DEFINITION} = '{definition}')")
+    return True
+
+
+def _definition_of(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(_table(name)):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_table(name)}").collect()).get(_DEFINITION)
+
+
+def add_partitions(spark: SparkSession, name: str, column: str, folders: Sequence[str]) -> None:
+    """Add the folders, which end in ``<column>=<value>``, unless they are known, and show their new files."""
+    partitions = " ".join(
+        f"PARTITION ({identifier(column)} = {_literal(folder.rpartition('=')[2])}) LOCATION {_literal(folder)}"
+        for folder in folders
+    )
+    if partitions:
+        spark.sql(f"ALTER TABLE {_table(name)} ADD IF NOT EXISTS {partitions}")
 
 
 def register(table: StoredTable, name: str) -> None:
@@ -76,18 +103,16 @@ def register(table: StoredTable, name: str) -> None:
             raise ValueError(f"{table.path} lies in several folders; compact it first")
         create_table(spark, name, table.schema, folders[0] if folders else f"{table.path}/empty")
         return
-    create_table(spark, name, table.schema, f"{table.path}/empty", partition_by=[column])
-    partitions = " ".join(
-        f"PARTITION ({identifier(column)} = {_literal(folder.rpartition('=')[2])}) LOCATION {_literal(folder)}"
-        for folder in folders
-    )
-    if partitions:
-        spark.sql(f"ALTER TABLE {_table(name)} ADD {partitions}")
+    # Other folders make it another table, so that no partition of an earlier state stays.
+    state = {"folders": sha256("\n".join(folders).encode()).hexdigest()}
+    create_table(spark, name, table.schema, f"{table.path}/empty", partition_by=[column], options=state)
+    add_partitions(spark, name, column, folders)
 
 
 def add_columns(spark: SparkSession, name: str, columns: str) -> None:
     """Add nullable columns. No file is rewritten; the existing rows read as null there."""
     spark.sql(f"ALTER TABLE {_table(name)} ADD COLUMNS ({_columns(columns)})")
+    spark.sql(f"ALTER TABLE {_table(name)} UNSET TBLPROPERTIES IF EXISTS ({_DEFINITION})")
 
 
 def reshape_table(

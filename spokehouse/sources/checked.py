@@ -1,28 +1,44 @@
-"""A stored table that carries its constraints and checks every insert against them."""
+"""A stored table that carries its constraints and checks every change against them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.constraints import (
+    ConstraintViolation,
     NotNull,
     Parents,
     PrimaryKey,
     Rule,
     Unique,
+    count_broken_rows,
     require,
     rule_from_json,
     rule_to_json,
     with_broken_rule,
 )
 from spokehouse.operators.joins import join_groups
+from spokehouse.operators.modify import delete_rows, merge_rows, update_rows
+from spokehouse.plans.materialize import cached
 from spokehouse.sources.literals import no_rows
 from spokehouse.sources.stored import StoredTable
 
 
+class ChangeRefused(ConstraintViolation):
+    """A change would have left ``rows`` rows that break rules. ``failures`` counts them by rule."""
+
+    def __init__(self, rows: int, failures: Mapping[str, int]):
+        super().__init__(", ".join(f"{count} rows would break {name}" for name, count in failures.items()))
+        self.rows, self.failures = rows, failures
+
+
 class CheckedTable:
-    """``parents`` holds the rows of the tables that the foreign keys name."""
+    """``parents`` holds the rows of the tables that the foreign keys name.
+
+    A change is stored whole, or refused whole. Only this table's own rules are known here: to delete
+    from a table that others refer to, use ``RelatedTables``.
+    """
 
     def __init__(self, stored: StoredTable, parents: Parents | None = None):
         self.stored = stored
@@ -38,9 +54,10 @@ class CheckedTable:
     def rules(self) -> list[Rule]:
         return [rule_from_json(rule) for rule in self.stored.properties.get("rules", [])]
 
-    def add_rule(self, rule: Rule) -> None:
-        """Enforce one more rule from now on. Raises ``ConstraintViolation`` if stored rows break it."""
-        require(self.stored.read(), [rule], self.parents)
+    def add_rule(self, rule: Rule, check_stored: bool = True) -> None:
+        """Enforce one more rule from now on. Raises ``ConstraintViolation`` if stored rows are found to break it."""
+        if check_stored:
+            require(self.stored.read(), [rule], self.parents)
         others = [other for other in self.rules if other.name != rule.name]
         self.stored.set_properties(rules=[rule_to_json(kept) for kept in (*others, rule)])
 
@@ -54,6 +71,36 @@ class CheckedTable:
         require(self.stored.read().unionByName(rows), keys)
         self.stored.append(rows, batch)
 
+    def update(self, condition: Column, assignments: Mapping[str, Column], batch: str | None = None) -> None:
+        """Store what ``update_rows`` gives, or raise ``ChangeRefused``."""
+        self._replace(update_rows(self.stored.read(), condition, assignments), batch)
+
+    def delete(self, condition: Column, batch: str | None = None) -> None:
+        """Store what ``delete_rows`` gives, or raise ``ChangeRefused``."""
+        self._replace(delete_rows(self.stored.read(), condition), batch)
+
+    def merge(
+        self,
+        source: DataFrame,
+        keys: Sequence[str],
+        update: Mapping[str, Column] | None = None,
+        delete_when: Column | None = None,
+        batch: str | None = None,
+    ) -> None:
+        """Store what ``merge_rows`` gives, or raise ``ChangeRefused``. By default a source row replaces its match."""
+        whole_row = {name: F.col("source")[name] for name in self.stored.schema.names}
+        merged = merge_rows(self.stored.read(), source, keys, update or whole_row, whole_row, delete_when)
+        self._replace(merged.drop("action"), batch)
+
+    def _replace(self, rows: DataFrame, batch: str | None) -> None:
+        if batch in self.stored.batches:
+            return
+        with cached(rows):
+            broken, failures = count_broken_rows(rows, self.rules, self.parents)
+            if broken:
+                raise ChangeRefused(broken, failures)
+            self.stored.replace(rows, batch)
+
     def judge_each(self, rows: DataFrame, order: str) -> DataFrame:
         """Add ``broken_rule`` as if the rows were inserted one by one, in ascending unique ``order``.
 

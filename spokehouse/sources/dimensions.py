@@ -70,7 +70,7 @@ class HistoryDimension:
         One more change never lowers a key's number of versions, so no stored version has to be deleted.
         """
         arrived = self.log.read_batch(batch)
-        affected = states_to_replay(self.table.read(), self.log.read(), arrived, self.key, self.tracked)
+        affected = states_to_replay(self._versions_touched_by(batch), self.log.read(), arrived, self.key, self.tracked)
         with cached(affected) as states, cached(versions_of(states, self.key)) as versions:
             self.table.put(versions, batch)
 
@@ -78,8 +78,12 @@ class HistoryDimension:
         self.record(changes, batch)
         self.repair(batch)
 
-    def check(self) -> None:
-        require(self.read().where("is_current"), [Unique("one_open_version", [self.key])])
+    def check(self, batch: str) -> None:
+        """Raise if a key that the batch touched has more than one open version."""
+        require(self._versions_touched_by(batch).where("valid_to IS NULL"), [Unique("one_open_version", [self.key])])
+
+    def _versions_touched_by(self, batch: str) -> DataFrame:
+        return self.table.lookup(self.log.read_batch(batch).select(self.key).distinct())
 
     def read(self) -> DataFrame:
         return self.table.read().drop("opened_seq", "closed_seq").withColumn("is_current", F.col("valid_to").isNull())

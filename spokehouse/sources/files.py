@@ -1,70 +1,102 @@
-"""Raw text files. Rows name their file by its absolute ``path`` and its ``modified_at`` time."""
+"""Raw files. Rows name their file by its absolute ``path``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spokehouse.plans.materialize import pin
-from spokehouse.sources.formats import UNUSED_MARKER
+from spokehouse.session import prepare
 from spokehouse.sources.literals import no_rows
-from spokehouse.sources.records import csv_records
-
-WHOLE_FILE_SETTING = "spark.spokehouse.wholeFile.maxBytes"
-DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LINES = "address string, size bigint, split bigint, place bigint, line string"
+_BYTE_ORDER_MARK_BYTES = 3
+
+
+def file_stream(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
+    """A reader of files as they appear, oldest first and at most ``max_files`` at a time, however old they are.
+
+    By default Spark passes over, in silence, any file that is a week older than the newest it has seen.
+    """
+    reader = prepare(spark).readStream.schema(schema).option("maxFileAge", "36500000d")
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
 def read_whole_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Every non-empty file below the folders, with ``size`` and ``body``. Only ``body`` opens a file."""
+    """Every non-empty file below the folders, with ``modified_at``, ``size`` and ``body``. Only ``body`` opens it."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return _as_text(reader.load(list(folders)) if folders else no_rows(spark, _BINARY_FILES))
 
 
 def stream_whole_files(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:
     """Like ``read_whole_files``, for the files as they appear."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _as_text(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).load(folder))
+    return _as_text(file_stream(spark, _BINARY_FILES, max_files).load(folder, "binaryFile", recursiveFileLookup=True))
+
+
+def read_lines(spark: SparkSession, folders: Sequence[str], since_second: int | None = None) -> DataFrame:
+    """All lines of the files below the folders, or of those modified since an epoch second, for ``csv_records``.
+
+    A file of any size is cut into splits. ``place`` counts up by one through the lines of a split.
+    """
+    if not folders:
+        return no_rows(spark, _LINES)
+    lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
+    if since_second is not None:
+        lines = lines.where(F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(since_second)))
+    origin = (f"_metadata.file_{field}" for field in ("path", "size", "block_start"))
+    return lines.select(*origin, F.monotonically_increasing_id(), "value").toDF(*no_rows(spark, _LINES).columns)
+
 
+def csv_records(lines: DataFrame, files: DataFrame | None = None, with_header: bool = False) -> DataFrame:
+    """The non-empty lines after each file's first: ``path``, ``line_no`` and ``raw_text`` without its line end.
 
-def read_csv_records(
-    spark: SparkSession, folders: Sequence[str], largest_size: int | None = None, with_header: bool = False
-) -> DataFrame:
-    """The records of the files below the folders; see ``csv_records`` for the columns.
+    If ``files`` is given, only its paths are kept, and its other columns are added. ``with_header`` adds the
+    column ``header``, and keeps line 1 so that a file without records shows too.
 
-    Small files are read whole, which is the only way to number their lines. A large one is split
-    among tasks by Spark's CSV reader; its lines get no number, and those of only white space are
-    skipped like empty ones. If ``largest_size`` shows that no file is large, none is looked for.
+    The lines are stored once, since Spark might cut the files differently if it read them a second time.
     """
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    small_files = read_whole_files(spark, folders).where(F.col("size") <= limit).drop("size")
-    records = csv_records(small_files, with_header)
-    if not folders or (largest_size is not None and largest_size <= limit):
-        return records
-    of_large_files = _split_lines(spark, folders, limit, skip_header=True).drop("in_first_split")
-    if with_header:
-        headers = (
-            _split_lines(spark, folders, limit, skip_header=False)
-            .where("in_first_split")
-            .withColumn("place", F.monotonically_increasing_id())
-            .groupBy("path")
-            .agg(F.min_by("raw_text", "place").alias("header"))
-        )
-        of_large_files = of_large_files.join(pin(headers), "path")
-    return records.unionByName(of_large_files, allowMissingColumns=True)
-
-
-def _split_lines(spark: SparkSession, folders: Sequence[str], larger_than: int, skip_header: bool) -> DataFrame:
-    whole_lines = {"sep": UNUSED_MARKER, "quote": "", "lineSep": "\n", "recursiveFileLookup": True}
-    lines = spark.read.schema("line string").options(**whole_lines, header=skip_header).csv(list(folders))
-    return lines.where(F.col("_metadata.file_size") > larger_than).select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.regexp_replace("line", r"\r\z", "").alias("raw_text"),
+    lines = pin(lines)
+    splits = _describe_splits(lines, with_header)
+    if files is not None:
+        splits = splits.join(files, "path")
+    working = ("address", "split", "shift", "open_place")
+    records = lines.join(splits, ["address", "split"]).select(
+        *(name for name in splits.columns if name not in working),
+        (F.col("place") + F.col("shift")).alias("line_no"),
+        _without_end(F.col("line"), F.col("place"), F.col("open_place")).alias("raw_text"),
+    )
+    return records.where((F.col("line_no") > (0 if with_header else 1)) & (F.col("raw_text") != ""))
+
+
+def _describe_splits(lines: DataFrame, with_header: bool) -> DataFrame:
+    """For each split, the ``shift`` from its places to line numbers, and the ``open_place`` of an unended line."""
+    splits = lines.groupBy("address", "size", "split").agg(
+        F.max("place").alias("last_place"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.min_by("line", "place").alias("first_line"),
+    )
+    so_far = Window.partitionBy("address").orderBy("split")
+    # Counting a line feed for every line overshoots by one if the last has none. The reader skips a byte order mark.
+    lacks_line_feed = (F.sum("bytes").over(so_far) - F.col("size")).isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
+    open_place = F.when(F.lead("split").over(so_far).isNull() & lacks_line_feed, F.col("last_place"))
+    first_line = _without_end(F.col("first_line"), F.col("last_place") - F.col("lines") + 1, F.col("open_place"))
+    return splits.withColumn("open_place", open_place).select(
+        "address",
+        "split",
+        F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B"))).alias("path"),
+        (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift"),
+        "open_place",
+        *([F.first(first_line).over(so_far).alias("header")] if with_header else []),
     )
 
 
+def _without_end(line: Column, place: Column, open_place: Column) -> Column:
+    """A carriage return is part of the line end only if a line feed followed it."""
+    return F.when(line.endswith("\r") & ~place.eqNullSafe(open_place), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _as_text(files: DataFrame) -> DataFrame:
     return files.withColumn("content", F.col("content").cast("string")).toDF("path", "modified_at", "size", "body")

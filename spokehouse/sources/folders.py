@@ -1,6 +1,9 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +38,12 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob, without fetching the others from the JVM."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        matches = self._files.globStatus(self._hadoop_path(f"{literal_path}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self, name: str = "") -> int:
         """The bytes held in a subfolder, at any depth."""
         return self._files.getContentSummary(self._at(name)).getLength()
@@ -66,3 +75,13 @@ class Folder:
         self._files.mkdirs(self._at(name))
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def passing_scratch(self, label: str) -> Iterator[str]:
+        """Make a uniquely named subfolder for the length of a block."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import join_groups
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.stored import Spread, StoredTable
 
@@ -20,6 +19,8 @@ class KeyedTable:
     files. Instead the rows changed lately lie in a small recent layer that hides their keys in
     the base layer. Each batch rewrites the recent layer. Once those rewrites add up to ``fold_at``
     times the size of the base, it is cheaper to fold the two together and start afresh.
+
+    The base is sorted by key, so a lookup skips the files outside the range of its keys. Keys are never null.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_at: float = 1.0):
@@ -30,15 +31,18 @@ class KeyedTable:
     def start(self, rows: DataFrame) -> None:
         """Store the first rows. A table that has been started before is left as it is."""
         if not self.stored.exists():
-            self.stored.replace(_in_layer(rows, BASE), properties={"keys": self.keys})
+            self.stored.replace(self._as_base(rows), properties={"keys": self.keys})
 
     def read(self) -> DataFrame:
         return self._overlay(self._layer(BASE), self._layer(RECENT))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted``."""
-        base, recent = (join_groups(self._layer(name), wanted, self.keys, "semi") for name in (BASE, RECENT))
-        return self._overlay(base, recent)
+        """The rows that match ``wanted``, which has the first key column or more. Both layers are narrowed first."""
+        leading = F.col(self.keys[0])
+        in_range = leading.between(*(wanted.agg(end(leading)).scalar() for end in (F.min, F.max)))
+        base, recent = (self._layer(name) for name in (BASE, RECENT))
+        narrowed = (layer.join(wanted, wanted.columns, "semi") for layer in (base.where(in_range), recent))
+        return self._overlay(*narrowed).select(base.columns)
 
     def put(self, rows: DataFrame, batch: str | None = None, their_keys: DataFrame | None = None) -> None:
         """Add or replace rows, all or nothing. Give ``their_keys`` if these are cheaper to compute alone."""
@@ -46,17 +50,20 @@ class KeyedTable:
         rewritten = self.stored.properties.get("rewritten", 0) + self._size(RECENT)
         fold = rewritten > self.fold_at * self._size(BASE)
         before = self.read() if fold else self._layer(RECENT)
-        after = join_groups(before, changed, self.keys, "anti").unionByName(rows)
+        after = before.join(changed, self.keys, "anti").select(before.columns).unionByName(rows)
         if fold:
-            self.stored.replace(_in_layer(after, BASE), batch, {"rewritten": 0})
+            self.stored.replace(self._as_base(after), batch, {"rewritten": 0})
         else:
             self.stored.replace_partitions([RECENT], _in_layer(after, RECENT), batch, {"rewritten": rewritten})
 
+    def _as_base(self, rows: DataFrame) -> DataFrame:
+        return _in_layer(rows, BASE).repartitionByRange(*self.keys).sortWithinPartitions(LAYER, *self.keys)
+
     def _layer(self, name: str) -> DataFrame:
         return self.stored.read_partitions([name]).drop(LAYER)
 
     def _overlay(self, base: DataFrame, recent: DataFrame) -> DataFrame:
-        return join_groups(base, recent, self.keys, "anti").unionByName(recent)
+        return base.join(recent, self.keys, "anti").select(base.columns).unionByName(recent)
 
     def _size(self, name: str) -> int:
         folders = (path for path in self.stored.folders() if path.endswith(f"/{LAYER}={name}"))

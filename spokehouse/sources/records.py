@@ -7,24 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from spokehouse.functions.csv_text import LINE_END, split_fields, typed_field
+from spokehouse.functions.csv_text import split_fields, typed_field
 from spokehouse.functions.json_text import DOCUMENT, MILLISECOND_TIME, parse_sealed, seal_holds, typed_value
 from spokehouse.plans.materialize import with_computed
 
 
-def csv_records(files: DataFrame, with_header: bool = False) -> DataFrame:
-    """Replace each file's ``body`` by its non-empty lines after the header: ``line_no`` and ``raw_text``.
-
-    ``with_header`` adds the column ``header``, and keeps line 1 so that a file without records shows too.
-    """
-    if with_header:
-        files = files.withColumn("header", F.split("body", LINE_END, 2)[0])
-    others = [name for name in files.columns if name != "body"]
-    lines = files.select(*others, F.posexplode(F.split("body", LINE_END)).alias("line_no", "raw_text"))
-    records = lines.where((F.col("line_no") >= (0 if with_header else 1)) & (F.col("raw_text") != ""))
-    return records.withColumn("line_no", F.col("line_no") + 1)
-
-
 def parse_csv(records: DataFrame, layout: str) -> DataFrame:
     """Add the layout's typed fields of ``raw_text``, and ``problem``, which is null if all is well."""
     schema = StructType.fromDDL(layout)

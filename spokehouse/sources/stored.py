@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from enum import Enum, auto
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Of batches named <series>#<number> a table remembers only the last, as a stream replays no other.
 SERIES_MARK = "#"
 
+# A stream's small writes to one partition are merged once there are so many.
+MERGE_AT = 8
+
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a partition column, which are as few as a table's folders."""
@@ -78,6 +82,8 @@ class StoredTable:
     that name, which is what makes retries, resumed runs and replayed micro-batches harmless.
     ``properties`` are JSON values that are published together with the rows. A table that exists
     keeps the partitioning and file format of its first write.
+
+    The earlier appends of a stream are merged as it goes, and pass through ``when_merged`` on the way.
     """
 
     def __init__(
@@ -88,10 +94,12 @@ class StoredTable:
         then_by: str | None = None,
         file_format: FileFormat = PARQUET,
         spread: Spread = Spread.BY_SIZE,
+        when_merged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
         self.spread = spread
+        self.when_merged = when_merged
         self._data = Folder(spark, Folder(spark, f"{path}/data").qualified_path)
         self._versions = Folder(spark, f"{path}/versions")
         self._seen = _Version()
@@ -102,8 +110,8 @@ class StoredTable:
 
     def _current(self) -> _Version:
         may_be_stale = self._seen.number == 0 or self._versions.exists(_version_file(self._seen.number + 1))
-        if may_be_stale and (files := self._versions.names()):
-            self._seen = _Version(**json.loads(self._versions.read_text(files[-1])))
+        if may_be_stale and (latest := self._versions.last_name("*.json")):
+            self._seen = _Version(**json.loads(self._versions.read_text(latest)))
         return self._seen
 
     def exists(self) -> bool:
@@ -155,6 +163,8 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows of the same columns and types. The first write creates the table."""
         if batch not in self.batches:
+            if batch and SERIES_MARK in batch:
+                self._merge_small_writes()
             write, folders = self._write(self._conforming(rows))
             self._publish(rows, self._current().folders + folders, write, batch)
 
@@ -203,6 +213,19 @@ class StoredTable:
     def set_properties(self, **properties: Any) -> None:
         self._add_version(properties=self.properties | properties)
 
+    def _merge_small_writes(self) -> None:
+        """Keep the folders of a partition few. One that outweighs all smaller ones is spared, so rows seldom move."""
+        folders, small = self._current().folders, []
+        for _, group in groupby(sorted(folders, key=_partition_of), _partition_of):
+            if len(own := list(group)) >= MERGE_AT:
+                sized = sorted((self._data.size(folder), folder) for folder in own)
+                while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
+                    sized.pop()
+                small += [folder for _, folder in sized] if len(sized) >= MERGE_AT else []
+        if small:
+            _, merged = self._write(self.when_merged(self._scan(small)).hint("rebalance"))
+            self._add_version(folders=sorted(set(folders) - set(small)) + merged)
+
     def _partition_names(self, values: Iterable) -> set[str]:
         """Folder names for dates, numbers and plain words, which Spark writes as they print."""
         return {f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in values}

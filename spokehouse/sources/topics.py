@@ -4,7 +4,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.session import prepare
 from spokehouse.sources.records import parse_json
@@ -68,11 +67,12 @@ def is_late(allowed_minutes: int = ALLOWED_LATENESS_MINUTES) -> Column:
     return delay_micros() > allowed_minutes * 60_000_000
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str, max_records: int = 50_000_000) -> DataFrame:
+def read_kafka(spark: SparkSession, servers: str, topic: str, max_records: int | None) -> DataFrame:
     """A Kafka topic as a stream of records. Needs Spark's Kafka connector on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    reader = prepare(spark).readStream.format("kafka").options(**options, maxOffsetsPerTrigger=max_records)
-    return from_kafka_rows(reader.load())
+    if max_records:
+        options["maxOffsetsPerTrigger"] = str(max_records)
+    return from_kafka_rows(prepare(spark).readStream.format("kafka").options(**options).load())
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -91,6 +91,6 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
 
 
-def kafka_writer(messages: DataFrame, servers: str) -> DataStreamWriter:
-    """A writer of messages to Kafka, which delivers each at least once."""
-    return to_kafka_rows(messages).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+def write_kafka(messages: DataFrame, servers: str) -> None:
+    """Send messages to Kafka, each at least once."""
+    to_kafka_rows(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save()

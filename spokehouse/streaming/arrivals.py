@@ -5,13 +5,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.text import standard_symbol
 from spokehouse.jobs.bulk_load import CSV_VERDICTS_SQL, BulkLoader
 from spokehouse.jobs.market import closing_prices, current_listings, sector_summary
-from spokehouse.plans.materialize import work_folder
+from spokehouse.operators.joins import side_by_side, with_match, without_match
+from spokehouse.plans.materialize import cached, work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.catalog import create_namespace
 from spokehouse.sources.feeds import FEEDS
-from spokehouse.sources.landing import LandingZone, archived_files
+from spokehouse.sources.landing import LandingZone, archived_files, landing_date
 from spokehouse.sources.raw_text_sql import FORECASTS_SQL, PROFILES_SQL, json_feed, json_number, json_text
 from spokehouse.sources.stored import StoredTable, distinct_values
 from spokehouse.streaming.runner import replay_files, run_batches
@@ -25,18 +27,14 @@ class EventDrivenWarehouse:
 
     def __init__(self, zone: LandingZone, warehouse: str, namespace: str):
         self.zone, self.spark, self.namespace = zone, zone.spark, namespace
-        self.loader = BulkLoader(zone, warehouse, FEEDS)
+        self.loader = BulkLoader(zone, warehouse, FEEDS, partition_by={"stock_prices": "trade_date"})
         self.sectors = StoredTable(self.spark, f"{warehouse}/sector_summary", partition_by="trade_date")
         self.activity = StoredTable(self.spark, f"{warehouse}/feed_activity", partition_by="landing_date")
         self.outbox = StoredTable(self.spark, f"{warehouse}/notices")
         create_namespace(self.spark, namespace, warehouse)
 
     def apply(self, arrivals: DataFrame, batch: str) -> None:
-        together(
-            self.spark,
-            self._catalogue,
-            partial(self.loader.load, arrivals.where(F.col("feed").isin(*FEEDS)), batch),
-        )
+        together(self.spark, partial(self._catalogue, arrivals), partial(self.loader.load, arrivals, batch))
         outcomes = self.loader.history.read_batch(batch).withColumn("notice", _notice())
         notices = outcomes.select("file_path", "feed", "landed_at", "notice").dropna()
         together(
@@ -46,19 +44,34 @@ class EventDrivenWarehouse:
             partial(self.outbox.append, notices, batch),
         )
 
-    def _catalogue(self) -> None:
+    def _catalogue(self, arrivals: DataFrame) -> None:
+        dates = dict(arrivals.groupBy("feed").agg(F.collect_set(landing_date())).collect())
         for feed in FEEDS:
-            self.zone.register(feed, f"{self.namespace}.raw_{feed}")
+            self.zone.register(feed, f"{self.namespace}.raw_{feed}", dates.get(feed, []))
 
     def _refresh_sectors(self, batch: str) -> None:
-        """New prices change their own days only. A new listing can move its symbol on every day."""
+        """Recompute the days that have new prices, and those on which a symbol traded whose sector has changed."""
         prices, listings = self.loader.tables["stock_prices"], self.loader.tables["company_list"]
-        concerned = prices.read_batch(batch) if listings.read_batch(batch).isEmpty() else prices.read()
-        days = distinct_values(concerned, "trade_date")
-        closing = closing_prices(prices.read().where(F.col("trade_date").isin(days)))
+        days = set(distinct_values(prices.read_batch(batch), "trade_date"))
+        with cached(_moved_symbols(listings.read(), listings.read_batch(batch))) as moved:
+            if not moved.isEmpty():
+                days.update(distinct_values(with_match(_standardized(prices.read()), moved, "symbol"), "trade_date"))
+        closing = closing_prices(prices.read_partitions(days))
         self.sectors.replace_partitions(days, sector_summary(closing, current_listings(listings.read())), batch)
 
 
+def _standardized(records: DataFrame) -> DataFrame:
+    return records.withColumn("symbol", standard_symbol(F.col("symbol")))
+
+
+def _moved_symbols(listings: DataFrame, new: DataFrame) -> DataFrame:
+    """The symbols whose sector is another with the ``new`` listings than without them."""
+    concerned = with_match(_standardized(listings), _standardized(new), "symbol")
+    before = current_listings(without_match(concerned, new, "file_path"))
+    pairs = side_by_side(["symbol"], before=before, after=current_listings(concerned))
+    return pairs.where(~F.col("before.sector").eqNullSafe(F.col("after.sector"))).select("symbol")
+
+
 def _notice() -> Column:
     rejected = F.col("rejected")
     counts = F.format_string("%d of %d records rejected", rejected, rejected + F.col("loaded"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.sources.stored import Spread, StoredTable
 from spokehouse.sources.topics import POSITION, Topic
-from spokehouse.streaming.runner import read_topic, run_batches
+from spokehouse.streaming.runner import FILES_PER_BATCH, read_topic, run_batches
 
 
 class TopicConsumer(ABC):
@@ -15,7 +15,8 @@ class TopicConsumer(ABC):
 
     A repeated record has its original's position and arrival time. It is looked for in the journal,
     within the batch's own span of arrival times. Unlike a state store, this neither grows with the
-    stream nor needs a watermark, which would drop the records that fall behind it.
+    stream nor needs a watermark, which would drop the records that fall behind it. When the
+    journal's earlier batches are merged, only their positions and arrival times are kept.
     """
 
     topic: Topic
@@ -23,7 +24,9 @@ class TopicConsumer(ABC):
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.warehouse = warehouse
-        self.journal = StoredTable(spark, f"{warehouse}/journal", partition_by="arrival_date", spread=Spread.AS_IS)
+        self.journal = StoredTable(
+            spark, f"{warehouse}/journal", partition_by="arrival_date", spread=Spread.AS_IS, when_merged=_positions_only
+        )
 
     @abstractmethod
     def process(self, records: DataFrame, batch: str) -> None:
@@ -33,9 +36,9 @@ class TopicConsumer(ABC):
     def result(self) -> DataFrame:
         """The consumer's main output as it now stands."""
 
-    def consume(self, source: str, every: str | None = None) -> DataFrame:
+    def consume(self, source: str, every: str | None = None, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
         """Go on from where the last call stopped, and return the result; see ``read_topic`` and ``run``."""
-        stream = read_topic(self.spark, source, self.topic.name)
+        stream = read_topic(self.spark, source, self.topic.name, max_files)
         run_batches(stream, self.apply, f"{self.warehouse}/checkpoint", every)
         return self.result()
 
@@ -54,3 +57,8 @@ class TopicConsumer(ABC):
             return records
         in_span = F.col("arrived_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
         return records.join(self.journal.read_partitions(dates).where(in_span), list(POSITION), "anti")
+
+
+def _positions_only(journal: DataFrame) -> DataFrame:
+    content = (field for field in journal.schema if field.name not in (*POSITION, "arrived_at", "arrival_date"))
+    return journal.withColumns({field.name: F.lit(None).cast(field.dataType) for field in content})

@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from spokehouse.operators.dedupe import latest_per_key
 from spokehouse.plans.materialize import cached, work_folder
 from spokehouse.plans.parallel import together
-from spokehouse.sources.feeds import CSV_LAYOUTS, FILE_ORDER, csv_field_names, feed_records
-from spokehouse.sources.files import stream_whole_files
+from spokehouse.sources.feeds import CSV_LAYOUTS, FILE_ORDER, csv_field_names
 from spokehouse.sources.landing import LandingZone, archived_files
 from spokehouse.sources.raw_text_sql import csv_feed
 from spokehouse.sources.records import unusable, usable, with_problems
 from spokehouse.sources.stored import StoredTable
-from spokehouse.sources.topics import kafka_writer
-from spokehouse.streaming.runner import KAFKA_SCHEME, WAVES, replay_files, run, run_batches
+from spokehouse.sources.topics import write_kafka
+from spokehouse.streaming.runner import KAFKA_SCHEME, WAVES, replay_files, run_batches
 
 FEED = "stock_prices"
 PRICE_FIELDS = csv_field_names(FEED)
 PRICE_TOPIC = "daily_prices"
-MESSAGE_SCHEMA = "topic string, topic_partition int, record_key string, record_value string"
 
 
 class PriceFiles:
@@ -79,9 +77,9 @@ STREAM_PRICE_FILE_INGEST_SQL = f"""
 """
 
 
-def price_messages(files: DataFrame, partitions: int) -> DataFrame:
+def price_messages(records: DataFrame, partitions: int) -> DataFrame:
     """One JSON message per well-formed price record that has a symbol, keyed and partitioned by it."""
-    prices = usable(feed_records(files.select("body"), FEED)).where(F.col("symbol").isNotNull())
+    prices = usable(records).where(F.col("symbol").isNotNull())
     return prices.select(
         F.lit(PRICE_TOPIC).alias("topic"),
         F.pmod(F.hash("symbol"), F.lit(partitions)).alias("topic_partition"),
@@ -93,20 +91,23 @@ def price_messages(files: DataFrame, partitions: int) -> DataFrame:
 def publish_prices(
     zone: LandingZone, target: str, checkpoint: str, partitions: int = 12, every: str | None = None
 ) -> None:
-    """Publish the records of new price files: exactly once to a folder, at least once to ``kafka://<servers>``."""
-    messages = price_messages(stream_whole_files(zone.spark, zone.feed_folder(FEED)), partitions)
-    if target.startswith(KAFKA_SCHEME):
-        writer = kafka_writer(messages, target.removeprefix(KAFKA_SCHEME))
-    else:
-        writer = messages.writeStream.format("parquet").option("path", target)
-    run(writer, checkpoint, every)
+    """Publish the records of new price files: once to a stored table, at least once to ``kafka://<servers>``."""
+
+    def publish(arrivals: DataFrame, batch: str) -> None:
+        messages = price_messages(zone.records(FEED, arrivals), partitions)
+        if target.startswith(KAFKA_SCHEME):
+            write_kafka(messages, target.removeprefix(KAFKA_SCHEME))
+        else:
+            StoredTable(zone.spark, target).append(messages, batch)
+
+    run_batches(zone.stream_arrivals(FEED), publish, checkpoint, every)
 
 
 def stream_price_producer(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The messages published for the archived price files, read back and decoded."""
     topic, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     replay_files(archived_files(spark, data_dir, FEED), lambda zone: publish_prices(zone, topic, checkpoint), waves)
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
+    messages = StoredTable(spark, topic).read()
     decoded = messages.withColumn("price", F.from_json("record_value", CSV_LAYOUTS[FEED]))
     return decoded.select(*messages.columns, "price.trade_date", "price.close_price", "price.volume")
 

@@ -4,11 +4,10 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokehouse.operators.batches import split_by_time
-from spokehouse.plans.materialize import work_folder
-from spokehouse.session import prepare
+from spokehouse.plans.materialize import scratch, work_folder
+from spokehouse.sources.files import file_stream
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.landing import LandingZone
 from spokehouse.sources.literals import no_rows
@@ -23,25 +22,23 @@ KAFKA_SCHEME = "kafka://"
 # A recorded feed is replayed in this many waves unless the caller says otherwise.
 WAVES = 3
 
+FILES_PER_BATCH = 10_000
+RECORDS_PER_BATCH = 50_000_000
 
-def read_folder(spark: SparkSession, folder: str, schema: str, max_files: int = 10_000) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first."""
-    return prepare(spark).readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
 
+def read_folder(spark: SparkSession, folder: str, schema: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that appear in a folder, oldest first."""
+    return file_stream(spark, schema, max_files).parquet(folder)
 
-def read_topic(spark: SparkSession, source: str, topic: str) -> DataFrame:
-    """A stream of topic records from ``kafka://<servers>``, or from a folder of Parquet records."""
-    if source.startswith(KAFKA_SCHEME):
-        return read_kafka(spark, source.removeprefix(KAFKA_SCHEME), topic)
-    return read_folder(spark, source, SCHEMAS["topic_records"])
 
+def read_topic(spark: SparkSession, source: str, topic: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    """A stream of topic records from ``kafka://<servers>``, or from a folder of Parquet records.
 
-def run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Process all that has arrived and return; with ``every``, such as '1 minute', run until stopped."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    query.awaitTermination()
-    return query
+    With ``max_files`` None, a batch from either takes all that has arrived.
+    """
+    if source.startswith(KAFKA_SCHEME):
+        return read_kafka(spark, source.removeprefix(KAFKA_SCHEME), topic, max_files and RECORDS_PER_BATCH)
+    return read_folder(spark, source, SCHEMAS["topic_records"], max_files)
 
 
 def run_batches(
@@ -49,15 +46,19 @@ def run_batches(
 ) -> None:
     """Pass each micro-batch to ``handle``, with a name that is the same if the batch is replayed.
 
+    All that has arrived is processed; with ``every``, such as '1 minute', the stream runs until it is stopped.
     The name includes the query's id, so batches under a new checkpoint are not taken for replays.
     If nothing has ever arrived, ``handle`` gets one empty batch, so that its tables come to exist.
     """
     spark = stream.sparkSession
 
     def named(rows: DataFrame, number: int) -> None:
-        handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}{SERIES_MARK}{number}")
+        with scratch(spark):
+            handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}{SERIES_MARK}{number}")
 
-    run(stream.writeStream.foreachBatch(named), checkpoint, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer.start().awaitTermination()
     if not Folder(spark, checkpoint).names("commits"):
         handle(no_rows(spark, stream.schema), "no-input")
 

@@ -1,6 +1,6 @@
 """Consumers of the city's sensor topic: sliding statistics, and hourly counts under late data."""
 
-import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +8,15 @@ from pyspark.sql.types import DecimalType
 
 from spokehouse.functions.money import mean_of
 from spokehouse.functions.text import folder_label
+from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.raw_text_sql import EVENTS_SQL
 from spokehouse.sources.records import unusable, usable
-from spokehouse.sources.stored import Spread, StoredTable
+from spokehouse.sources.stored import SERIES_MARK, Spread, StoredTable
 from spokehouse.sources.topics import ALLOWED_LATENESS_MINUTES, POSITION, READINGS, SENSORS, is_late
 from spokehouse.streaming.consumer import TopicConsumer
-from spokehouse.streaming.runner import WAVES, read_topic, replay, run
-
-log = logging.getLogger(__name__)
+from spokehouse.streaming.runner import FILES_PER_BATCH, WAVES, read_topic, replay, run_batches
 
 _MESSAGES_SQL = f"FROM ({EVENTS_SQL}) WHERE topic = 'city_sensors' AND sensor_id IS NOT NULL AND ts IS NOT NULL"
 _READING_TOTAL = DecimalType(38, 1)
@@ -86,22 +85,24 @@ STREAM_CITY_SENSOR_STATS_SQL = f"""
 
 
 class HourlyCounts(TopicConsumer):
-    """Count each sensor's messages per hour, and divert those that come too late.
+    """Count messages per ``key`` and hour, and divert those that come too late.
 
-    Lateness is judged from each message's own arrival, so it does not depend on how batches fall.
-    An hour is closed, and its count appended for good, once the stream's arrival time has passed
-    the end of the hour by the allowance. Should a lagging partition still bring an on-time message
-    for it, that is appended as a further row: no written count changes, and nothing is lost.
+    Lateness is judged from each message's own arrival, so it does not depend on how batches fall. An hour is
+    closed, and its count written for good, once the arrival times have passed its end by the allowance. That is
+    decided only when all that has arrived is in, since the batches of one delivery come in no order of time.
+    Should a lagging source still bring an on-time message for a written hour, it is counted in ``stragglers``.
     """
 
     topic = SENSORS
-    _HOUR = ("sensor_id", "window_start")
 
-    def __init__(self, spark: SparkSession, warehouse: str, allowed_minutes: int = ALLOWED_LATENESS_MINUTES):
+    def __init__(
+        self, spark: SparkSession, warehouse: str, key: str = "sensor_id", allowed_minutes: int = ALLOWED_LATENESS_MINUTES
+    ):
         super().__init__(spark, warehouse)
-        self.allowed_minutes = allowed_minutes
+        self.hour, self.allowed_minutes = [key, "window_start"], allowed_minutes
         self.open_hours = StoredTable(spark, f"{warehouse}/open_hours")
         self.closed_hours = StoredTable(spark, f"{warehouse}/closed_hours")
+        self.stragglers = StoredTable(spark, f"{warehouse}/stragglers")
         self.too_late = StoredTable(spark, f"{warehouse}/too_late")
 
     def process(self, records: DataFrame, batch: str) -> None:
@@ -113,115 +114,102 @@ class HourlyCounts(TopicConsumer):
             lambda: self._count(messages.where(~late), self._latest_arrival(records), batch),
         )
 
-    def consume(self, source: str, every: str | None = None) -> DataFrame:
-        if self._ending() in self.closed_hours.batches:
-            # The last call of ``finish`` may have been stopped between its two writes.
-            self.finish()
-        return super().consume(source, every)
+    def consume(self, source: str, every: str | None = None, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+        """A stream that runs on takes all that has arrived into each batch, and closes hours after each."""
+
+        def apply(records: DataFrame, batch: str) -> None:
+            self.apply(records, batch)
+            if every:
+                self.close_hours()
 
-    def finish(self) -> None:
-        """Close the hours that are still open, because the stream has ended."""
-        self.closed_hours.append(self.open_hours.read(), self._ending())
-        self.open_hours.truncate()
+        stream = read_topic(self.spark, source, self.topic.name, None if every else max_files)
+        run_batches(stream, apply, f"{self.warehouse}/checkpoint", every)
+        self.close_hours()
+        return self.result()
+
+    def close_hours(self, ended: bool = False) -> None:
+        """Write the hours whose allowance has passed or, if the stream has ``ended``, all that are open."""
+        self._complete_closing()
+        latest = self.open_hours.properties["latest_arrival"]
+        last_start = None if ended or latest is None else latest - (60 + self.allowed_minutes) * 60_000_000
+        self.open_hours.set_properties(closing=[f"closing{SERIES_MARK}{uuid.uuid4().hex}", last_start])
+        self._complete_closing()
 
     def result(self) -> DataFrame:
         """The counts of the closed hours, beside those of the messages that came too late."""
-        late = self.too_late.read().select(*self._HOUR, F.lit(1).alias("too_late"))
+        late = self.too_late.read().select(*self.hour, F.lit(1).alias("too_late"))
         return (
             self.closed_hours.read()
+            .unionByName(self.stragglers.read())
             .unionByName(late, allowMissingColumns=True)
-            .groupBy(*self._HOUR)
+            .groupBy(*self.hour)
             .agg(F.zeroifnull(F.sum("on_time")).alias("on_time"), F.count("too_late").alias("too_late"))
         )
 
-    def _ending(self) -> str:
-        return "-".join(["end-after", *self.journal.batches[-1:]])
-
     def _latest_arrival(self, records: DataFrame) -> int | None:
         before = F.lit(self.open_hours.properties.get("latest_arrival")).cast("bigint")
         return records.agg(F.greatest(F.max(F.unix_micros("arrived_at")), before)).first()[0]
 
     def _count(self, on_time: DataFrame, latest_arrival: int | None, batch: str) -> None:
-        counts = on_time.select(*self._HOUR, F.lit(1).cast("bigint").alias("on_time"))
+        self._complete_closing()
+        counts = on_time.select(*self.hour, F.lit(1).cast("bigint").alias("on_time"))
         if self.open_hours.exists():
             counts = counts.unionByName(self.open_hours.read())
-        counts = counts.groupBy(*self._HOUR).agg(F.sum("on_time").alias("on_time"))
-        closes_at = F.unix_micros("window_start") + (60 + self.allowed_minutes) * 60_000_000
-        is_due = closes_at <= F.lit(latest_arrival)
-        # In this order, a batch that is replayed after the first write still finds the old open hours.
-        self.closed_hours.append(counts.where(is_due), batch)
-        self.open_hours.replace(counts.where(~is_due), batch, {"latest_arrival": latest_arrival})
+        counts = counts.groupBy(*self.hour).agg(F.sum("on_time").alias("on_time"))
+        self.open_hours.replace(counts, batch, {"latest_arrival": latest_arrival})
+
+    def _complete_closing(self) -> None:
+        """Carry out the closing that is noted with the open hours. They change last, so a stop does no harm."""
+        if not (closing := self.open_hours.properties.get("closing")):
+            return
+        (name, last_start), counts, start = closing, self.open_hours.read(), F.col("window_start")
+        is_due = F.lit(True) if last_start is None else start <= F.timestamp_micros(F.lit(last_start))
+        due = counts.where(is_due)
+        written = self.closed_hours.read() if self.closed_hours.exists() else counts.limit(0)
+        written = written.where(start >= due.agg(F.min(start)).scalar())
+        self.stragglers.append(join_groups(due, written, self.hour, "semi"), name)
+        self.closed_hours.append(join_groups(due, written, self.hour, "anti"), name)
+        self.open_hours.replace(counts.where(~is_due), properties={"closing": None})
 
 
 def count_sensor_messages(
-    spark: SparkSession, source: str, warehouse: str, ended: bool = False, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    key: str = "sensor_id",
+    ended: bool = False,
+    every: str | None = None,
 ) -> DataFrame:
-    """Count the new messages of a topic per sensor and hour. If it has ``ended``, close all hours."""
-    consumer = HourlyCounts(spark, warehouse)
+    """Count the new messages of a topic per hour and sensor_id, district or kind. If it has ``ended``, close all."""
+    consumer = HourlyCounts(spark, warehouse, key)
     consumer.consume(source, every)
     if ended:
-        consumer.finish()
+        consumer.close_hours(ended=True)
     return consumer.result()
 
 
-def stream_late_readings(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
-    """The on-time and too-late counts per sensor and hour after the recorded topic has ended."""
-    consumer = HourlyCounts(spark, work_folder(spark, "hourly"))
+def _replay_hourly(spark: SparkSession, data_dir: str, key: str, waves: int) -> DataFrame:
+    consumer = HourlyCounts(spark, work_folder(spark, "hourly"), key)
     replay(SENSORS.recorded(spark, data_dir), consumer.consume, waves)
-    consumer.finish()
+    consumer.close_hours(ended=True)
     return consumer.result()
 
 
-STREAM_LATE_READINGS_SQL = f"""
-    SELECT sensor_id, date_trunc('hour', ts) AS window_start,
-        count(*) FILTER (arrived_at <= ts + INTERVAL 1 HOUR) AS on_time,
-        count(*) FILTER (arrived_at > ts + INTERVAL 1 HOUR) AS too_late
-    {_MESSAGES_SQL} GROUP BY ALL
-"""
-
-
-def count_district_messages(
-    spark: SparkSession,
-    source: str,
-    warehouse: str,
-    delay: str = "1 hour",
-    state_partitions: int | None = None,
-    every: str | None = None,
-) -> DataFrame:
-    """Count messages per district and hour in Spark's own state, and return the hours closed so far.
-
-    This is the cheap counterpart of ``HourlyCounts``, for dashboards. An hour is written once the
-    newest event time has passed it by ``delay``. What comes for it after that is dropped, and only
-    the number of such messages is logged. The first run fixes ``state_partitions``, one per core
-    by default, for good. Repeats are removed by grouping, which merges them before the shuffle.
-    """
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
-    counts = (
-        usable(SENSORS.decode(read_topic(session, source, SENSORS.name)))
-        .withWatermark("ts", delay)
-        .groupBy("district", *POSITION, F.window("ts", "1 hour"))
-        .count()
-        .groupBy("district", F.window("window", "1 hour"))
-        .agg(F.count("*").alias("messages"))
-        .select("district", F.col("window.start").alias("window_start"), "messages")
-    )
-    table = f"{warehouse}/district_hours"
-    query = run(counts.writeStream.format("parquet").option("path", table), f"{warehouse}/checkpoint", every)
-    dropped = (state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    log.info("%d messages came after the watermark", sum(dropped))
-    return spark.read.schema(counts.schema).parquet(table)
+def stream_late_readings(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+    """The on-time and too-late counts per sensor and hour after the recorded topic has ended."""
+    return _replay_hourly(spark, data_dir, "sensor_id", waves)
 
 
 def stream_district_counts(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
-    """The hours per district that the watermark has closed by the end of the recorded topic."""
-    warehouse = work_folder(spark, "districts")
-    recorded = SENSORS.recorded(spark, data_dir)
-    return replay(recorded, lambda inbox: count_district_messages(spark, inbox, warehouse), waves)
+    """The on-time and too-late counts per district and hour after the recorded topic has ended."""
+    return _replay_hourly(spark, data_dir, "district", waves)
 
 
-# The closed hours if the whole topic comes in one wave, so that no message is dropped.
-CLOSED_DISTRICT_HOURS_SQL = f"""
-    SELECT district, date_trunc('hour', ts) AS window_start, count(*) AS messages {_MESSAGES_SQL}
-    GROUP BY district, window_start QUALIFY window_start + INTERVAL 2 HOUR <= max(max(ts)) OVER ()
+_HOURLY_SQL = f"""
+    date_trunc('hour', ts) AS window_start,
+    count(*) FILTER (arrived_at <= ts + INTERVAL 1 HOUR) AS on_time,
+    count(*) FILTER (arrived_at > ts + INTERVAL 1 HOUR) AS too_late
+    {_MESSAGES_SQL} GROUP BY ALL
 """
+STREAM_LATE_READINGS_SQL = f"SELECT sensor_id, {_HOURLY_SQL}"
+STREAM_DISTRICT_COUNTS_SQL = f"SELECT district, {_HOURLY_SQL}"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.dates import hour_label
 from spokehouse.plans.materialize import work_folder
 from spokehouse.plans.parallel import together
 from spokehouse.sources.raw_text_sql import EVENTS_SQL
@@ -57,7 +58,7 @@ class PriceBars(TopicConsumer):
     """Keep open, high, low and close bars per symbol, which a tick corrects however late it comes.
 
     A stored bar keeps its first and last tick, so a tick is just a bar of one, and bars can be
-    merged. The table is thus the stream's whole state; a batch rewrites only the days it touches.
+    merged. The table is thus the stream's whole state; a batch rewrites only the hours it touches.
     """
 
     topic = TICKS
@@ -65,7 +66,7 @@ class PriceBars(TopicConsumer):
     def __init__(self, spark: SparkSession, warehouse: str, width: str = "5 minutes"):
         super().__init__(spark, warehouse)
         self.width = width
-        self.bars = StoredTable(spark, f"{warehouse}/bars", partition_by="day", spread=Spread.AS_IS)
+        self.bars = StoredTable(spark, f"{warehouse}/bars", partition_by="hour")
 
     def process(self, records: DataFrame, batch: str) -> None:
         tick = F.struct("ts", "topic_partition", "record_offset", "price")
@@ -79,7 +80,7 @@ class PriceBars(TopicConsumer):
             F.lit(1).cast("bigint").alias("ticks"),
             F.zeroifnull("volume").alias("volume"),
         )
-        self.bars.upsert(single_tick_bars.withColumn("day", F.to_date("window_start")), _merge_bars, batch)
+        self.bars.upsert(single_tick_bars.withColumn("hour", hour_label("window_start")), _merge_bars, batch)
 
     def result(self) -> DataFrame:
         return self.bars.read().select(
@@ -103,7 +104,7 @@ def _merge_bars(bars: DataFrame) -> DataFrame:
         "ticks": F.sum,
         "volume": F.sum,
     }
-    return bars.groupBy("symbol", "window_start", "day").agg(*(by(name).alias(name) for name, by in merges.items()))
+    return bars.groupBy("symbol", "window_start", "hour").agg(*(by(name).alias(name) for name, by in merges.items()))
 
 
 def keep_price_bars(

@@ -1,13 +1,17 @@
 import os
 from collections.abc import Iterator
+from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from spokehouse.plans.slices import MIN_ROWS_SETTING
 from spokehouse.session import build_session
+from spokehouse.sources.landing import LandingZone
 from spokehouse.sources.literals import values_table
-from tests.awkward_tables import AwkwardTables, write_tables
+from spokehouse.sources.tables import SCHEMAS
+from tests.awkward_tables import AwkwardTables, instant, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +35,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -58,3 +64,15 @@ def folder(tmp_path) -> str:
 def table(spark):
     """Builds a DataFrame from a schema and rows."""
     return lambda schema, *rows: values_table(spark, rows, schema)
+
+
+@pytest.fixture
+def zone(spark, tmp_path) -> LandingZone:
+    return LandingZone(spark, str(tmp_path / "landing"))
+
+
+@pytest.fixture
+def land(zone, table):
+    """Lands one file in the zone, a minute after the one before."""
+    times = (instant(2020, 1, 6) + timedelta(minutes=minute) for minute in count())
+    return lambda path, body: zone.land(table(SCHEMAS["landed_files"], (path, path.split("/")[0], next(times), body)))

@@ -1,6 +1,8 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +46,18 @@ def stopped_at(table_name: str, only_if_filled: bool = False) -> Iterator[None]:
     with mock.patch.object(StoredTable, "_add_version", publish_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def unreadable(*tables: StoredTable, partition: str = "") -> Iterator[None]:
+    """Spoil the files that the tables, or one partition of them, hold now, so that the block fails if it opens one."""
+    folders = (Path(urlparse(path).path) for table in tables for path in table.folders() if path.endswith(partition))
+    contents = {file: file.read_bytes() for folder in folders for file in folder.glob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -6,6 +6,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from itertools import combinations_with_replacement
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.money import mean_price
 from spokehouse.operators import running
+from spokehouse.operators.as_of import as_of_join
 from spokehouse.operators.batches import split_by_time
 from spokehouse.operators.claims import losing_claimants
+from spokehouse.operators.components import connected_components
 from spokehouse.operators.constraints import ConstraintViolation
 from spokehouse.operators.dedupe import later_copies
 from spokehouse.operators.hierarchy import paths_from_roots, subtree_totals
@@ -227,3 +230,37 @@ def test_batches_are_consecutive_and_complete(spark, awkward_dir):
     batches = [sorted(batch.collect()) for batch in split_by_time(changes, "arrived_at", 4)]
     assert all(batches)
     assert sum(batches, []) == sorted(changes.collect())
+
+
+def test_separate_chains_of_claims_are_walked_in_several_tasks(spark):
+    chains = spark.range(20 * 60).selectExpr("id AS who", "explode(array(id, id + 1)) AS link", "id DIV 60 AS chain")
+    claims, walked_in = chains.selectExpr("who", "link + chain AS what"), []
+    map_in_arrow = type(claims).mapInArrow
+
+    def watched(rows, *arguments):
+        walked_in.append(rows.select(F.spark_partition_id()).distinct().count())
+        return map_in_arrow(rows, *arguments)
+
+    with mock.patch.object(type(claims), "mapInArrow", watched):
+        assert bag(losing_claimants(claims, "who", "what")) == bag((who,) for who in range(1, 20 * 60, 2))
+    assert len(walked_in) == 1 and walked_in[0] > 3
+
+
+def test_components_are_named_by_their_smallest_node(table):
+    nodes = random.Random(5).sample(range(1000), 300)
+    groups = [nodes[:200], nodes[200:298], nodes[298:]]
+    links = [pair for group in groups for pair in zip(group, group[1:])] + [(1001, 1001), (nodes[1], nodes[0])]
+    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
+    assert bag(connected_components(table("node bigint, root bigint", *links))) == bag(expected)
+
+
+def test_an_as_of_join_takes_the_last_value_at_or_before_each_time(table):
+    stated = {("a", 10): 1, ("a", 30): 3, ("a", 31): 4, ("b", 20): 2, ("c", 0): 9}
+    rows = [(key, time) for key in ("a", "a", "b", "d") for time in range(0, 60, 2)]
+
+    def in_force(key: str, time: int) -> int | None:
+        return next((stated[key, at] for at in range(time, -1, -1) if (key, at) in stated), None)
+
+    expected = [(*row, in_force(*row)) for row in rows]
+    versions = table("key string, time int, value int", *((*at, value) for at, value in stated.items()))
+    assert bag(as_of_join(table("key string, time int", *rows), versions, ["key"], "time", "value")) == bag(expected)

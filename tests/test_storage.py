@@ -1,12 +1,14 @@
 """Stored tables, constraints, the catalog, landed files and databases."""
 
 import os
+import re
 import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -21,17 +23,21 @@ from spokehouse.operators.constraints import (
     count_failures,
     violations,
 )
+from spokehouse.plans.materialize import scratch, work_folder
+from spokehouse.plans.parallel import together
 from spokehouse.sources.catalog import create_table, register
-from spokehouse.sources.checked import CheckedTable
+from spokehouse.sources.checked import ChangeRefused, CheckedTable
 from spokehouse.sources.database import work_database
-from spokehouse.sources.files import WHOLE_FILE_SETTING, read_csv_records
+from spokehouse.sources.files import csv_records, read_lines
+from spokehouse.sources.folders import Folder
 from spokehouse.sources.formats import FORMATS
 from spokehouse.sources.keyed import KeyedTable, read_rows
 from spokehouse.sources.landing import LandingZone, archived_files, restore_zone
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.related import DeleteRestricted, RelatedTables
+from spokehouse.sources.stored import MERGE_AT, StoredTable
 from spokehouse.sources.tables import SCHEMAS
 from tests.awkward_tables import NAMES, instant
-from tests.helpers import bag, settings
+from tests.helpers import bag, settings, stopped_at
 
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
 
@@ -119,6 +125,85 @@ def test_small_batches_do_not_rewrite_a_keyed_table(spark, table, folder):
     assert bag(keyed.read()) == before and len(before) == 20_000
 
 
+def test_a_lookup_narrows_both_layers_before_one_hides_the_other(spark, table, folder):
+    keyed = KeyedTable(spark, folder, ["id", "version"])
+    keyed.start(spark.range(2000).selectExpr("(id * 7) % 1000 AS id", "id DIV 1000 AS version", "'old' AS state"))
+    keyed.put(table("id bigint, version bigint, state string", (5, 1, "new"), (900, 0, "new")))
+    found = keyed.lookup(table("id bigint", (5,), (6,)))
+    assert bag(found) == [(5, 0, "old"), (5, 1, "new"), (6, 0, "old"), (6, 1, "old")]
+
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join (Left\w+)", plan) == ["LeftAnti", "LeftSemi", "LeftSemi", "LeftSemi"]
+    stored = [pq.read_table(file)["id"].to_pylist() for file in sorted(Path(folder).rglob("layer=base/*.parquet"))]
+    assert sum(stored, []) == sorted(sum(stored, []))
+
+
+def test_a_stream_s_appends_stay_in_few_folders(spark, table, folder):
+    stored = StoredTable(spark, folder, partition_by="part")
+    stored.append(spark.range(50_000).selectExpr("xxhash64(id) AS n", "0 AS part"), "stream#0")
+    (large,) = stored.folders()
+    for number in range(1, 20):
+        stored.append(table("n bigint, part int", (number, 0)), f"stream#{number}")
+        assert len(stored.folders()) <= MERGE_AT + 1
+    assert large in stored.folders() and stored.read().count() == 50_019
+    assert bag(stored.read_batch("stream#19")) == [(19, 0)]
+
+
+def test_a_scratch_block_frees_only_what_it_made(spark):
+    lasting = work_folder(spark, "lasting")
+    with scratch(spark):
+        (passing,) = together(spark, lambda: work_folder(spark, "passing"))
+        assert Folder(spark, passing).exists()
+    assert Folder(spark, lasting).exists() and not Folder(spark, passing).exists()
+
+
+def test_changes_that_break_a_recorded_rule_are_refused_whole(spark, table, folder):
+    cards = CheckedTable(StoredTable(spark, folder), {"owners": table("id int", (1,), (2,))})
+    rules = [PrimaryKey("key", ["id"]), Check("positive", "n >= 0"), ForeignKey("owned", "owner", "owners", "id")]
+    cards.declare("id int, n int, owner int", rules)
+    cards.insert_all(table("id int, n int, owner int", (1, 5, 1), (2, 50, 1)))
+
+    with pytest.raises(ChangeRefused) as refusal:
+        cards.update(F.lit(True), {"id": F.col("owner"), "n": F.col("n") - 10})
+    assert (refusal.value.rows, refusal.value.failures) == (2, {"key": 2, "positive": 1})
+    with pytest.raises(ChangeRefused, match="1 rows would break owned"):
+        cards.merge(table("id int, n int, owner int", (1, 6, 2), (3, 0, 9)), ["id"])
+    assert bag(cards.stored.read()) == [(1, 5, 1), (2, 50, 1)]
+
+    cards.merge(table("id int, n int, owner int", (1, 6, 2), (3, 0, None)), ["id"])
+    for _ in range(2):
+        cards.update(F.col("n") > 10, {"n": F.col("n") - 10}, batch="once")
+    cards.delete(F.col("owner") == 2)
+    assert bag(cards.stored.read()) == [(2, 40, 1), (3, 0, None)]
+
+
+@pytest.mark.parametrize("stop", ["plan", "notes", "folders"])
+def test_a_delete_cascades_to_any_depth_or_is_refused(spark, table, folder, stop):
+    related, schema = RelatedTables(spark, folder), "id int, parent int"
+    content = {
+        "folders": [(1, None), (2, 1), (3, 2), (4, 3), (5, None), (6, 5)],
+        "files": [(10, 4), (11, 6), (12, None), (13, 99)],
+        "notes": [(20, 10), (21, 11)],
+        "locks": [(30, 11), (31, 11), (32, 98)],
+    }
+    for name, rows in content.items():
+        related.table(name).replace(table(schema, *rows))
+    for child, parent in [("folders", "folders"), ("files", "folders"), ("notes", "files"), ("locks", "files")]:
+        related.relate(child, ForeignKey("known", "parent", parent, "id", cascades=child != "locks"))
+
+    def stored():
+        return {name: bag(related.table(name).read()) for name in content}
+
+    with pytest.raises(DeleteRestricted) as refusal:
+        related.delete("folders", F.col("id") == 5)
+    assert refusal.value.blocking == {"locks": 2} and stored() == content
+
+    with stopped_at(stop):
+        related.delete("folders", F.col("id") == 1)
+    RelatedTables(spark, folder).delete("folders", F.col("id") == 1)
+    assert stored() == content | {"folders": [(5, None), (6, 5)], "files": content["files"][1:], "notes": [(21, 11)]}
+
+
 def test_each_kind_of_rule_finds_its_rows(table):
     rows = table("id int, n int", (1, 1), (2, 1), (3, None), (4, None), (5, -1))
     rules = [
@@ -184,12 +269,10 @@ def test_a_zone_without_a_log_goes_by_modification_times(spark, tmp_path):
 def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
     lines = [f'"{n}, x", é {n} \\' for n in range(3000)] + ['"open', "#1", "a,b"]
     Path(tmp_path, "big+ 1.csv").write_bytes("\r\n".join(["a,b", *lines, "", ""]).encode())
-    whole = bag(read_csv_records(spark, [str(tmp_path)]).drop("line_no"))
-    with settings(spark, {WHOLE_FILE_SETTING: 1000, "spark.sql.files.maxPartitionBytes": 5000}):
-        split = read_csv_records(spark, [str(tmp_path)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        split = read_lines(spark, [str(tmp_path)])
         assert split.select(F.spark_partition_id()).distinct().count() > 5
-        assert bag(split.drop("line_no")) == whole
-    assert len(whole) == len(lines)
+        assert bag(csv_records(split).drop("path")) == bag(enumerate(lines, 2))
 
 
 @pytest.fixture(scope="module")

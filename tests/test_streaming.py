@@ -1,24 +1,27 @@
 """Streams under stops, redelivery and disorder."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.jobs.market import LAKE_TO_WAREHOUSE_ETL_SQL
+from spokehouse.sources import catalog
 from spokehouse.sources.landing import LandingZone, archived_files
-from spokehouse.sources.stored import StoredTable
+from spokehouse.sources.stored import MERGE_AT, StoredTable
 from spokehouse.sources.tables import SCHEMAS, read_table
 from spokehouse.sources.topics import TICKS, from_kafka_rows, to_kafka_rows
 from spokehouse.streaming import arrivals, change_capture, prices, sensors, ticks
 from spokehouse.streaming.runner import read_topic, run_batches
 from tests.awkward_tables import instant
 from tests.expected import assert_matches_sql
-from tests.helpers import bag, stopped_at
+from tests.helpers import bag, stopped_at, unreadable
 
 
 def overlapping_waves(rows, column):
@@ -102,40 +105,63 @@ def messages(table, *minutes: tuple[int, int]):
 
 
 def test_an_hour_is_written_once_its_allowance_has_passed(spark, table, folder):
-    consumer = sensors.HourlyCounts(spark, folder)
+    consumer, inbox = sensors.HourlyCounts(spark, folder), f"{folder}/inbox"
 
-    def closed():
+    def closed_after(*minutes):
+        messages(table, *minutes).write.mode("append").parquet(inbox)
+        consumer.consume(inbox)
         return bag(consumer.closed_hours.read().select(F.hour("window_start"), "on_time"))
 
-    consumer.apply(messages(table, (10, 10), (600, 20), (70, 118)), "a")
-    assert closed() == []
-    consumer.apply(messages(table, (59, 119), (20, 120)), "b")
-    assert closed() == [(0, 2)]
-    consumer.apply(messages(table, (30, 130)), "c")
-    assert closed() == [(0, 2)]
-
-    with stopped_at("open_hours"):
-        consumer.finish()
-    messages(table, (700, 700)).write.parquet(f"{folder}/inbox")
-    counts = sensors.count_sensor_messages(spark, f"{folder}/inbox", folder, ended=True)
-    expected = [(0, 2, 2), (1, 1, 0), (10, 1, 0), (11, 1, 0)]
+    assert closed_after((10, 10), (600, 20), (70, 118)) == []
+    assert closed_after((59, 119), (20, 120)) == [(0, 2)]
+    assert closed_after((30, 130), (5, 6)) == [(0, 2)]
+
+    with stopped_at("closed_hours"):
+        consumer.close_hours(ended=True)
+    messages(table, (700, 700)).write.mode("append").parquet(inbox)
+    counts = sensors.count_sensor_messages(spark, inbox, folder, ended=True)
+    expected = [(0, 3, 2), (1, 1, 0), (10, 1, 0), (11, 1, 0)]
     assert bag(counts.select(F.hour("window_start"), "on_time", "too_late")) == bag(expected)
 
 
-def test_the_watermark_closes_hours_and_drops_what_comes_after(spark, table, folder):
-    def deliver(*minutes):
-        messages(table, *minutes).write.mode("append").parquet(f"{folder}/inbox")
-        counts = sensors.count_district_messages(spark, f"{folder}/inbox", folder)
-        return bag(counts.select(F.hour("window_start"), "messages"))
+def test_no_hour_closes_before_all_files_of_a_delivery_are_in(spark, table, folder):
+    consumer, inbox = sensors.HourlyCounts(spark, folder), f"{folder}/inbox"
+    for minutes in ([(10, 10), (130, 130)], [(20, 20)]):
+        messages(table, *minutes).coalesce(1).write.mode("append").parquet(inbox)
+    consumer.consume(inbox, max_files=1)
+    assert bag(consumer.closed_hours.read().select(F.hour("window_start"), "on_time")) == [(0, 2)]
+    assert consumer.stragglers.read().isEmpty()
+
+
+@pytest.mark.parametrize("waves", [1, 6])
+def test_district_counts_do_not_depend_on_the_batches(spark, sample_dir, waves):
+    counts = sensors.stream_district_counts(spark, sample_dir, waves)
+    assert_matches_sql(counts.toArrow(), sensors.STREAM_DISTRICT_COUNTS_SQL, sample_dir)
+
 
-    assert deliver((10, 10), (10, 10), (110, 110)) == []
-    assert deliver((55, 112), (110, 110), (125, 125)) == [(0, 2)]
-    assert deliver((20, 200), (200, 200)) == [(0, 2), (1, 1)]
+def tick(table, offset: int, hour: int, price: int):
+    """One made-up tick."""
+    value = json.dumps({"symbol": "A", "ts": f"2020-01-06T{hour:02d}:01:00.000Z", "price": price, "volume": 1})
+    return table(SCHEMAS["topic_records"], ("stock_ticks", 0, offset, "A", value, instant(2020, 1, 7)))
 
 
-def test_district_counts_equal_batch_counts_of_the_closed_hours(spark, sample_dir):
-    counts = sensors.stream_district_counts(spark, sample_dir, waves=1)
-    assert_matches_sql(counts.toArrow(), sensors.CLOSED_DISTRICT_HOURS_SQL, sample_dir)
+def test_a_late_tick_rewrites_only_its_hour(spark, table, folder):
+    consumer = ticks.PriceBars(spark, folder)
+    consumer.apply(tick(table, 0, 9, 5).union(tick(table, 1, 10, 6)).union(tick(table, 2, 11, 7)), "a")
+    before = set(consumer.bars.folders())
+    with unreadable(consumer.bars, partition="_11"):
+        consumer.apply(tick(table, 3, 9, 8), "b")
+    assert [path.rpartition("=")[2] for path in set(consumer.bars.folders()) - before] == ["2020-01-06_09"]
+    assert bag(consumer.result().select("high_price", "ticks")) == [(6, 1), (7, 1), (8, 2)]
+
+
+def test_a_merged_journal_keeps_only_positions_and_still_knows_repeats(spark, table, folder):
+    consumer = ticks.TickTable(spark, folder)
+    for number, offset in enumerate([*range(MERGE_AT + 1), 0]):
+        consumer.apply(tick(table, offset, 9, 5), f"stream#{number}")
+    assert consumer.result().count() == consumer.journal.read().count() == MERGE_AT + 1
+    assert consumer.journal.read().where("price IS NOT NULL").count() == 1
+    assert max(len(stored.folders()) for stored in (consumer.journal, consumer.ticks, consumer.dead_letters)) <= 3
 
 
 @pytest.mark.parametrize(
@@ -170,13 +196,31 @@ def test_price_files_load_once_in_any_order(spark, awkward_dir, folder):
     assert job.run_log.read().agg(F.sum("unusable")).first()[0] == job.quarantine.read().count() > 0
 
 
-def test_a_plain_folder_is_watched_for_price_files(spark, folder):
+def test_a_plain_folder_is_watched_for_price_files_however_old(spark, zone, folder):
     day = Path(folder, "landing", "stock_prices", "dt=2020-01-06")
     day.mkdir(parents=True)
-    for name, volume in [("first.csv", 1), ("second.csv", 2)]:
-        (day / name).write_text(f"header\nA,2020-01-06,1,1,1,1,{volume}\n")
-        daily = prices.ingest_price_files(LandingZone(spark, f"{folder}/landing"), folder)
-        assert bag(daily.select("volume", "file_path")) == [(volume, f"stock_prices/dt=2020-01-06/{name}")]
+
+    def deliver(name: str, symbol: str, volume: int, days_old: int = 0):
+        (day / name).write_text(f"header\n{symbol},2020-01-06,1,1,1,1,{volume}\n")
+        os.utime(day / name, (time.time() - days_old * 86_400,) * 2)
+        prices.publish_prices(zone, f"{folder}/topic", f"{folder}/published")
+        return bag(prices.ingest_price_files(zone, folder).select("volume", F.substring_index("file_path", "/", -1)))
+
+    assert deliver("first.csv", "A", 1) == [(1, "first.csv")]
+    assert deliver("second.csv", "A", 2) == [(2, "second.csv")]
+    assert deliver("old.csv", "B", 3, days_old=10) == [(2, "second.csv"), (3, "old.csv")]
+    assert bag(StoredTable(spark, f"{folder}/topic").read().select("record_key")) == [("A",), ("A",), ("B",)]
+
+
+def test_an_old_file_of_topic_records_is_consumed(spark, table, tmp_path):
+    inbox = tmp_path / "inbox"
+    tick(table, 0, 9, 5).write.parquet(str(inbox))
+    ticks.consume_ticks(spark, str(inbox), str(tmp_path))
+    seen = set(inbox.iterdir())
+    tick(table, 1, 9, 5).write.mode("append").parquet(str(inbox))
+    for file in set(inbox.iterdir()) - seen:
+        os.utime(file, (1000, 1000))
+    assert ticks.consume_ticks(spark, str(inbox), str(tmp_path)).count() == 2
 
 
 def test_every_price_is_published_once_and_equal_keys_share_a_partition(spark, data_dir):
@@ -210,3 +254,26 @@ def test_arrivals_drive_the_warehouse_to_the_same_state_as_a_batch_load(spark, a
     assert_matches_sql(sectors.toArrow(), LAKE_TO_WAREHOUSE_ETL_SQL, awkward_dir)
     assert StoredTable(spark, f"{folder}/notices").read().count() == activity.agg(F.sum("notices")).first()[0]
     assert not spark.table("pond.raw_weather").where("dt = '2020-01-06'").isEmpty()
+
+
+def test_a_small_arrival_touches_only_its_own_days_and_drops_no_table(spark, land, zone, folder):
+    land("stock_prices/dt=2020-01-06/a.csv", "header\nA,2020-01-02,1,1,1,1,1\nB,2020-01-03,1,1,1,1,1\n")
+    land("company_list/dt=2020-01-06/a.csv", "header\nA,Acme,Tools,Reno\nB,Bolt,Tools,Reno\n")
+    arrivals.react_to_arrivals(zone, folder, namespace="pool")
+    stored_prices, sectors = (StoredTable(spark, f"{folder}/{name}") for name in ("stock_prices", "sector_summary"))
+
+    def refreshed_days() -> list[str]:
+        before = set(sectors.folders())
+        with mock.patch.object(catalog, "drop_table", side_effect=AssertionError):
+            arrivals.react_to_arrivals(zone, folder, namespace="pool")
+        return [path.rpartition("=")[2] for path in set(sectors.folders()) - before]
+
+    land("stock_prices/dt=2020-01-07/b.csv", "header\nA,2020-01-06,1,1,1,1,1\n")
+    land("company_list/dt=2020-01-07/b.csv", "header\na ,Acme,Tools,Boise\n")
+    with unreadable(stored_prices):
+        assert refreshed_days() == ["2020-01-06"]
+    assert spark.table("pool.raw_stock_prices").count() == 3
+
+    land("company_list/dt=2020-01-07/c.csv", "header\nB,Bolt,Energy,Reno\n")
+    assert refreshed_days() == ["2020-01-03"]
+    assert bag(sectors.read().select(F.day("trade_date"), "sector")) == [(2, "Tools"), (3, "Energy"), (6, "Tools")]

@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 from html.parser import HTMLParser
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,14 +15,31 @@ from pyspark.sql import functions as F
 from spokehouse.functions.csv_text import split_fields
 from spokehouse.reports.documents import page_links, scrape_links
 from spokehouse.sources.literals import values_table
-from spokehouse.sources.records import csv_records, parse_csv, parse_json
+from spokehouse.operators.json_paths import count_json_paths
+from spokehouse.sources.files import csv_records, read_lines
+from spokehouse.sources.records import parse_csv, parse_json
 from spokehouse.sources.tables import read_table
-from tests.helpers import bag
-
-
-def test_csv_records_skip_the_header_and_empty_lines_only(table):
-    files = table("body string", ("h\r\na\r\n\r\n \nb\rc\nh",), ("",), ("only a header\n",), ("\nafter an empty one",))
-    assert bag(csv_records(files)) == bag([(2, "a"), (4, " "), (5, "b\rc"), (6, "h"), (2, "after an empty one")])
+from tests.helpers import bag, final_plan
+from tests.helpers import settings as spark_settings
+
+
+@pytest.mark.parametrize("split_bytes", [2, 5, 1000])
+def test_csv_records_skip_the_header_and_empty_lines_only(spark, tmp_path, split_bytes):
+    files = {
+        "h\r\na\r\n\r\n \nb\rc\nh": [(2, "a"), (4, " "), (5, "b\rc"), (6, "h")],
+        "": [],
+        "only a header\n": [],
+        "\nafter an empty one": [(2, "after an empty one")],
+        "\r\n\t\n\né\r\n": [(2, "\t"), (4, "é")],
+        "h\r\ncut off\r": [(2, "cut off\r")],
+        "\ufeffh\nx\r\n": [(2, "x")],
+    }
+    for number, body in enumerate(files):
+        (tmp_path / str(number)).write_bytes(body.encode())
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = csv_records(read_lines(spark, [str(tmp_path)]))
+    expected = [(f"file:{tmp_path}/{number}", *line) for number, lines in enumerate(files.values()) for line in lines]
+    assert bag(records) == bag(expected)
 
 
 def test_csv_fields_are_typed_strictly(table):
@@ -138,3 +156,22 @@ def test_page_links_agree_with_an_html_parser(spark, data_dir):
         links = list(enumerate(scraper.links, 1)) or [(0, None)]
         expected += [(page.page_id, number, scraper.title, href) for number, href in links]
     assert bag(page_links(spark, data_dir)) == bag(expected)
+
+
+def test_json_paths_are_counted_for_well_formed_documents_only(table):
+    sound = ['{"a": [1, -2.5e3, null, null, "x", "y", {"b\\u00e9" : true}], "": {}}', ' [ ] \n', "0", '{"a":false}', "-1"]
+    malformed = [None, "", " ", "[1,]", "[,1]", "[1 2]", "1 2", "1,2", '{"a":1,2}', '{"a"}', '{"a":}', "[1}", "[[1]", "[1]]"]
+    malformed += ["01", "1.", "NaN", "tru", "truex", '"\\x"', '"\t"', '"open', "{1:2}", '["a":1]', '["a","b":1]', "][", "{}x"]
+    found = count_json_paths(table("body string", *((text,) for text in sound + malformed)), "body", [], "documents")
+    assert bag(found) == bag(
+        [("$", "object", 2), ("$", "array", 1), ("$", "number", 2), ("$.", "object", 1), ("$.a[].bé", "boolean", 1)]
+        + [("$.a", kind, 1) for kind in ("array", "boolean")]
+        + [("$.a[]", kind, 1) for kind in ("number", "null", "string", "object")]
+    )
+    assert "Python" not in final_plan(found) and "Arrow" not in final_plan(found)
+
+
+def test_json_paths_have_no_greatest_depth(table):
+    depth = 12_000
+    found = count_json_paths(table("body string", ("[" * depth + "]" * depth,)), "body", [], "documents")
+    assert bag(found.selectExpr("length(field_path)")) == bag((1 + 2 * level,) for level in range(depth))
