@@ -3,8 +3,12 @@
 A vector is rotated at random, and its hash is the nearest signed axis. Several such hashes name its
 home bucket in a table, and the runner-up axes name further buckets to probe. Two vectors are compared
 if one probes the home of the other in any table.
+
+Near copies of one vector fill their buckets. Those within half the threshold's angle of their centre
+are a *crowd*: by the triangle inequality they all link, so their links are counted and never compared.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +31,10 @@ _VERTEX_BITS = 7
 _RUNNERS_UP = 3
 _VALUES_AT_ONCE = 1 << 19
 
+_BUCKET = ["label", "bucket"]
+# Far above the rounding error of a cosine, so that no crowd holds a pair below the threshold.
+_MARGIN = 1e-9
+
 
 def hadamard(values: np.ndarray) -> None:
     """The unscaled fast Walsh-Hadamard transform along the first axis, in place."""
@@ -95,6 +103,7 @@ def link_similar_vectors(
     threshold: float = 0.93,
     hashing: CrossPolytopeHash = CrossPolytopeHash(),
     block_vectors: int = 512,
+    crowd_vectors: int = 32,
 ) -> DataFrame:
     """Group rows of ``vec_id``, ``embedding`` and ``label`` by links of cosine ``threshold`` or more.
 
@@ -107,8 +116,9 @@ def link_similar_vectors(
     with nothing. Repeated rows are copies and link with each other. A null id is never the smallest and
     never kept. Other columns are ignored.
 
-    Equal vectors are compared as one. A large group of nearly equal ones costs time by the square of its
-    size, since all of its links are counted, but it is cut into tiles and its links are never listed.
+    Equal vectors are compared as one. Crowds are looked for around the buckets that are home to
+    ``crowd_vectors`` or more, and take linear time. Any other large bucket is compared in blocks of
+    ``block_vectors``, and its links are never listed.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
@@ -118,11 +128,9 @@ def link_similar_vectors(
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = as_nodes(distinct.withColumn("buckets", _buckets(hashing)))
 
-    members = nodes.select("label", "node", F.posexplode("buckets").alias("probe", "bucket"))
-    members = members.withColumns({"is_anchor": F.col("probe") % hashing.probes == 0, "load": F.lit(1)})
-    verify = partial(_verify, hashing=hashing, threshold=threshold)
-    payloads, schema = nodes.select("node", "embedding", "copies"), "node bigint, root bigint, n_links bigint"
-    found = pin(compare_in_tiles(members, ["label", "bucket"], payloads, verify, schema, block_vectors))
+    crowds = _find_crowds(nodes, hashing, threshold, crowd_vectors)
+    marked = pin(nodes.join(crowds.drop("copies"), "node", "left").drop("content", "first_id"))
+    found = pin(_links_in_buckets(marked, hashing, threshold, block_vectors).unionByName(_links_in_crowds(crowds)))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     rooted = with_roots(nodes.join(degrees, "node", "left"), connected_components(found))
@@ -137,6 +145,72 @@ def link_similar_vectors(
     )
 
 
+def _members(nodes: DataFrame, hashing: CrossPolytopeHash, *columns: str) -> DataFrame:
+    """A row for each bucket that a node probes, and whether it ``is_home`` there."""
+    probing = nodes.select("label", "node", *columns, F.posexplode("buckets").alias("probe", "bucket"))
+    return probing.withColumn("is_home", F.col("probe") % hashing.probes == 0).drop("probe")
+
+
+def _find_crowds(nodes: DataFrame, hashing: CrossPolytopeHash, threshold: float, crowd_vectors: int) -> DataFrame:
+    """The ``node`` and ``copies`` of each vector that is in a ``crowd``. None is in two."""
+    members = _members(nodes, hashing)
+    homes = members.where("is_home").groupBy(*_BUCKET).agg(F.min("node").alias("crowd"), F.count("*").alias("size"))
+    offers = join_groups(members, homes.where(F.col("size") >= crowd_vectors), _BUCKET)
+    near = nodes.join(offers.groupBy("node").agg(F.min("crowd").alias("crowd")), "node")
+    near = pin(near.select("node", "copies", "crowd", _direction().alias("direction")))
+
+    axes = near.select("crowd", F.posexplode("direction").alias("axis", "value"))
+    totals = axes.groupBy("crowd", "axis").agg(F.sum("value").alias("total"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"]
+    around = join_groups(near, totals.groupBy("crowd").agg(centre.alias("centre")), ["crowd"])
+    least_cosine = math.sqrt((1 + threshold) / 2) + _MARGIN
+    is_inside = _dot("direction", "centre") > least_cosine * F.sqrt(_dot("centre", "centre"))
+    return pin(around.where(is_inside).select("node", "copies", "crowd"))
+
+
+def _links_in_crowds(crowds: DataFrame) -> DataFrame:
+    sizes = crowds.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    others = F.col("rows") - F.col("copies")
+    return join_groups(crowds, sizes, ["crowd"]).select("node", "root", others.alias("n_links"))
+
+
+def _links_in_buckets(nodes: DataFrame, hashing: CrossPolytopeHash, threshold: float, block_vectors: int) -> DataFrame:
+    """Verify all pairs that meet, but for those inside a crowd.
+
+    A bucket's largest crowd gives no anchors. It is met by the others who are at home there, and in a second
+    set of tiles, those of it who are at home there are met by the others who only probe.
+    """
+    members = _members(nodes, hashing, "crowd").withColumn("load", F.lit(1))
+    parts = members.where(F.col("crowd").isNotNull()).groupBy(*_BUCKET, "crowd").count()
+    largest = parts.groupBy(*_BUCKET).agg(F.max(F.struct("count", "crowd"))["crowd"].alias("largest"))
+    members = pin(join_groups(members, largest, _BUCKET, "left"))
+    is_home, is_inside = F.col("is_home"), F.coalesce(F.col("crowd") == F.col("largest"), F.lit(False))
+
+    payloads = nodes.select("node", "embedding", "copies", F.coalesce("crowd", -1 - F.col("node")).alias("party"))
+    verify, schema = partial(_verify, hashing=hashing, threshold=threshold), "node bigint, root bigint, n_links bigint"
+
+    def compared(rows: DataFrame, is_anchor: Column) -> DataFrame:
+        rows = rows.withColumn("is_anchor", is_anchor)
+        return compare_in_tiles(rows, _BUCKET, payloads, verify, schema, block_vectors)
+
+    visited = members.where(F.col("largest").isNotNull() & (is_home == is_inside))
+    return compared(members, is_home & ~is_inside).union(compared(visited, ~is_inside))
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _direction() -> Column:
+    """The ``embedding`` at length 1."""
+
+    def over_batch(vectors: pa.Array) -> pa.Array:
+        scaled = (_matrix(vectors[at : at + 1])[0] for at in range(len(vectors)))
+        return pa.array([vector / np.linalg.norm(vector) for vector in scaled], pa.list_(pa.float64()))
+
+    return F.arrow_udf(over_batch, "array<double>")("embedding")
+
+
 def _can_link() -> Column:
     # Spark orders NaN above infinity.
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
@@ -169,7 +243,8 @@ def _verify(tile: Tile, hashing: CrossPolytopeHash, threshold: float) -> pa.Tabl
     vectors = _matrix(tile.members["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
     cosines = vectors[tile.left] @ vectors[tile.right].T / np.outer(norms[tile.left], norms[tile.right])
-    left, right = tile.pairs(cosines >= threshold)
+    parties = tile.members["party"].to_numpy()
+    left, right = tile.pairs((cosines >= threshold) & (parties[tile.left, None] != parties[tile.right]))
     if len(left):
         left, right = _first_meetings(left, right, hashing.buckets(vectors), tile.members["bucket"][0].as_py())
     nodes, copies = tile.members["node"].to_numpy(), tile.members["copies"].to_numpy()
@@ -182,7 +257,10 @@ def _verify(tile: Tile, hashing: CrossPolytopeHash, threshold: float) -> pa.Tabl
 
 
 def _first_meetings(left: np.ndarray, right: np.ndarray, buckets: np.ndarray, here: int) -> tuple[np.ndarray, ...]:
-    """The pairs that meet in no bucket numbered below this one, so that every link is counted once."""
+    """The pairs that meet in this bucket and in none numbered below it, so that every link is counted once."""
+    is_home = (buckets[..., 0] == here).any(axis=1)
+    meet_here = is_home[left] | is_home[right]
+    left, right = left[meet_here], right[meet_here]
     for table in buckets.swapaxes(0, 1):
         if not len(left) or table.min() >= here:
             break

@@ -4,12 +4,13 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spokehouse.llm import queries
+from spokehouse.llm import embedding_dedup, queries
 from spokehouse.llm.embedding_dedup import CrossPolytopeHash, hadamard, link_similar_vectors
 from spokehouse.llm.minhash_dedup import DartMinHash, WeightedSet, drop_near_duplicates, near_duplicate_classes
 from spokehouse.llm.tiles import compare_in_tiles
@@ -79,35 +80,52 @@ def test_vector_components_equal_those_of_all_pairs(spark, corpus_dir):
     assert bag(result) == bag(components_by_all_pairs(rows_of(corpus_dir, "embeddings", "vec_id", "embedding", "label")))
 
 
-def test_links_in_hot_groups_and_chains_are_each_counted_once(table):
+@pytest.mark.parametrize("crowd_vectors", [3, 1000])
+def test_links_in_hot_groups_and_chains_are_each_counted_once(table, crowd_vectors):
     seeds = np.random.default_rng(3).normal(size=(40, 64))
     crowd = at_cosine(np.repeat(seeds[:1], 90, axis=0), 0.99, 4)
+    fringe = at_cosine(np.repeat(seeds[:1], 8, axis=0), 0.975, 7)
     turns = np.arange(12)[:, None] * 0.22
     chain = np.cos(turns) * at_cosine(seeds[1:2], 1, 0) + np.sin(turns) * at_cosine(seeds[1:2], 0, 5)
     near_misses = at_cosine(seeds[2:], 0.929, 6)
-    vectors = np.vstack([seeds, crowd, crowd[:5].repeat(8, axis=0), chain, near_misses]).astype(np.float32).tolist()
-    rows = [(1000 - at, vector, int(at % 17 == 0)) for at, vector in enumerate(vectors)]
-    result = link_similar_vectors(table(SCHEMAS["embeddings"], *rows), block_vectors=25)
+    vectors = np.vstack([seeds, crowd, crowd[:5].repeat(8, axis=0), fringe, chain, near_misses]).astype(np.float32)
+    rows = [(1000 - at, vector, int(at % 17 == 0)) for at, vector in enumerate(vectors.tolist())]
+    result = link_similar_vectors(table(SCHEMAS["embeddings"], *rows), block_vectors=25, crowd_vectors=crowd_vectors)
     assert bag(result) == bag(components_by_all_pairs(rows))
 
 
+def test_a_crowd_is_linked_without_comparing_any_pair(spark):
+    def refuse(tile, **_):
+        raise AssertionError("A tile was compared")
+
+    copies = at_cosine(np.ones((3000, 64)), 0.99, 1).tolist()
+    rows = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": copies, "label": [1] * 3000}))
+    with mock.patch.object(embedding_dedup, "_verify", refuse):
+        assert bag(link_similar_vectors(rows).select("n_links", "component_id").distinct()) == [(2999, 0)]
+
+
 def classes_by_all_pairs(rows: list[tuple]) -> list[tuple]:
     def shingles(text: str) -> Counter:
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
-        return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))) if words else Counter([text])
+        folded = text.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
+        return Counter([tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))] if words else [text])
 
     bags = [shingles(text or "") for _, text in rows]
-    holders = defaultdict(set)
+    totals, holders = [own.total() for own in bags], defaultdict(dict)
     for at, own in enumerate(bags):
-        for shingle in own:
-            holders[shingle].add(at)
+        for shingle, count in own.items():
+            holders[shingle][at] = count
 
     def neighbours(at: int) -> list[int]:
-        sharing = set().union(*map(holders.get, bags[at])) - {at}
-        return [other for other in sharing if 5 * (bags[at] & bags[other]).total() >= 4 * (bags[at] | bags[other]).total()]
-
-    groups = [(smallest(rows[at][0] for at in group), len(group)) for group in groups_by_links(len(rows), neighbours)]
-    return [(doc_id, first, size, doc_id is not None and doc_id == first) for (doc_id, _), (first, size) in zip(rows, groups)]
+        common = Counter()
+        for shingle, count in bags[at].items():
+            for other, theirs in holders[shingle].items():
+                common[other] += min(count, theirs)
+        return [other for other, shared in common.items() if 5 * shared >= 4 * (totals[at] + totals[other] - shared)]
+
+    groups = groups_by_links(len(rows), neighbours)
+    named = ((doc_id, smallest(rows[at][0] for at in group), len(group)) for (doc_id, _), group in zip(rows, groups))
+    return [(doc_id, first, size, doc_id is not None and doc_id == first) for doc_id, first, size in named]
 
 
 @pytest.mark.parametrize(("elements", "heaviest"), [(1, 9), (6, 1000), (400, 4), (30_000, 2)])
