@@ -72,7 +72,9 @@ def assign_shards(
     if not any(level.has_overflow for level in levels):
         return named(rows)
     crowded = rows.where(bucket["overflows"]).withColumn(name, bucket.withField("task", F.spark_partition_id()))
-    return named(rows.where(~bucket["overflows"])).union(named(crowded, *_overflow_page(name, size, max_bytes)))
+    # Stored, because a task that is run again might put rows of equal size on other pages.
+    paged = pin(named(crowded, *_overflow_page(name, size, max_bytes)))
+    return named(rows.where(~bucket["overflows"])).union(paged)
 
 
 def _build_directory(sizes: DataFrame, max_bytes: int) -> list[_Level]:
@@ -98,7 +100,10 @@ def _build_directory(sizes: DataFrame, max_bytes: int) -> list[_Level]:
 def _split_buckets(sizes: DataFrame, start: int, bits: int, max_bytes: int) -> DataFrame:
     """Make all splits from depth ``start`` to ``bits`` in one pass: a slot's bucket is its first unsplit ancestor."""
     slots = sizes.groupBy(F.shiftright("hash", _HASH_BITS - bits).alias("slot")).agg(
-        F.sum("bytes").alias("bytes"), F.count("*").alias("rows"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.sum("bytes").alias("bytes"),
+        F.count("*").alias("rows"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     ancestors = slots.withColumn("depth", F.explode(F.sequence(F.lit(start), F.lit(bits))))
     ancestors = ancestors.withColumn("prefix", F.call_function("shiftright", F.col("slot"), bits - F.col("depth")))

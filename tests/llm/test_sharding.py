@@ -30,6 +30,14 @@ def test_only_oversized_buckets_split(spark, limit):
     assert not [step for step in ("Python", "Arrow", "Exchange hash") if step in final_plan(sharded)]
 
 
+def test_a_growing_corpus_moves_rows_only_into_halves_of_their_shards(spark):
+    rows = spark.range(1100).toDF("doc_id")
+    small, grown = (assign_shards(part, 35, size=F.lit(1)) for part in (rows.where("doc_id < 1000"), rows))
+    before, after = (dict(side.select("doc_id", "shard").collect()) for side in (small, grown))
+    assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
+    assert 500 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < 1000
+
+
 def test_a_shard_may_be_exactly_full(docs):
     rows = docs((1, "é" * 6), (2, "x" * 12))
     assert [len({row.shard for row in assign_shards(rows, limit).collect()}) for limit in (40, 39)] == [1, 2]
