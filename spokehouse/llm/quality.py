@@ -7,6 +7,7 @@ learned by stochastic gradient descent on a bounded sample; scoring is a single
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.columns import text_or_empty, with_fields
 from spokehouse.llm.hashing import hash_windows, hash_words, mix
 from spokehouse.llm.workers import text_function
+from spokehouse.plans.materialize import pin
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,12 @@ class Subwords:
         return [{"rows": own, "shares": (count / max(count.sum(), 1)).astype(np.float32)} for own, count in parts]
 
 
+class _Example(NamedTuple):
+    rows: np.ndarray
+    shares: np.ndarray
+    label: int
+
+
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted. The sample holds at most ``max_rows`` rows and ``max_bytes`` of whole texts."""
@@ -114,24 +122,26 @@ def train_quality_model(
     sample = _sample(docs, labels, training).repartition(docs.sparkSession.sparkContext.defaultParallelism)
     encoded = with_fields(sample, encode("text")).drop("text").toArrow()
     examples = [
-        (rows.values.to_numpy(), shares.values.to_numpy(), label.as_py())
+        _Example(rows.values.to_numpy(), shares.values.to_numpy(), label.as_py())
         for rows, shares, label in zip(encoded["rows"], encoded["shares"], encoded["quality"])
     ]
     return _descend([examples[at] for at in np.argsort(encoded["lot"].to_numpy())], training, subwords)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """Labelled texts in the order of a random ``lot``, as far as the bounds allow. No task gathers the texts."""
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     agreed = verdicts.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id")
     chosen = agreed.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id").limit(training.max_rows)
     rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = rows.select(F.xxhash64("doc_id", "text").alias("lot"), F.col("quality").cast("int"), "text")
-    rows = rows.where(F.octet_length("text") <= training.max_bytes).distinct().orderBy("lot").limit(training.max_rows)
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy("lot"))
-    return rows.withColumn("so_far", so_far).where(F.col("so_far") <= training.max_bytes)
+    rows = pin(rows.where(F.octet_length("text") <= training.max_bytes).distinct())
+    sizes = rows.select("lot", F.octet_length("text").alias("bytes")).orderBy("lot").limit(training.max_rows)
+    fitting = sizes.withColumn("fits", F.sum("bytes").over(Window.orderBy("lot")) <= training.max_bytes).where("fits")
+    return rows.join(F.broadcast(fitting), "lot", "semi")
 
 
-def _descend(examples: list[tuple[np.ndarray, np.ndarray, int]], training: Training, subwords: Subwords) -> QualityModel:
+def _descend(examples: list[_Example], training: Training, subwords: Subwords) -> QualityModel:
     """Minimise the cross-entropy one example at a time, at a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << subwords.bits, training.dimensions), np.float32)
