@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spokehouse.llm.columns import text_or_empty
 from spokehouse.llm.warc_records import candidate_links, format_record, record_at
 from spokehouse.llm.workers import equip_executors
+from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import pin
 from spokehouse.session import shuffle_partitions
 from spokehouse.sources.folders import Folder
@@ -82,11 +83,7 @@ def write_warc(
     folder.create()
     rows = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("record_id", _record_id())
-    copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    first = F.min(F.struct(F.isnull("page_id").alias("is_last"), "page_id", "record_id"))
-    originals = pin(copies.agg(first.alias("original"), F.count("*").alias("copies")).where("copies > 1"))
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original.record_id"))
-    rows = rows.join(originals, "digest", "left").withColumn("refers_to", refers_to).drop("original", "copies")
+    rows = rows.join(_revisits(rows.where(F.length("payload") >= min_revisit_bytes)), "record_id", "left")
 
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     address = quote(folder.qualified_path, safe="/:@")
@@ -97,6 +94,16 @@ def write_warc(
     return written or 0
 
 
+def _revisits(rows: DataFrame) -> DataFrame:
+    """Each revisit's ``record_id`` and what it ``refers_to``. No payload is shuffled by its digest, a hot key."""
+    records = pin(rows.select("page_id", "record_id", F.unhex("digest").alias("digest")))
+    first = F.min(F.struct(F.isnull("page_id").alias("is_last"), "page_id", "record_id"))
+    originals = records.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
+    copies = join_groups(records, originals.where("copies > 1"), ["digest"])
+    later = copies.where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
+    return pin(later.select("record_id", F.col("original.record_id").alias("refers_to")).distinct())
+
+
 def _record_id() -> Column:
     """A name-based UUID, so that a revisit can name its original without waiting for it to be written."""
     digits = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
@@ -137,7 +144,7 @@ def _page_record(page: dict, date: str, gzip_level: int | None) -> bytes:
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
-    """The records of the ``.warc`` and ``.warc.gz`` files under a path: ``file``, ``offset``, ``headers``, ``payload``.
+    """The records of the .warc and .warc.gz files under a path: ``file``, ``offset``, ``headers`` and ``payload``.
 
     The names in ``headers`` are in lower case. Compressed files must have a gzip member per record, as is usual.
     A file whose chain breaks raises ``DamagedArchive``. With ``strict`` off, it yields its records up to
@@ -217,7 +224,7 @@ def _read_records(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[p
             for offset in offsets[_jump(offsets, successors, position)[1]].tolist():
                 if (record := record_at(file, offset, split["size"])) is None:
                     raise DamagedArchive(f"{split['file']} changed while it was read")
-                rows.append({"file": split["file"], "offset": offset, "headers": record.headers, "payload": record.payload})
+                rows.append(dict(zip(_RECORDS.names, (split["file"], offset, record.headers, record.payload))))
                 held, position = held + len(record.block), record.successor
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
@@ -230,7 +237,7 @@ def _read_records(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[p
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """For each response and revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """Per response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 
     Size and SHA-256 are taken from the bytes that were read, for a revisit from those of its response, whose
     page is ``refers_to``. All three are null for a revisit whose response is not among the records.
