@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokehouse.llm.workers import equip_executors
 from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import pin
+from spokehouse.sources.literals import as_struct
 
 
 @dataclass(frozen=True)
@@ -64,10 +66,13 @@ def compare_in_tiles(
     Of buckets with the very same anchors and guests, only the one with the smallest key is compared.
     """
     equip_executors(members.sparkSession)
+    nothing = to_arrow_schema(as_struct(schema)).empty_table()
 
     def over_tile(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
-        return compare(Tile(table, *(np.flatnonzero(table[side].to_numpy()) for side in ("is_left", "is_right"))))
+        left, right = (np.flatnonzero(table[side].to_numpy()) for side in ("is_left", "is_right"))
+        # Members are dealt by their hashes, so a block that is meant for a few may get none.
+        return compare(Tile(table, left, right)) if len(left) and len(right) else nothing
 
     return (
         join_groups(members, _blocks_of_buckets(members, bucket, block_load), bucket)

@@ -155,6 +155,11 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(docs):
     assert [size for _, _, size, _ in expected[-5:]] == [2, 2, 1, 2, 2]
 
 
+def test_near_copies_that_each_fill_a_block_are_one_class(docs):
+    rows = docs(*((seed, edited(prose(1000, 1), 1, seed)) for seed in range(20)))
+    assert bag(near_duplicate_classes(rows, block_bytes=4096).select("class_id", "class_size")) == [(0, 20)] * 20
+
+
 def test_exactly_one_row_of_each_class_stays(docs):
     story, other, lone = prose(100, 1), prose(100, 2), prose(100, 3)
     rows = [(5, story), (3, edited(story, 1, 1)), (3, edited(story, 1, 1)), (None, story), (5, other)]
