@@ -169,12 +169,13 @@ def _link_texts(
     texts = pin(texts.dropDuplicates(["first_row"]).select("node", "text"))
     verify = partial(_verify, minhash=minhash, threshold=threshold)
 
-    def links_in(rows: DataFrame, bucket: str) -> DataFrame:
-        return compare_in_tiles(rows, [bucket], texts, verify, "node bigint, root bigint", block_bytes)
+    def links_in(rows: DataFrame, bucket: str, block_load: int = block_bytes) -> DataFrame:
+        return compare_in_tiles(rows, [bucket], texts, verify, "node bigint, root bigint", block_load)
 
     is_pivot = F.col("node") == F.col("pivot")
     stars = members.select("pivot", "node", "load", is_pivot.alias("is_anchor")).distinct()
-    components = connected_components(links_in(stars, "pivot"))
+    # These tiles repeat nothing but their pivot, so they can be small, and then spread more evenly.
+    components = connected_components(links_in(stars, "pivot", max(block_bytes // 8, 1)))
 
     unsettled = pin(_outsiders_as_anchors(with_roots(members.where(~is_pivot), components)))
     if unsettled.isEmpty():
