@@ -5,11 +5,13 @@ holds the ``documents``, ``labels`` and ``benchmark`` tables. All but the last r
 ``documents`` and no others. Empty input gives empty output. The operators say what nulls and ties give.
 """
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.cli import main
 from spokehouse.llm.decontamination import decontaminate
 from spokehouse.llm.line_dedup import remove_repeated_lines
 from spokehouse.llm.minhash_dedup import drop_near_duplicates
@@ -75,3 +77,7 @@ def run(spark: SparkSession, sf_dir: str, warehouse: str | None = None) -> DataF
             result.replace(stage(spark, docs, sf_dir))
         docs = result.read()
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(functions=[run]))

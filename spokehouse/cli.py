@@ -8,11 +8,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokehouse.jobs import (
     banking,
@@ -149,36 +150,42 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, k
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job and report, with an option for each of its parameters."""
+def _is_option(kind: Any) -> bool:
+    """Parameters that take a column or an object of settings have no spelling, and keep their defaults."""
+    is_code = Column in (kind, *get_args(kind)) or is_dataclass(kind) and kind not in _OPENERS
+    return kind is not SparkSession and not is_code
+
+
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """One subcommand per function, by default per job and report, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="spokehouse", description="Run a job or a report.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--save", help="write the whole result to this new folder instead of showing its start")
     parser.add_argument("--save-as", choices=FORMATS, default="parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*JOBS, ad_hoc.query, *all_queries().values()):
+    for function in functions or (*JOBS, ad_hoc.query, *all_queries().values()):
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=text)
         command.set_defaults(function=function)
         kinds = get_type_hints(function)
         for parameter in inspect.signature(function).parameters.values():
-            if kinds[parameter.name] is not SparkSession:
+            if _is_option(kinds[parameter.name]):
                 _add_option(command, parameter, kinds[parameter.name])
     return parser
 
 
 def _call(spark: SparkSession, function: Callable, options: argparse.Namespace) -> Any:
     kinds, arguments = get_type_hints(function), {}
-    for name in inspect.signature(function).parameters:
-        value = spark if kinds[name] is SparkSession else getattr(options, name)
+    for name, parameter in inspect.signature(function).parameters.items():
+        value = spark if kinds[name] is SparkSession else getattr(options, name, parameter.default)
         arguments[name] = _OPENERS[kinds[name]](spark, value) if kinds[name] in _OPENERS else value
     return function(**arguments)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> int:
     """Run one command. Returns 1 if the data fails one of its checks, else 0."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(functions).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
     try:
