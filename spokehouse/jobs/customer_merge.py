@@ -48,7 +48,8 @@ def merge_customer_records(spark: SparkSession, warehouse: str) -> DataFrame:
 def _move_rows(table: StoredTable, moves: DataFrame, merge: str) -> None:
     rows = table.read()
     before = rows.count()
-    table.replace(rows.join(moves, KEY, "left").withColumn(KEY, F.coalesce("surviving_id", KEY)).select(rows.columns), merge)
+    moved = rows.join(moves, KEY, "left").withColumn(KEY, F.coalesce("surviving_id", KEY))
+    table.replace(moved.select(rows.columns), merge)
     after, stale = table.read().join(moves, KEY, "left").agg(F.count("*"), F.count("surviving_id")).first()
     if after != before:
         raise RowCountMismatch(f"{table.path} had {before} rows and now has {after}")

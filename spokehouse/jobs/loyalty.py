@@ -222,7 +222,8 @@ def _checked_changes_sql() -> str:
                 FROM d{n} WHERE NOT EXISTS (FROM bad{n}) UNION ALL FROM t{n - 1} WHERE EXISTS (FROM bad{n}))""")
         rows.append(f"""SELECT {n} AS statement_no, if(EXISTS (FROM bad{n}), 'refused', 'applied') AS outcome,
             (SELECT count(*) FROM bad{n}) AS violations, count(*) AS cards,
-            count(*) FILTER (tier = 'Gold') AS gold_cards, coalesce(sum(points), 0)::BIGINT AS total_points FROM t{n}""")
+            count(*) FILTER (tier = 'Gold') AS gold_cards, coalesce(sum(points), 0)::BIGINT AS total_points
+            FROM t{n}""")
     return f"WITH {', '.join(steps)} {' UNION ALL '.join(rows)}"
 
 

@@ -50,7 +50,7 @@ class TripLayers:
             self.silver.upsert(trips, _count_copies, run)
 
     def build_gold(self, run: str) -> None:
-        """The figures per date and pickup zone, and the ``records`` behind them, for the dates that the run rewrote in silver."""
+        """The figures per pickup zone, and the ``records`` behind them, of each date that the run rewrote in silver."""
         seconds = F.unix_seconds("dropoff_at") - F.unix_seconds("pickup_at")
         dates = self.silver.partitions_of(run)
         figures = (

@@ -37,7 +37,8 @@ def store_turnover(
     with cached(traded):
         wanted = traded.withColumn("currency", F.explode(F.lit(sorted(set(currencies))).cast("array<string>")))
         valued = as_of_join(wanted, _quotes(rate_files, currencies), ["currency"], "second", "rate")
-        turnover = valued.groupBy("symbol", F.to_date(F.timestamp_seconds("second")).alias("trade_date"), "currency").agg(
+        trade_date = F.to_date(F.timestamp_seconds("second")).alias("trade_date")
+        turnover = valued.groupBy("symbol", trade_date, "currency").agg(
             F.sum("ticks").alias("ticks"),
             F.sum(F.when(rate.isNull(), F.col("ticks")).otherwise(0)).alias("unconverted"),
             F.sum(F.col("amount").cast("double") * rate).alias("turnover"),

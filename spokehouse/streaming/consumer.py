@@ -37,7 +37,7 @@ class TopicConsumer(ABC):
         """The consumer's main output as it now stands."""
 
     def consume(self, source: str, every: str | None = None, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
-        """Go on from where the last call stopped, and return the result; see ``read_topic`` and ``run``."""
+        """Go on from where the last call stopped, and return the result; see ``read_topic`` and ``run_batches``."""
         stream = read_topic(self.spark, source, self.topic.name, max_files)
         run_batches(stream, self.apply, f"{self.warehouse}/checkpoint", every)
         return self.result()

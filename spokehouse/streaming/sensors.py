@@ -96,7 +96,11 @@ class HourlyCounts(TopicConsumer):
     topic = SENSORS
 
     def __init__(
-        self, spark: SparkSession, warehouse: str, key: str = "sensor_id", allowed_minutes: int = ALLOWED_LATENESS_MINUTES
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        key: str = "sensor_id",
+        allowed_minutes: int = ALLOWED_LATENESS_MINUTES,
     ):
         super().__init__(spark, warehouse)
         self.hour, self.allowed_minutes = [key, "window_start"], allowed_minutes

@@ -159,9 +159,11 @@ def test_page_links_agree_with_an_html_parser(spark, data_dir):
 
 
 def test_json_paths_are_counted_for_well_formed_documents_only(table):
-    sound = ['{"a": [1, -2.5e3, null, null, "x", "y", {"b\\u00e9" : true}], "": {}}', ' [ ] \n', "0", '{"a":false}', "-1"]
-    malformed = [None, "", " ", "[1,]", "[,1]", "[1 2]", "1 2", "1,2", '{"a":1,2}', '{"a"}', '{"a":}', "[1}", "[[1]", "[1]]"]
-    malformed += ["01", "1.", "NaN", "tru", "truex", '"\\x"', '"\t"', '"open', "{1:2}", '["a":1]', '["a","b":1]', "][", "{}x"]
+    sound = ['{"a": [1, -2.5e3, null, null, "x", "y", {"b\\u00e9" : true}], "": {}}']
+    sound += [" [ ] \n", "0", '{"a":false}', "-1"]
+    malformed = [None, "", " ", "[1,]", "[,1]", "[1 2]", "1 2", "1,2", '{"a":1,2}', '{"a"}', '{"a":}', "[1}"]
+    malformed += ["01", "1.", "NaN", "tru", "truex", '"\\x"', '"\t"', '"open', "{1:2}", '["a":1]']
+    malformed += ['["a","b":1]', "][", "{}x", "[[1]", "[1]]"]
     found = count_json_paths(table("body string", *((text,) for text in sound + malformed)), "body", [], "documents")
     assert bag(found) == bag(
         [("$", "object", 2), ("$", "array", 1), ("$", "number", 2), ("$.", "object", 1), ("$.a[].bé", "boolean", 1)]

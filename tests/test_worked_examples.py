@@ -115,7 +115,7 @@ def test_deletes_run_from_customers_through_orders_to_lines(spark, tables):
         products=[product(100), product(200), product(300, 2017)],
         stocks=[(1, 100, 5), (2, 100, 5), (1, 200, 5)],
     )
-    effects = {(row[0], row[1]): row[2:] for row in related_deletes.retail_foreign_key_deletes(spark, data_dir).collect()}
+    effects = {row[:2]: row[2:] for row in related_deletes.retail_foreign_key_deletes(spark, data_dir).collect()}
     assert {at: effect for at, effect in effects.items() if effect[1] or effect[2]} == {
         (1, "retail_customers"): ("applied", 0, 1, 1),
         (1, "retail_orders"): ("applied", 0, 1, 2),
