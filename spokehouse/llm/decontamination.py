@@ -190,7 +190,7 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, window: int, automaton
     passes = None
     for items in earlier:
         rows = with_once(docs.select("text"), "found", _findings(items, window)).where("found.longest_match > 0")
-        rows = pin(rows.select(fingerprint(F.col("text")).alias(key), F.col("found").dropFields("cut_text").alias("found")))
+        rows = pin(rows.select(fingerprint(F.col("text")), F.col("found").dropFields("cut_text")).toDF(key, "found"))
         passes = rows if passes is None else passes.union(rows)
     before = spare_name(docs, "before")
     known = pin(passes.distinct().groupBy(key).agg(F.collect_list("found").alias(before)))

@@ -62,7 +62,8 @@ def _lines() -> Column:
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     stripped = F.transform(_lines(), lambda line: F.btrim(line, F.lit(whitespace)))
-    lines = docs.select(row_key().alias("row"), "text").select("row.*", F.posexplode(stripped).alias("position", "line"))
+    keyed = docs.select(row_key().alias("row"), "text")
+    lines = keyed.select("row.*", F.posexplode(stripped).alias("position", "line"))
     # lower() is much the faster, but it also changes letters beyond ASCII.
     is_ascii = F.length("line") == F.octet_length("line")
     key = F.when(is_ascii, F.lower("line")).otherwise(F.translate("line", ascii_uppercase, ascii_lowercase))

@@ -69,7 +69,8 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
 ), places AS (
     SELECT *, unnest(range(1, len(words) + 1)) AS place FROM texts
 ), windows AS MATERIALIZED (

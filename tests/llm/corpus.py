@@ -66,16 +66,17 @@ def odd_tables() -> dict[str, list[tuple]]:
     ]
     unit, nan = [1.0, 0.0, 0.0], float("nan")
     vectors = [(1, unit, 0), (1, unit, 0), (2, [5.0, 0.1, -0.0], 0), (3, unit, 1), (4, unit, None), (5, unit, None)]
-    vectors += [(6, None, 0), (7, [0.0] * 3, 0), (8, [0.0] * 3, 0), (9, [], 0), (10, [1.0, None, 0.0], 0), (None, unit, 1)]
+    vectors += [(6, None, 0), (7, [0.0] * 3, 0), (8, [0.0] * 3, 0), (9, [], 0), (10, [1.0, None, 0.0], 0)]
     vectors += [(11, [1.0, nan, 0.0], 0), (12, [float("inf"), 0.0, 0.0], 0), (13, [1.0, 0.0], 0), (14, [3e38, 1e36], 0)]
     page = f"<p>{prose(40, 7)}</p>\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     pages = [(3, "http://example.com/é x", page), (2, None, page), (2, None, page), (None, "a\r\nb: c", page)]
-    pages += [(4, "", None), (5, "u", ""), (6, "u", "é" * 50), (7, "u", "é" * 50), (8, "u", "x" * 99), (9, "u", "x" * 99)]
+    pages += [(4, "", None), (5, "u", ""), (6, "u", "é" * 50), (7, "u", "é" * 50)]
+    pages += [(8, "u", "x" * 99), (9, "u", "x" * 99)]
     return {
         "documents": [(doc_id, text, None, doc_id and "made-up", text and len(text) or None) for doc_id, text in texts],
         "labels": [(1, 1, 0), (1, 1, 0), (2, 1, None), (2, 0, 0), (3, 0, 0), (6, None, 0), (None, 1, 0), (99, 0, 0)],
         "benchmark": [(10, item), (10, item), (9, item), (2, "Two, words"), (None, prose(40, 5)), (3, None), (4, "?")],
-        "embeddings": vectors,
+        "embeddings": [*vectors, (None, unit, 1)],
         "pages": [*pages, (10, "u", long_text)],
     }
 

@@ -10,6 +10,7 @@ from tests.helpers import bag
 from tests.llm.corpus import prose
 
 WORDS = st.sampled_from([b"a", b"b", b"c"])
+ITEMS = st.lists(st.lists(WORDS, max_size=10), max_size=5)
 
 
 def runs(words: list, size: int) -> list[tuple]:
@@ -17,7 +18,7 @@ def runs(words: list, size: int) -> list[tuple]:
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.lists(WORDS, max_size=10), max_size=5), st.lists(WORDS | st.just(b"z"), max_size=25), st.integers(1, 5))
+@given(ITEMS, st.lists(WORDS | st.just(b"z"), max_size=25), st.integers(1, 5))
 def test_the_automaton_finds_what_all_windows_find(items, words, window):
     found = SuffixAutomaton(((str(at), item) for at, item in enumerate(items)), window).match(words)
     hit, item_ids, longest = set(), set(), 0
@@ -44,7 +45,8 @@ def test_a_twentieth_is_contaminated_and_less_is_cut_out(docs, table):
 
 @pytest.mark.parametrize(("tables", "automaton_bytes"), [("sample_dir", 4000), ("odd_corpus", 200)])
 def test_a_benchmark_in_several_automata_gives_the_same_rows(request, spark, tables, automaton_bytes):
-    rows, benchmark = (read_corpus_table(spark, request.getfixturevalue(tables), name) for name in ("documents", "benchmark"))
+    data_dir = request.getfixturevalue(tables)
+    rows, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     whole = find_contamination(rows, benchmark).collect()
     assert any(row.contaminated for row in whole)
     assert bag(find_contamination(rows, benchmark, automaton_bytes=automaton_bytes)) == bag(whole)

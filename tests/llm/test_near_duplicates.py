@@ -20,7 +20,8 @@ from tests.llm.corpus import SCHEMAS, edited, groups_by_links, prose, rows_of, s
 
 def test_tiles_hold_each_wanted_pair_once_and_stay_small(spark, table):
     shapes = {0: (70, 0), 1: (45, 20), 2: (12, 90), 3: (1, 60), 4: (0, 9), 5: (1, 0), 6: (2, 1)}
-    members = [(key, node, node < anchors, 1) for key, (anchors, guests) in shapes.items() for node in range(anchors + guests)]
+    members = [(key, node, node < shape[0], 1) for key, shape in shapes.items() for node in range(sum(shape))]
+    members += [(7, *one[1:]) for one in members[-3:]]
 
     def list_pairs(tile):
         nodes, (left, right) = tile.members["node"].to_numpy(), tile.pairs(True)
@@ -28,10 +29,11 @@ def test_tiles_hold_each_wanted_pair_once_and_stay_small(spark, table):
         ends = {"low": np.minimum(nodes[left], nodes[right]), "high": np.maximum(nodes[left], nodes[right])}
         return pa.table({name: np.full(len(left), value) for name, value in same.items()} | ends)
 
-    rows = table("bucket bigint, node bigint, is_anchor boolean, load int", *members, *((7, *one[1:]) for one in members[-3:]))
+    rows = table("bucket bigint, node bigint, is_anchor boolean, load int", *members)
     schema = "bucket bigint, size bigint, low bigint, high bigint"
     pairs = compare_in_tiles(rows, ["bucket"], spark.range(200).toDF("node"), list_pairs, schema, 10).collect()
-    wanted = [(key, *pair) for key, shape in shapes.items() for pair in combinations(range(sum(shape)), 2) if pair[0] < shape[0]]
+    possible = [(key, *pair) for key, shape in shapes.items() for pair in combinations(range(sum(shape)), 2)]
+    wanted = [(key, low, high) for key, low, high in possible if low < shapes[key][0]]
     assert bag((pair.bucket, pair.low, pair.high) for pair in pairs) == bag(wanted)
     assert max(pair.size for pair in pairs) < 40
 
@@ -57,7 +59,8 @@ def components_by_all_pairs(rows: list[tuple]) -> list[tuple]:
             links[one].append(other)
             links[other].append(one)
     firsts = [smallest(rows[at][0] for at in group) for group in groups_by_links(len(rows), links.__getitem__)]
-    return [(row[0], len(links[at]), firsts[at], row[0] is not None and row[0] == firsts[at]) for at, row in enumerate(rows)]
+    named = ((row[0], len(links[at]), firsts[at]) for at, row in enumerate(rows))
+    return [(vec_id, count, first, vec_id is not None and vec_id == first) for vec_id, count, first in named]
 
 
 def test_the_fast_transform_multiplies_by_the_hadamard_matrix():
@@ -76,8 +79,9 @@ def test_probing_finds_nearly_all_pairs_at_the_threshold(dimensions):
 
 def test_vector_components_equal_those_of_all_pairs(spark, corpus_dir):
     result = queries.embedding_components(spark, corpus_dir)
-    assert result.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
-    assert bag(result) == bag(components_by_all_pairs(rows_of(corpus_dir, "embeddings", "vec_id", "embedding", "label")))
+    assert result.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
+    rows = rows_of(corpus_dir, "embeddings", "vec_id", "embedding", "label")
+    assert bag(result) == bag(components_by_all_pairs(rows))
 
 
 @pytest.mark.parametrize("crowd_vectors", [3, 1000])

@@ -19,7 +19,8 @@ def in_test_fold(doc_id: int | None) -> bool:
 
 def test_held_out_documents_are_told_apart(spark, sample_dir):
     labels = dict(rows_of(sample_dir, "labels", "doc_id", "quality"))
-    tested = [row for row in queries.quality_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in labels]
+    scores = queries.quality_scores(spark, sample_dir).collect()
+    tested = [row for row in scores if row.held_out and row.doc_id in labels]
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in tested if labels[row.doc_id] == label]) >= 0.9
 
@@ -60,8 +61,8 @@ def test_a_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(spark, samp
 def test_the_sample_keeps_to_its_bounds(docs, training):
     rows = docs(*((doc_id, chr(0x4E00 + doc_id)) for doc_id in range(50)))
     model = train_quality_model(rows, rows.withColumn("quality", F.col("doc_id") % 2), training)
-    learned = [model.embeddings[own["rows"]].all() for own in model.subwords.shares([row.text for row in rows.collect()])]
-    assert sum(learned) == 3
+    features = model.subwords.shares([row.text for row in rows.collect()])
+    assert sum(model.embeddings[own["rows"]].all() for own in features) == 3
 
 
 def test_without_usable_labels_everything_scores_a_half(docs, table):

@@ -1,5 +1,7 @@
 """The queries that SQL can state, and every operator among columns that have the names of its own."""
 
+from functools import partial
+
 import pytest
 
 from spokehouse.llm import queries
@@ -34,6 +36,10 @@ def archived(pages):
     return describe_pages(read_warc(pages.sparkSession, path))
 
 
+def byte_tokenizer():
+    return ByteTokenizer(vocabulary_path(queries.BYTE_RANKS_FILE))
+
+
 def model_of(read):
     return train_quality_model(read("documents"), read("labels"))
 
@@ -49,17 +55,18 @@ OPERATORS = {
     "secrets": lambda read: find_secrets(read("documents")),
     "shards": lambda read: assign_shards(read("documents"), max_bytes=2000),
     "lines": lambda read: remove_repeated_lines(read("documents"), batches=1),
-    "tokens": lambda read: count_section_tokens(read("documents"), ByteTokenizer(vocabulary_path(queries.BYTE_RANKS_FILE))),
+    "tokens": lambda read: count_section_tokens(read("documents"), byte_tokenizer()),
     "archives": lambda read: archived(read("pages")),
 }
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_change_no_result_and_keep_their_values(spark, odd_corpus, name):
+    read = partial(read_corpus_table, spark, odd_corpus)
     plain, cluttered = together(
         spark,
-        lambda: OPERATORS[name](lambda table: read_corpus_table(spark, odd_corpus, table)).toArrow(),
-        lambda: OPERATORS[name](lambda table: with_clashing_columns(read_corpus_table(spark, odd_corpus, table))).toArrow(),
+        lambda: OPERATORS[name](read).toArrow(),
+        lambda: OPERATORS[name](lambda table: with_clashing_columns(read(table))).toArrow(),
     )
     assert plain.num_rows
     assert sorted(map(repr, cluttered.select(plain.column_names).to_pylist())) == sorted(map(repr, plain.to_pylist()))

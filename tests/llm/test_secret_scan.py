@@ -57,7 +57,8 @@ def test_known_forms_at_their_limits(text, spans):
 
 
 def test_chi_squared_tails_match_the_tables():
-    for statistic, freedom, tail in [(3.841, 1, 0.05), (9.210, 2, 0.01), (11.070, 5, 0.05), (79.082, 60, 0.05), (0, 3, 1)]:
+    tabled = [(3.841, 1, 0.05), (9.210, 2, 0.01), (11.070, 5, 0.05), (79.082, 60, 0.05), (0, 3, 1)]
+    for statistic, freedom, tail in tabled:
         assert chi_squared_tail(statistic, freedom) == pytest.approx(tail, abs=1e-4)
 
 
@@ -96,5 +97,5 @@ def test_bare_keys_are_found_and_ordinary_strings_are_not(docs):
 def test_redaction_masks_overlapping_spans_once_and_finds_a_key_in_a_path(docs):
     path = "org/services/internal/notifications/destination"
     texts = [f"{'0' * 32} token=ab{'0' * 32}xy.", f"{path}/{made_up_key('base62', 32, 1)}/send", None, ""]
-    redacted = [row.redacted_text for row in find_secrets(docs(*enumerate(texts)), mask="#").orderBy("doc_id").collect()]
-    assert redacted == ["# token=#", f"{path}/#/send", None, ""]
+    scanned = find_secrets(docs(*enumerate(texts)), mask="#").orderBy("doc_id").collect()
+    assert [row.redacted_text for row in scanned] == ["# token=#", f"{path}/#/send", None, ""]

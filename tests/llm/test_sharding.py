@@ -24,7 +24,8 @@ def split_one_by_one(rows: list[tuple[str, int]], limit: int, prefix: str = "")
 def test_only_oversized_buckets_split(spark, limit):
     rows = spark.range(6000).selectExpr("id AS doc_id", "if(id % 1000 = 0, 9000, nullif(id % 40, 0)) AS n")
     sharded = assign_shards(rows, limit, size=F.col("n"))
-    found = sharded.select(F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0"), F.zeroifnull("n"), "shard", "shard_depth").collect()
+    bits = F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0")
+    found = sharded.select(bits, F.zeroifnull("n"), "shard", "shard_depth").collect()
     assert {row[0]: row.shard for row in found} == split_one_by_one([row[:2] for row in found], limit)
     assert len(found) == 6000 and all(len(row.shard) == row.shard_depth + 1 for row in found)
     assert not [step for step in ("Python", "Arrow", "Exchange hash") if step in final_plan(sharded)]
@@ -44,7 +45,8 @@ def test_a_shard_may_be_exactly_full(docs):
 
 
 def test_a_hot_key_overflows_into_shards_that_fit(spark):
-    rows = spark.range(0, 3000, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS doc_id", "id % 130 AS n")
+    doc_id = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS doc_id"
+    rows = spark.range(0, 3000, 1, 4).selectExpr(doc_id, "id % 130 AS n")
     sizes = defaultdict(list)
     for row in assign_shards(rows, 101, size=F.col("n")).collect():
         sizes[row.shard].append(row.n)

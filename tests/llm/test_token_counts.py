@@ -23,7 +23,7 @@ def test_sentence_counts_follow_the_offsets_of_another_library(spark, corpus_dir
     other.post_processor = None
 
     def expected(text: str) -> tuple:
-        starts = [0, *(at for at in range(1, len(text)) if text[max(at - 2, 0) : at].endswith((". ", "! ", "? ", "\n")))]
+        starts = [0, *(at for at in range(1, len(text)) if text.endswith((". ", "! ", "? ", "\n"), 0, at))]
         counts, crossing, offsets = [0.0] * len(starts), 0, other.encode(text, add_special_tokens=False).offsets
         for span in offsets:
             sections = [bisect_right(starts, at) - 1 for at in range(*span)]
@@ -46,7 +46,8 @@ def test_each_rule_places_the_tokens_that_cross_fields(table, tokenizer, rule, c
 
 
 def test_tokens_in_separators_belong_to_no_field(table, tokenizer):
-    row = count_field_tokens(table("title string, year int", ("Hello world", 2020)), tokenizer, ["title", "year"]).first()
+    rows = table("title string, year int", ("Hello world", 2020))
+    row = count_field_tokens(rows, tokenizer, rows.columns).first()
     assert row[2:] == (4, 0, 1, [0, 12], [11, 16], [2, 1])
 
 

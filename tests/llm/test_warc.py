@@ -19,8 +19,9 @@ def resource(block: bytes, gzip_level: int | None = None) -> bytes:
 @pytest.mark.parametrize(("gzip_level", "split_bytes"), [(None, 7), (None, 500), (0, 100), (6, 1 << 20)])
 def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, gzip_level, split_bytes):
     inner = resource(b"inner")
+    endless = b"WARC/1.1\r\nContent-Length: 99999999\r\n\r\n"
     # The second payload's own record ends where the outer one does, so its chain joins the true one.
-    blocks = [inner * 20, inner[:-4], b"", resource(b"zipped", 6) * 3, b"WARC/1.1\r\nContent-Length: 99999999\r\n\r\n"] * 2
+    blocks = [inner * 20, inner[:-4], b"", resource(b"zipped", 6) * 3, endless] * 2
     records = [resource(block, gzip_level) for block in blocks]
     (tmp_path / ("a b%.warc" if gzip_level is None else "a.warc.gz")).write_bytes(b"".join(records))
     (tmp_path / "empty.warc").touch()
@@ -55,9 +56,11 @@ def test_pages_come_back_and_a_revisit_stores_no_payload(spark, odd_corpus, tmp_
     payloads = {record.headers["warc-record-id"]: record.payload for record in records}
 
     def restored(headers: dict) -> tuple:
-        return headers.get("page-id", "None"), payloads[headers.get("warc-refers-to", headers["warc-record-id"])].decode()
+        original = headers.get("warc-refers-to", headers["warc-record-id"])
+        return headers.get("page-id", "None"), payloads[original].decode()
 
-    assert bag(restored(record.headers) for record in records) == bag((str(p.page_id), p.html or "") for p in pages.collect())
+    given = bag((str(page.page_id), page.html or "") for page in pages.collect())
+    assert bag(restored(record.headers) for record in records) == given
     assert [record.payload for record in records if record.headers["warc-type"] == "revisit"] == [b""] * 3
     assert {"about:blank", "a%0D%0Ab:%20c"} < {record.headers["warc-target-uri"] for record in records}
     for file in Path(path).glob("pages-*"):
