@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import spare_name, text_or_empty
+from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import pin
 from spokehouse.session import prepare
 
@@ -107,13 +108,14 @@ def _split_buckets(sizes: DataFrame, start: int, bits: int, max_bytes: int) -> D
     )
     ancestors = slots.withColumn("depth", F.explode(F.sequence(F.lit(start), F.lit(bits))))
     ancestors = ancestors.withColumn("prefix", F.call_function("shiftright", F.col("slot"), bits - F.col("depth")))
-    # A level is at most ten bits wide, so this window holds 1,024 slots at most.
-    below = Window.partitionBy("depth", "prefix")
-    is_oversized = F.sum("bytes").over(below) > max_bytes
-    splits = is_oversized & (F.min("low").over(below) < F.max("high").over(below))
-    bucket = F.struct("depth", "prefix", (is_oversized & (F.sum("rows").over(below) > 1)).alias("overflows"))
-    unsplit = ancestors.select("slot", "bytes", F.when(~splits, bucket).alias("bucket"))
-    return unsplit.groupBy("slot", "bytes").agg(F.min("bucket").alias("bucket"))
+    is_oversized = F.sum("bytes") > max_bytes
+    buckets = ancestors.groupBy("depth", "prefix").agg(
+        (is_oversized & (F.min("low") < F.max("high"))).alias("splits"),
+        (is_oversized & (F.sum("rows") > 1)).alias("overflows"),
+    )
+    judged = join_groups(ancestors, buckets, ["depth", "prefix"])
+    unsplit = F.when(~F.col("splits"), F.struct("depth", "prefix", "overflows"))
+    return judged.groupBy("slot", "bytes").agg(F.min(unsplit).alias("bucket"))
 
 
 def _overflow_page(bucket: str, size: Column, max_bytes: int) -> tuple[Column, ...]:
