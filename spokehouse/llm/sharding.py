@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.columns import spare_name, text_or_empty
 from spokehouse.operators.joins import join_groups
 from spokehouse.plans.materialize import pin
-from spokehouse.session import prepare
+from spokehouse.session import prepare, shuffle_partitions
 
 SHARD_BYTES = 16 << 20
 
@@ -138,5 +138,13 @@ def write_shards(
     The path must be new.
     """
     rows = assign_shards(docs, max_bytes, keys, size)
-    rows.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    tasks = shuffle_partitions(docs.sparkSession)
+    rows.repartitionById(tasks, _writing_task(tasks)).write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _writing_task(tasks: int) -> Column:
+    """Each task takes an equal range of prefixes, as hashing the names would give some of them many shards."""
+    start = F.conv(F.rpad(F.substring("shard", 2, _HASH_BITS), 31, "0"), 2, 10).cast("bigint")
+    is_overflow = F.col("shard").contains("-")
+    return F.when(is_overflow, F.hash("shard")).otherwise(F.shiftright(start * tasks, 31)).cast("int")
