@@ -128,7 +128,8 @@ def drop_near_duplicates(
     key = spare_name(docs, "key")
     classes = _classes_of_texts(docs, threshold, minhash, block_bytes)
     leaders = classes.where(F.col("first_row") == F.col("leader")).select(F.col("leader").alias(key))
-    return docs.withColumn(key, row_key()).join(leaders, key, "semi").dropDuplicates([key]).drop(key)
+    # An inner join leaves the texts partitioned by this key. After a semi join Spark would shuffle them again.
+    return docs.withColumn(key, row_key()).join(leaders, key).dropDuplicates([key]).drop(key)
 
 
 def _classes_of_texts(docs: DataFrame, threshold: float, minhash: DartMinHash, block_bytes: int) -> DataFrame:

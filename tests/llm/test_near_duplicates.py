@@ -14,7 +14,8 @@ from spokehouse.llm import embedding_dedup, queries
 from spokehouse.llm.embedding_dedup import CrossPolytopeHash, hadamard, link_similar_vectors
 from spokehouse.llm.minhash_dedup import DartMinHash, WeightedSet, drop_near_duplicates, near_duplicate_classes
 from spokehouse.llm.tiles import compare_in_tiles
-from tests.helpers import bag
+from spokehouse.plans.materialize import pin
+from tests.helpers import bag, final_plan, settings
 from tests.llm.corpus import SCHEMAS, edited, groups_by_links, prose, rows_of, smallest, texts_of
 
 
@@ -164,8 +165,16 @@ def test_near_copies_that_each_fill_a_block_are_one_class(docs):
     assert bag(near_duplicate_classes(rows, block_bytes=4096).select("class_id", "class_size")) == [(0, 20)] * 20
 
 
-def test_exactly_one_row_of_each_class_stays(docs):
+def text_shuffles(plan) -> int:
+    below = sum(text_shuffles(plan.children().apply(at)) for at in range(plan.children().size()))
+    return below + (plan.nodeName() == "Exchange" and "text" in list(plan.schema().fieldNames()))
+
+
+def test_exactly_one_row_of_each_class_stays_after_one_shuffle(spark, docs):
     story, other, lone = prose(100, 1), prose(100, 2), prose(100, 3)
     rows = [(5, story), (3, edited(story, 1, 1)), (3, edited(story, 1, 1)), (None, story), (5, other)]
     rows += [(None, lone), (None, lone), (8, None), (9, "")]
-    assert bag(drop_near_duplicates(docs(*rows))) == bag([rows[1], (5, other), (None, lone), (8, None)])
+    kept = drop_near_duplicates(pin(docs(*rows)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert bag(kept) == bag([rows[1], (5, other), (None, lone), (8, None)])
+        assert text_shuffles(kept._jdf.queryExecution().executedPlan()) == 1, final_plan(kept)
