@@ -128,9 +128,11 @@ def link_similar_vectors(
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = as_nodes(distinct.withColumn("buckets", _buckets(hashing)))
 
-    crowds = _find_crowds(nodes, hashing, threshold, crowd_vectors)
-    marked = pin(nodes.join(crowds.drop("copies"), "node", "left").drop("content", "first_id"))
-    found = pin(_links_in_buckets(marked, hashing, threshold, block_vectors).unionByName(_links_in_crowds(crowds)))
+    members = _members(nodes, hashing)
+    wanted = pin(nodes.select("node", "embedding", "copies").join(members.select("node").distinct(), "node"))
+    crowds = _find_crowds(wanted, members.where(F.col("homes") >= crowd_vectors), threshold)
+    verified = _links_in_buckets(wanted, members, crowds.drop("copies"), hashing, threshold, block_vectors)
+    found = pin(verified.unionByName(_links_in_crowds(crowds)))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     rooted = with_roots(nodes.join(degrees, "node", "left"), connected_components(found))
@@ -145,18 +147,23 @@ def link_similar_vectors(
     )
 
 
-def _members(nodes: DataFrame, hashing: CrossPolytopeHash, *columns: str) -> DataFrame:
-    """A row for each bucket that a node probes, and whether it ``is_home`` there."""
-    probing = nodes.select("label", "node", *columns, F.posexplode("buckets").alias("probe", "bucket"))
-    return probing.withColumn("is_home", F.col("probe") % hashing.probes == 0).drop("probe")
+def _members(nodes: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+    """A row for each bucket in which a node meets another, and whether it ``is_home`` there.
 
+    A row also has the bucket's number of ``homes`` and the first of them, its ``host``. A bucket holds a pair
+    only if someone besides its host probes it, so all other probes are shuffled once and never stored.
+    """
+    probing = nodes.select("label", "node", F.posexplode("buckets").alias("probe", "bucket"))
+    probing = probing.withColumn("is_home", F.col("probe") % hashing.probes == 0).drop("probe")
+    hosted = probing.where("is_home").groupBy(*_BUCKET).agg(F.min("node").alias("host"), F.count("*").alias("homes"))
+    others = pin(join_groups(probing, hosted, _BUCKET).where(F.col("node") != F.col("host")))
+    hosts = others.withColumns({"node": F.col("host"), "is_home": F.lit(True)}).distinct()
+    return others.unionByName(hosts)
 
-def _find_crowds(nodes: DataFrame, hashing: CrossPolytopeHash, threshold: float, crowd_vectors: int) -> DataFrame:
-    """The ``node`` and ``copies`` of each vector that is in a ``crowd``. None is in two."""
-    members = _members(nodes, hashing)
-    homes = members.where("is_home").groupBy(*_BUCKET).agg(F.min("node").alias("crowd"), F.count("*").alias("size"))
-    offers = join_groups(members, homes.where(F.col("size") >= crowd_vectors), _BUCKET)
-    near = nodes.join(offers.groupBy("node").agg(F.min("crowd").alias("crowd")), "node")
+
+def _find_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The ``node`` and ``copies`` of each member of a ``crowded`` bucket that is in a ``crowd``. None is in two."""
+    near = nodes.join(crowded.groupBy("node").agg(F.min("host").alias("crowd")), "node")
     near = pin(near.select("node", "copies", "crowd", _direction().alias("direction")))
 
     axes = near.select("crowd", F.posexplode("direction").alias("axis", "value"))
@@ -174,19 +181,27 @@ def _links_in_crowds(crowds: DataFrame) -> DataFrame:
     return join_groups(crowds, sizes, ["crowd"]).select("node", "root", others.alias("n_links"))
 
 
-def _links_in_buckets(nodes: DataFrame, hashing: CrossPolytopeHash, threshold: float, block_vectors: int) -> DataFrame:
+def _links_in_buckets(
+    nodes: DataFrame,
+    members: DataFrame,
+    crowds: DataFrame,
+    hashing: CrossPolytopeHash,
+    threshold: float,
+    block_vectors: int,
+) -> DataFrame:
     """Verify all pairs that meet, but for those inside a crowd.
 
     A bucket's largest crowd gives no anchors. It is met by the others who are at home there, and in a second
     set of tiles, those of it who are at home there are met by the others who only probe.
     """
-    members = _members(nodes, hashing, "crowd").withColumn("load", F.lit(1))
+    members = members.select(*_BUCKET, "node", "is_home", F.lit(1).alias("load")).join(crowds, "node", "left")
     parts = members.where(F.col("crowd").isNotNull()).groupBy(*_BUCKET, "crowd").count()
     largest = parts.groupBy(*_BUCKET).agg(F.max(F.struct("count", "crowd"))["crowd"].alias("largest"))
     members = pin(join_groups(members, largest, _BUCKET, "left"))
     is_home, is_inside = F.col("is_home"), F.coalesce(F.col("crowd") == F.col("largest"), F.lit(False))
 
-    payloads = nodes.select("node", "embedding", "copies", F.coalesce("crowd", -1 - F.col("node")).alias("party"))
+    party = F.coalesce("crowd", -1 - F.col("node")).alias("party")
+    payloads = nodes.join(crowds, "node", "left").select("node", "embedding", "copies", party)
     verify, schema = partial(_verify, hashing=hashing, threshold=threshold), "node bigint, root bigint, n_links bigint"
 
     def compared(rows: DataFrame, is_anchor: Column) -> DataFrame:
