@@ -6,9 +6,11 @@ through the automaton once, and a word inside any occurrence of a window is *hit
 """
 
 import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,13 @@ _FINDINGS = (
     "spans array<struct<start: bigint, end: bigint>>, cut_text string"
 )
 
-# An automaton takes about 200 bytes of memory for a byte of items.
-AUTOMATON_BYTES = 1 << 20
+# An automaton takes about 45 bytes of memory for a byte of items, and twice that while it is built.
+AUTOMATON_BYTES = 4 << 20
 _ITEM_OVERHEAD = 16
 
+# Windows by their size in words, each with the items that have it.
+_Windows = tuple[tuple[int, frozenset[str]], ...]
+
 
 @dataclass
 class Matches:
@@ -57,13 +62,14 @@ class SuffixAutomaton:
 
     def __init__(self, items: Iterable[tuple[str | None, Sequence[bytes]]], window: int):
         self._moves: list[dict[bytes, int]] = [{}]
-        self._link, self._longest = [-1], [0]
+        self._link, self._longest = array("i", [-1]), array("i", [0])
         items = [(item_id, words) for item_id, words in items if words]
         for _, words in items:
             state = 0
             for word in words:
                 state = self._extend(state, word)
         self._windows = self._mark_windows(items, window)
+        self._moves_by_word = self._regroup_moves()
 
     def _new_state(self, moves: dict[bytes, int], link: int, longest: int) -> int:
         self._moves.append(moves)
@@ -93,35 +99,45 @@ class SuffixAutomaton:
             state = self._link[state]
         return clone
 
-    def _mark_windows(self, items: list, window: int) -> list[tuple[tuple[int, frozenset[str]], ...]]:
-        """For each state, the size and items of every window that its runs may end in."""
-        marks: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
+    def _mark_windows(self, items: list, window: int) -> list[_Windows]:
+        """For each state, the windows that its runs may end in. States with equal windows share one tuple."""
+        marks: dict[int, list] = defaultdict(list)
         for item_id, words in items:
             size, state = min(window, len(words)), 0
+            mark = size, item_id
             for count, word in enumerate(words, 1):
                 state = self._moves[state][word]
                 while self._longest[self._link[state]] >= size:
                     state = self._link[state]
                 if count >= size:
-                    marks[state][size].add(item_id)
-        windows = [()] * len(self._moves)
+                    marks[state].append(mark)
+        windows, with_marks = [()] * len(self._moves), cache(_with_marks)
         for state in sorted(range(1, len(windows)), key=self._longest.__getitem__):
-            own = tuple((size, frozenset(ids - {None})) for size, ids in marks.get(state, {}).items())
-            windows[state] = windows[self._link[state]] + own
+            windows[state] = with_marks(windows[self._link[state]], frozenset(marks.pop(state, ())))
         return windows
 
+    def _regroup_moves(self) -> dict[bytes, dict[int, int]]:
+        """Building needs a table of moves for each state. Matching does with one for each word, in far less memory."""
+        by_word: dict[bytes, dict[int, int]] = {}
+        for state in reversed(range(len(self._moves))):
+            for word, target in self._moves.pop().items():
+                by_word.setdefault(word, {})[state] = target
+        return by_word
+
     def match(self, words: Sequence[bytes]) -> Matches:
         """Stream the words, keeping the length of the longest run of an item that ends at each."""
-        moves, link, longest, windows = self._moves, self._link, self._longest, self._windows
+        link, longest, windows = self._link, self._longest, self._windows
         found, owners = Matches(), set()
         state = length = best = 0
-        for end, word in enumerate(words, 1):
-            while (following := moves[state].get(word)) is None and state:
+        for end, moves in enumerate(map(self._moves_by_word.get, words), 1):
+            if moves is None:
+                state = length = 0
+                continue
+            # The start state has a move for every word of the items, so this ends there at the latest.
+            while state not in moves:
                 state = link[state]
                 length = longest[state]
-            if following is None:
-                continue
-            state, length = following, length + 1
+            state, length = moves[state], length + 1
             if length > best:
                 best = length
             for size, item_ids in windows[state]:
@@ -131,6 +147,14 @@ class SuffixAutomaton:
         return Matches(best, set().union(*owners), found.spans)
 
 
+def _with_marks(inherited: _Windows, marks: frozenset[tuple[int, str | None]]) -> _Windows:
+    """Add the windows that pairs of a size and an item id stand for."""
+    by_size = defaultdict(set)
+    for size, item_id in marks:
+        by_size[size].add(item_id)
+    return inherited + tuple((size, frozenset(ids - {None})) for size, ids in by_size.items())
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
