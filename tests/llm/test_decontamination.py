@@ -1,5 +1,9 @@
 """The suffix automaton against listing all windows, and what is cut and dropped."""
 
+import pickle
+import random
+import tracemalloc
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +37,20 @@ def test_the_automaton_finds_what_all_windows_find(items, words, window):
     assert (found.item_ids, found.longest) == (item_ids, longest)
 
 
+def test_a_loaded_automaton_takes_under_sixty_times_its_text():
+    chance, vocabulary = random.Random(1), [b"w%04d" % number for number in range(2000)]
+    items = [(str(at), chance.choices(vocabulary, k=50)) for at in range(400)]
+    sent = pickle.dumps(SuffixAutomaton(items, 13))
+    tracemalloc.start()
+    try:
+        automaton = pickle.loads(sent)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * sum(len(b" ".join(words)) for _, words in items)
+    assert automaton.match(items[7][1]).item_ids == {"7"}
+
+
 def test_a_twentieth_is_contaminated_and_less_is_cut_out(docs, table):
     item = " ".join(f"w{number}" for number in range(13))
     rest, almost = prose(247, 1), item.removesuffix(" w12")

@@ -99,6 +99,15 @@ def test_links_in_hot_groups_and_chains_are_each_counted_once(table, crowd_vecto
     assert bag(result) == bag(components_by_all_pairs(rows))
 
 
+def test_only_probes_that_meet_another_vector_become_members(table):
+    # Each node has its home and then one probe. Bucket 30 is nobody's home, and node 5 has another label.
+    rows = [(0, 1, [10, 30]), (0, 2, [10, 20]), (0, 3, [20, 30]), (0, 4, [40, 50]), (1, 5, [10, 20])]
+    nodes = table("label int, node bigint, buckets array<bigint>", *rows)
+    members = embedding_dedup._members(nodes, CrossPolytopeHash(tables=1, probes=2))
+    expected = [(10, 1, True, 2), (10, 2, True, 2), (20, 2, False, 1), (20, 3, True, 1)]
+    assert bag(members.select("bucket", "node", "is_home", "homes")) == bag(expected)
+
+
 def test_a_crowd_is_linked_without_comparing_any_pair(spark):
     def refuse(tile, **_):
         raise AssertionError("A tile was compared")
