@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.columns import fingerprint, row_key, spare_name, text_or_empty
+from spokehouse.llm.columns import fingerprint, row_key, spare_name, text_or_empty, with_fields
 from spokehouse.llm.hashing import draw, folded_words, hash_in_order, hash_windows, hash_words, mix, unfold
 from spokehouse.llm.tiles import Tile, as_nodes, compare_in_tiles, local_roots
 from spokehouse.llm.workers import text_function
@@ -29,6 +29,8 @@ _POISSON_BOUNDS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(15
 
 # A short text counts as so many bytes, which bounds the number of texts in a block as well as their size.
 _LEAST_LOAD = 4096
+# A text travels to a tile for each block of its bucket. Beyond so many, counting its shingles moves fewer bytes.
+_CROWDED_BLOCKS = 8
 
 
 class WeightedSet(NamedTuple):
@@ -160,7 +162,9 @@ def _link_texts(
     """The components that verifying every pair in every bucket would give, at far less cost.
 
     First each text is compared with the pivots of its buckets, which joins a group of near copies of any size
-    in linear time. Then only texts that are still outside their bucket's main component meet all its members.
+    in linear time. Buckets that stay crowded, as with pages of one template, lose the members that provably link
+    with nothing there and get a better pivot. Then only texts that are still outside their bucket's main
+    component meet all its members.
     """
     entries = nodes.select("node", "load", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
@@ -173,23 +177,69 @@ def _link_texts(
     def links_in(rows: DataFrame, bucket: str, block_load: int = block_bytes) -> DataFrame:
         return compare_in_tiles(rows, [bucket], texts, verify, "node bigint, root bigint", block_load)
 
-    is_pivot = F.col("node") == F.col("pivot")
-    stars = members.select("pivot", "node", "load", is_pivot.alias("is_anchor")).distinct()
-    # These tiles repeat nothing but their pivot, so they can be small, and then spread more evenly.
-    components = connected_components(links_in(stars, "pivot", max(block_bytes // 8, 1)))
+    def links_to_pivots(rows: DataFrame) -> DataFrame:
+        stars = rows.select("pivot", "node", "load", _is_pivot().alias("is_anchor")).distinct()
+        # These tiles repeat nothing but their pivot, so they can be small, and then spread more evenly.
+        return links_in(stars, "pivot", max(block_bytes // 8, 1))
 
-    unsettled = pin(_outsiders_as_anchors(with_roots(members.where(~is_pivot), components)))
-    if unsettled.isEmpty():
+    components = connected_components(links_to_pivots(members))
+    unsettled = pin(_outsiders_as_anchors(members, components))
+    heaviest = unsettled.agg(F.max("outside_load")).first()[0]
+    if heaviest is None:
         return components
+    if heaviest > (limit := _CROWDED_BLOCKS * block_bytes):
+        is_crowded = F.col("outside_load") > limit
+        hopeful = pin(_able_to_link(unsettled.where(is_crowded), texts, threshold, minhash))
+        components = connected_components(components.unionByName(links_to_pivots(hopeful)))
+        unsettled = unsettled.where(~is_crowded).unionByName(pin(_outsiders_as_anchors(hopeful, components)))
     return connected_components(components.unionByName(links_in(unsettled, "bucket")))
 
 
-def _outsiders_as_anchors(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with those outside the largest as anchors."""
-    parts = members.groupBy("bucket", "root").count()
-    mixed = parts.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
-    members = join_groups(members, mixed.where("parts > 1"), ["bucket"])
-    return members.select("bucket", "node", "load", (F.col("root") != F.col("main.root")).alias("is_anchor"))
+def _is_pivot() -> Column:
+    return F.col("node") == F.col("pivot")
+
+
+def _outsiders_as_anchors(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with those outside the largest as anchors.
+
+    Pivots have met everyone and are left out. ``outside_load`` is the load of all of a bucket's anchors.
+    """
+    members = with_roots(members.where(~_is_pivot()).select("bucket", "node", "load"), components)
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.sum("load").alias("load"))
+    main = F.max(F.struct("size", "root", "load"))
+    outside_load = F.sum("load") - main["load"]
+    mixed = parts.groupBy("bucket").agg(main["root"].alias("main"), outside_load.alias("outside_load"))
+    members = join_groups(members, mixed.where("outside_load > 0"), ["bucket"])
+    return members.withColumn("is_anchor", F.col("root") != F.col("main")).drop("main")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, threshold: float, minhash: DartMinHash) -> DataFrame:
+    """The members that may link with another component in their bucket, and the bucket's plainest text as ``pivot``.
+
+    Two texts have in common at most what one of them shares with any other component, and their union holds all
+    of that text and the other's own weight. That bounds their similarity, so no link is lost.
+    """
+    weights = _own_weights(texts.join(members.select("node", "root").distinct(), "node"), minhash)
+    weighed = pin(members.select("bucket", "node", "load").join(weights, "node"))
+    plainest = F.min(F.struct("own", "node"))
+    pivots = weighed.groupBy("bucket").agg(plainest["node"].alias("pivot"), plainest["own"].alias("least_own"))
+    bound = (F.col("total") - F.col("own")) / (F.col("total") + F.col("least_own"))
+    hopeful = join_groups(weighed, pivots, ["bucket"]).where((bound >= threshold) | _is_pivot())
+    return hopeful.select("bucket", "node", "load", "pivot")
+
+
+def _own_weights(texts: DataFrame, minhash: DartMinHash) -> DataFrame:
+    """Each ``node``'s ``total`` weight, and its ``own``: that of the shingles which no text of another ``root`` has."""
+
+    def shingled(batch: list[str]) -> list[tuple]:
+        return [(elements.view(np.int64), weights) for elements, weights in map(minhash.shingles, batch)]
+
+    shingle = text_function(texts.sparkSession, shingled, "element array<bigint>, weight array<bigint>")
+    entries = with_fields(texts, shingle("text")).select("node", "root", F.inline(F.arrays_zip("element", "weight")))
+    holders = entries.groupBy("element").agg((F.min("root") < F.max("root")).alias("is_shared"))
+    marked = entries.join(pin(holders.where("is_shared")), "element", "left")
+    own = F.when(F.col("is_shared"), 0).otherwise(F.col("weight"))
+    return marked.groupBy("node").agg(F.sum("weight").alias("total"), F.sum(own).alias("own"))
 
 
 def _verify(tile: Tile, minhash: DartMinHash, threshold: float) -> pa.Table:

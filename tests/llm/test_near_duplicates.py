@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spokehouse.llm import embedding_dedup, queries
+from spokehouse.llm import embedding_dedup, minhash_dedup, queries
 from spokehouse.llm.embedding_dedup import CrossPolytopeHash, hadamard, link_similar_vectors
 from spokehouse.llm.minhash_dedup import DartMinHash, WeightedSet, drop_near_duplicates, near_duplicate_classes
 from spokehouse.llm.tiles import compare_in_tiles
@@ -169,6 +169,36 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(docs):
     assert [size for _, _, size, _ in expected[-5:]] == [2, 2, 1, 2, 2]
 
 
+def own_words(owner: int, count: int) -> str:
+    return " ".join(f"d{owner}w{number}" for number in range(count))
+
+
+def test_pages_of_one_template_are_classed_without_comparing_their_pairs(spark, docs):
+    template, compared, verify = own_words(9999, 204), spark.sparkContext.accumulator(0), minhash_dedup._verify
+
+    def counting(tile, **options):
+        compared.add(len(tile.left) * len(tile.right))
+        return verify(tile, **options)
+
+    # Two pages link if their own words add up to 50 or fewer, so those with 30 lie right on the threshold.
+    pages = [f"{template} {own_words(owner, 20 + owner % 50)}" for owner in range(400)]
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages[::7])]))
+    with mock.patch.object(minhash_dedup, "_verify", counting):
+        classes = bag(near_duplicate_classes(docs(*rows), block_bytes=4 * 4096))
+    assert classes == bag(classes_by_all_pairs(rows))
+    assert 0 < compared.value < 40 * len(rows)
+
+
+def test_links_that_pass_by_every_pivot_survive_in_crowded_buckets(docs):
+    # The texts have hardly a shingle of their own, so few are ruled out. They link by two passages of three.
+    template, passages = own_words(9999, 150), [own_words(owner, 14) for owner in range(60)]
+    picks = [np.random.default_rng(seed).choice(60, 3, replace=False) for seed in range(120)]
+    rows = list(enumerate(" ".join([template, *(passages[at] for at in sorted(own))]) for own in picks))
+    expected = classes_by_all_pairs(rows)
+    assert bag(near_duplicate_classes(docs(*rows), block_bytes=2 * 4096)) == bag(expected)
+    assert len({size for _, _, size, _ in expected}) > 2
+
+
 def test_near_copies_that_each_fill_a_block_are_one_class(docs):
     rows = docs(*((seed, edited(prose(1000, 1), 1, seed)) for seed in range(20)))
     assert bag(near_duplicate_classes(rows, block_bytes=4096).select("class_id", "class_size")) == [(0, 20)] * 20
