@@ -25,10 +25,11 @@ def made_up_key(encoding: str, length: int, seed: int) -> str:
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2), 8) for match in re.finditer(assignment, text, re.ASCII | re.IGNORECASE)]
-    found += [("access", *match.span(), 16) for match in re.finditer("AKIA[A-Z0-9]+", text)]
-    found += [("hex", *match.span(), 32) for match in re.finditer("[0-9a-f]+", text)]
-    return sorted(((kind, start, end) for kind, start, end, least in found if end - start >= least), key=lambda s: s[1])
+    assignments = re.finditer(assignment, text, re.ASCII | re.IGNORECASE)
+    found = [("assign", *match.span()) for match in assignments if len(match[2]) >= 8]
+    found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
+    found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
+    return sorted(found, key=lambda span: span[1])
 
 
 def test_known_forms_are_counted_and_always_listed(spark, corpus_dir):
@@ -46,9 +47,9 @@ def test_known_forms_are_counted_and_always_listed(spark, corpus_dir):
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        ("😀 PassWord : 'madeup12'", [("assign", 14, 22)]),
+        ("😀 PassWord : 'madeup12'", [("assign", 2, 22)]),
         ("token=madeup1 toKen=madeup12 token=token: madeup12".replace("K", "\N{KELVIN SIGN}"), []),
-        (f"apikey={'0' * 32}", [("assign", 7, 39), ("hex", 7, 39)]),
+        (f"apikey={'0' * 32}", [("assign", 0, 39), ("hex", 7, 39)]),
         (f"{'0' * 31} AKIA{'X' * 11} AKIA{'X' * 12}", [("access", 48, 64)]),
     ],
 )
@@ -56,6 +57,14 @@ def test_known_forms_at_their_limits(text, spans):
     assert secret_spans(text, {}) == spans == known_spans(text)
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_masked(spark, docs, folder):
+    rows = docs((1, f"😀 my_Api_Key': '{'0' * 32}' secret=short passwd = AKIA{'X' * 12}"))
+    rows.write.parquet(f"{folder}/documents.parquet")
+    listed = "assign:5:48,hex:16:48,assign:63:88,access:72:88"
+    assert bag(queries.document_secrets(spark, folder)) == [(1, 2, 1, 1, sha256(listed.encode()).hexdigest(), listed)]
+    assert find_secrets(rows, mask="#").first().redacted_text == "😀 my_Api_Key': '#' secret=short passwd = #"
+
+
 def test_chi_squared_tails_match_the_tables():
     tabled = [(3.841, 1, 0.05), (9.210, 2, 0.01), (11.070, 5, 0.05), (79.082, 60, 0.05), (0, 3, 1)]
     for statistic, freedom, tail in tabled:
