@@ -78,5 +78,7 @@ def _walk_groups(pending: DataFrame, block_claims: int) -> DataFrame:
                     winners.append(claimant)
             yield pa.record_batch({"claimant": pa.array(winners, pa.int64())})
 
-    dealt = blocks.select("root", "claimant", "item").repartition(shuffle_partitions(pending.sparkSession), "root")
+    # Spark would drop a shuffle by the plain root in favour of the window's, whose partitions it may merge into one.
+    tasks = shuffle_partitions(pending.sparkSession)
+    dealt = blocks.select("root", "claimant", "item").repartition(tasks, F.xxhash64("root"))
     return pending.join(dealt.sortWithinPartitions("root", "claimant").mapInArrow(walk, "claimant bigint"), "claimant")

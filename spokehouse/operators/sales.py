@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.money import net_revenue
+from spokehouse.operators.joins import dealt_by_count
 
 # The same in DuckDB SQL: every line of a known order, with the order's columns and its amount.
 SOLD_LINES_SQL = """
@@ -45,5 +46,9 @@ def lines_in_span(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def units_sold(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``units`` of each product that each store has sold, less returns."""
-    return sold_lines(orders, lines).groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units"))
+    """The ``units`` of each product that each store has sold, less returns.
+
+    A task of the join holds its orders, its lines and their sums at once, so more rows get more tasks.
+    """
+    sold = sold_lines(*dealt_by_count(orders, lines, "order_id"))
+    return sold.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units"))

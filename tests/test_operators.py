@@ -26,7 +26,7 @@ from spokehouse.operators.ordering import TOP_K_ROWS, paginate, top_percent, wit
 from spokehouse.operators.python_steps import pandas_step, per_batch, per_group
 from spokehouse.operators.quantified import compare_with_rivals
 from spokehouse.operators.ranking import nth_highest, nth_per_group, top_per_group
-from spokehouse.plans.slices import SLICE, slice_hot_keys
+from spokehouse.plans.slices import MIN_ROWS_SETTING, SLICE, slice_hot_keys
 from spokehouse.sources.tables import read_table
 from tests.helpers import bag, settings
 
@@ -246,6 +246,11 @@ def test_separate_chains_of_claims_are_walked_in_several_tasks(spark):
     assert len(walked_in) == 1 and walked_in[0] > 3
 
 
+def test_chains_of_claims_are_spread_even_when_none_is_long_enough_to_be_sliced(spark):
+    with settings(spark, {MIN_ROWS_SETTING: 20_000}):
+        test_separate_chains_of_claims_are_walked_in_several_tasks(spark)
+
+
 def test_components_are_named_by_their_smallest_node(table):
     nodes = random.Random(5).sample(range(1000), 300)
     groups = [nodes[:200], nodes[200:298], nodes[298:]]

@@ -1,5 +1,6 @@
 """What the comparison with SQL cannot show: estimates, other parameters and the shape of plans."""
 
+import re
 from bisect import bisect_left, bisect_right
 from unittest import mock
 
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spokehouse.operators.dedupe import later_copies
-from spokehouse.operators.joins import parents_with_children, without_match
+from spokehouse.operators.joins import TASK_ROWS_SETTING, dealt_by_count, parents_with_children, without_match
 from spokehouse.operators.sales import ORDER_VALUES_SQL, SOLD_LINES_SQL
 from spokehouse.plans.materialize import cached, pin, shared_folder
 from spokehouse.reports import customers, distributions, events, orders, products, revenue, stock, trends
@@ -115,6 +116,31 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark):
         assert "skew=true" in final_plan(without_match(rows, parents, "key"))
 
 
+@pytest.mark.parametrize("parent_count", [10_000, 30_000])
+def test_more_rows_make_more_join_tasks_not_larger_ones(spark, parent_count):
+    parents = spark.range(parent_count).selectExpr("id AS key")
+    children = spark.range(3 * parent_count).selectExpr("id div 3 AS key")
+    with settings(spark, {TASK_ROWS_SETTING: 4_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        parents, children = dealt_by_count(parents, children, "key")
+        sizes = [size for _, size in children.join(parents, "key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3 * parent_count and max(sizes) < 4_000
+
+
+def test_small_sides_of_a_join_are_not_shuffled(spark):
+    left, right = dealt_by_count(spark.range(10), spark.range(30), "id")
+    assert "hashpartitioning" not in final_plan(left.join(right, "id"))
+
+
+@pytest.mark.parametrize("name", ["stock_sales_reconciliation"])
+def test_units_are_summed_in_tasks_of_bounded_size(spark, awkward_dir, name):
+    row_count = sum(read_table(spark, awkward_dir, table).count() for table in ("retail_orders", "order_items"))
+    with settings(spark, {TASK_ROWS_SETTING: row_count // 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        report = getattr(stock, name)(spark, awkward_dir)
+        tasks = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", final_plan(report))
+        assert_matches_sql(report.toArrow(), getattr(stock, f"{name.upper()}_SQL"), awkward_dir)
+    assert min(map(int, tasks)) >= 20
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in pin(spark.range(5)).inputFiles())
 
