@@ -31,7 +31,11 @@ def valued_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def sold_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the given orders, with the orders' columns. For reports by product."""
+    """The lines of the given orders, with the orders' columns. For reports by product.
+
+    A task of the join holds its orders and its lines at once, so they are counted first and more rows get more tasks.
+    """
+    orders, lines = dealt_by_count(orders, lines, "order_id")
     return lines.join(orders, "order_id")
 
 
@@ -46,9 +50,5 @@ def lines_in_span(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def units_sold(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``units`` of each product that each store has sold, less returns.
-
-    A task of the join holds its orders, its lines and their sums at once, so more rows get more tasks.
-    """
-    sold = sold_lines(*dealt_by_count(orders, lines, "order_id"))
-    return sold.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units"))
+    """The ``units`` of each product that each store has sold, less returns."""
+    return sold_lines(orders, lines).groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units"))

@@ -141,6 +141,15 @@ def test_units_are_summed_in_tasks_of_bounded_size(spark, awkward_dir, name):
     assert min(map(int, tasks)) >= 20
 
 
+def test_other_reports_on_sold_lines_also_join_in_tasks_of_bounded_size(spark, awkward_dir):
+    row_count = sum(read_table(spark, awkward_dir, table).count() for table in ("retail_orders", "order_items"))
+    with settings(spark, {TASK_ROWS_SETTING: row_count // 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        report = trends.top_growth_products(spark, awkward_dir)
+        tasks = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", final_plan(report))
+        assert_matches_sql(report.toArrow(), trends.TOP_GROWTH_PRODUCTS_SQL, awkward_dir)
+    assert min(map(int, tasks)) >= 20
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in pin(spark.range(5)).inputFiles())
 
