@@ -131,7 +131,7 @@ def test_small_sides_of_a_join_are_not_shuffled(spark):
     assert "hashpartitioning" not in final_plan(left.join(right, "id"))
 
 
-@pytest.mark.parametrize("name", ["stock_sales_reconciliation", "store_best_sellers"])
+@pytest.mark.parametrize("name", ["stock_sales_reconciliation", "store_best_sellers", "store_brand_grid"])
 def test_units_are_summed_in_tasks_of_bounded_size(spark, awkward_dir, name):
     row_count = sum(read_table(spark, awkward_dir, table).count() for table in ("retail_orders", "order_items"))
     with settings(spark, {TASK_ROWS_SETTING: row_count // 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
